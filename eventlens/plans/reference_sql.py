@@ -1,0 +1,20 @@
+"""Reference SQL of the jobs whose result SQL can state exactly.
+
+Each ``<job>.sql`` beside this module computes the job's result in DuckDB
+over views named after the event tables.  The tests compare every job with
+its SQL.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).resolve().parent
+
+
+def reference_sql_names() -> list[str]:
+    return sorted(p.stem for p in _HERE.glob("*.sql"))
+
+
+def reference_sql(name: str) -> str:
+    return (_HERE / f"{name}.sql").read_text(encoding="utf-8")

@@ -1,0 +1,22 @@
+"""Every job with reference SQL returns exactly the SQL's rows."""
+
+import os
+
+import pytest
+
+from eventlens.plans import catalog
+from eventlens.plans.reference_sql import reference_sql, reference_sql_names
+
+from .compare import assert_same
+
+SCALES = ["sf0.001", "odd"]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("name", reference_sql_names())
+def test_matches_reference_sql(spark, data_root, name, scale):
+    base = os.path.join(data_root, scale)
+    job = catalog.JOBS[name]
+    n = assert_same(job(spark, base), reference_sql(name), base)
+    if scale != "odd":
+        assert n > 0
