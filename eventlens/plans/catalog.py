@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from eventlens.plans import traffic, trending
+from eventlens.plans import ingest, pages, traffic, trending
 
 JOBS = {
     "hot_items": trending.hot_items,
@@ -14,4 +14,12 @@ JOBS = {
     "unique_visitors_running": traffic.unique_visitors_running,
     "unique_visitors_approx": traffic.unique_visitors_approx,
     "hourly_traffic": traffic.hourly_traffic,
+    "hot_pages": pages.hot_pages,
+    "page_window_counts": pages.page_window_counts,
+    "hot_pages_on_time": pages.hot_pages_on_time,
+    "hot_pages_report": pages.hot_pages_report,
+    "page_event_lateness": pages.page_event_lateness,
+    "late_page_events": pages.late_page_events,
+    "ingest_access_log": ingest.ingest_access_log,
+    "access_log_rejects": ingest.access_log_rejects,
 }
