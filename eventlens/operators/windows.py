@@ -81,7 +81,7 @@ def range_counts(df: DataFrame, keys: Sequence[str], lo: str, hi: str,
     )
     in_block = Window.partitionBy(*keys, "blk").orderBy("idx")
     stretches = (
-        deltas.join(blocks, [*keys, "blk"])
+        null_safe_join(deltas, blocks, [*keys, "blk"])
         .select(
             *keys, "idx",
             (F.col("carry") + F.sum("d").over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
@@ -97,6 +97,15 @@ def range_counts(df: DataFrame, keys: Sequence[str], lo: str, hi: str,
     )
 
 
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
+                   how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where null equals null (a null key is its own group)."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c)
+                             for c in right.columns])
+    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def pane_counts(df: DataFrame, keys: Sequence[str], time_col: str, size: int,
                 slide: int, out: str = "count") -> DataFrame:
     """Count events per (keys, window-end index) through per-pane counts."""

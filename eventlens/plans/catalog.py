@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from eventlens.plans import ingest, pages, traffic, trending
+from eventlens.plans import ingest, marketing, pages, traffic, trending
 
 JOBS = {
     "hot_items": trending.hot_items,
@@ -22,4 +22,9 @@ JOBS = {
     "late_page_events": pages.late_page_events,
     "ingest_access_log": ingest.ingest_access_log,
     "access_log_rejects": ingest.access_log_rejects,
+    "channel_counts": marketing.channel_counts,
+    "ad_clicks_kept": marketing.ad_clicks_kept,
+    "ad_blacklist": marketing.ad_blacklist,
+    "ad_blacklist_no_reset": marketing.ad_blacklist_no_reset,
+    "ad_clicks_by_province": marketing.ad_clicks_by_province,
 }

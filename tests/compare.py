@@ -1,11 +1,14 @@
-"""Helpers that compare a Spark result with DuckDB SQL over the same tables."""
+"""Compare a Spark result with DuckDB SQL over the same tables.
+
+The Spark result is written to parquet (timestamps as epoch microseconds)
+and compared inside DuckDB with EXCEPT ALL in both directions, so large
+results are never pulled through Python.
+"""
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 import os
-from collections import Counter
+import uuid
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -14,50 +17,46 @@ from pyspark.sql import types as T
 
 from eventlens.sources.tables import SCHEMAS
 
-EPOCH = dt.datetime(1970, 1, 1)
-
 
-def _norm(v):
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return (v - EPOCH) // dt.timedelta(microseconds=1)
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
-    return v
+def connect(base_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in SCHEMAS:
+        path = os.path.join(base_dir, f"{name}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
 
 
-def spark_rows(df: DataFrame) -> Counter:
+def spark_to_parquet(df: DataFrame, scratch: str) -> str:
     cols = []
     for f in df.schema.fields:
         if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
             cols.append(F.unix_micros(F.col(f.name).cast("timestamp")).alias(f.name))
         else:
             cols.append(F.col(f.name))
-    return Counter(tuple(_norm(v) for v in r) for r in df.select(*cols).collect())
+    path = os.path.join(scratch, uuid.uuid4().hex)
+    df.select(*cols).write.parquet(path)
+    return path
 
 
-def duck_rows(sql: str, base_dir: str) -> tuple[list[str], Counter]:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in SCHEMAS:
-        path = os.path.join(base_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+def assert_same(df: DataFrame, sql: str, base_dir: str, scratch: str) -> int:
+    con = connect(base_dir)
     rel = con.sql(sql)
-    names = list(rel.columns)
-    rows = Counter(tuple(_norm(v) for v in r) for r in rel.fetchall())
-    con.close()
-    return names, rows
-
-
-def assert_same(df: DataFrame, sql: str, base_dir: str) -> int:
-    names, expected = duck_rows(sql, base_dir)
+    names, types = list(rel.columns), [str(t) for t in rel.types]
     assert df.columns == names, (df.columns, names)
-    got = spark_rows(df)
-    missing = expected - got
-    extra = got - expected
-    assert not missing and not extra, (
-        f"{sum(missing.values())} missing, e.g. {list(missing)[:3]}; "
-        f"{sum(extra.values())} extra, e.g. {list(extra)[:3]}")
-    return sum(got.values())
+    sel = ", ".join(f'epoch_us("{n}") AS "{n}"' if t.startswith("TIMESTAMP") else f'"{n}"'
+                    for n, t in zip(names, types))
+    con.execute(f"CREATE TEMP TABLE o AS SELECT {sel} FROM ({sql}) AS q")
+    path = spark_to_parquet(df, scratch)
+    con.execute(f"CREATE TEMP TABLE s AS SELECT {', '.join(chr(34) + n + chr(34) for n in names)} "
+                f"FROM read_parquet('{path}/*.parquet')")
+    missing = con.sql("SELECT * FROM (SELECT * FROM o EXCEPT ALL SELECT * FROM s) LIMIT 3").fetchall()
+    extra = con.sql("SELECT * FROM (SELECT * FROM s EXCEPT ALL SELECT * FROM o) LIMIT 3").fetchall()
+    n_missing = con.sql("SELECT count(*) FROM (SELECT * FROM o EXCEPT ALL SELECT * FROM s)").fetchall()[0][0]
+    n_extra = con.sql("SELECT count(*) FROM (SELECT * FROM s EXCEPT ALL SELECT * FROM o)").fetchall()[0][0]
+    total = con.sql("SELECT count(*) FROM s").fetchall()[0][0]
+    con.close()
+    assert not n_missing and not n_extra, (
+        f"{n_missing} missing, e.g. {missing}; {n_extra} extra, e.g. {extra}")
+    return total

@@ -14,9 +14,9 @@ SCALES = ["sf0.001", "odd"]
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", reference_sql_names())
-def test_matches_reference_sql(spark, data_root, name, scale):
+def test_matches_reference_sql(spark, data_root, tables_dir, name, scale):
     base = os.path.join(data_root, scale)
     job = catalog.JOBS[name]
-    n = assert_same(job(spark, base), reference_sql(name), base)
+    n = assert_same(job(spark, base), reference_sql(name), base, tables_dir)
     if scale != "odd":
         assert n > 0
