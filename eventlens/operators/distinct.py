@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.operators.scan import SUM, prefix_scan
+
 
 def exact_distinct(df: DataFrame, group: Sequence[str], value: str,
                    out: str = "count") -> DataFrame:
@@ -58,23 +60,5 @@ def first_in_group(df: DataFrame, group: Sequence[str], order: Sequence[str],
 
 def running_sum(df: DataFrame, group: Sequence[str], block: Column,
                 order: Sequence[str], value: str, out: str) -> DataFrame:
-    """Cumulative sum of ``value`` within ``group`` in ``order``.
-
-    The group is split into ``block`` ranges that must follow ``order``
-    (for instance the minute of the event time).  Block totals are summed
-    in a small table, and each block's rows are then summed in their own
-    task starting from that block's carry, so no task sorts a whole group.
-    """
-    blocked = df.withColumn("_blk", block)
-    per_group = Window.partitionBy(*group).orderBy("_blk")
-    carry = (
-        blocked.groupBy(*group, "_blk").agg(F.sum(value).alias("_bt"))
-        .select(*group, "_blk",
-                F.coalesce(F.sum("_bt").over(per_group.rowsBetween(Window.unboundedPreceding, -1)),
-                           F.lit(0)).alias("_carry"))
-    )
-    in_block = Window.partitionBy(*group, "_blk").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, 0)
-    return (blocked.join(carry, [*group, "_blk"])
-            .withColumn(out, F.col("_carry") + F.sum(value).over(in_block))
-            .drop("_blk", "_carry"))
+    """Cumulative sum of ``value`` within ``group`` in ``order``, scanned in blocks."""
+    return prefix_scan(df, group, block, order, F.col(value), SUM, out)

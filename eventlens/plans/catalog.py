@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from eventlens.plans import ingest, marketing, pages, traffic, trending
+from eventlens.plans import ingest, logins, marketing, pages, traffic, trending
 
 JOBS = {
     "hot_items": trending.hot_items,
@@ -27,4 +27,7 @@ JOBS = {
     "ad_blacklist": marketing.ad_blacklist,
     "ad_blacklist_no_reset": marketing.ad_blacklist_no_reset,
     "ad_clicks_by_province": marketing.ad_clicks_by_province,
+    "login_fail_bursts": logins.login_fail_bursts,
+    "login_fail_consecutive": logins.login_fail_consecutive,
+    "login_fail_pattern": logins.login_fail_pattern,
 }
