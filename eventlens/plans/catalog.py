@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from eventlens.plans import ingest, logins, marketing, pages, traffic, trending
+from eventlens.plans import ingest, logins, marketing, orders, pages, traffic, trending
 
 JOBS = {
     "hot_items": trending.hot_items,
@@ -30,4 +30,11 @@ JOBS = {
     "login_fail_bursts": logins.login_fail_bursts,
     "login_fail_consecutive": logins.login_fail_consecutive,
     "login_fail_pattern": logins.login_fail_pattern,
+    "order_timeouts": orders.order_timeouts,
+    "order_status": orders.order_status,
+    "tx_reconcile": orders.tx_reconcile,
+    "tx_reconcile_keys_only": orders.tx_reconcile_keys_only,
+    "tx_unmatched_pays": orders.tx_unmatched_pays,
+    "tx_unmatched_receipts": orders.tx_unmatched_receipts,
+    "order_payment_audit": orders.order_payment_audit,
 }
