@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One or more ASCII digits and nothing else.
-DIGITS = "^[0-9]+$"
+# One or more ASCII digits and nothing else.  ``\A`` and ``\z`` anchor at the
+# very ends: Java's ``$`` would also match before a trailing line break.
+DIGITS = r"\A[0-9]+\z"
 # dd/MM/yyyy:HH:mm:ss, two-digit fields and a four-digit year.
-ACCESS_TIME = "^([0-9]{2})/([0-9]{2})/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+ACCESS_TIME = r"\A([0-9]{2})/([0-9]{2})/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 
 
 def strict_long(text: Column) -> Column:

@@ -37,4 +37,6 @@ JOBS = {
     "tx_unmatched_pays": orders.tx_unmatched_pays,
     "tx_unmatched_receipts": orders.tx_unmatched_receipts,
     "order_payment_audit": orders.order_payment_audit,
+    "ingest_behavior_feed": ingest.ingest_behavior_feed,
+    "behavior_feed_rejects": ingest.behavior_feed_rejects,
 }
