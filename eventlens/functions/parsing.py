@@ -22,8 +22,8 @@ def strict_long(text: Column) -> Column:
     return F.when(text.rlike(DIGITS), text.try_cast("bigint"))
 
 
-def _group(text: Column, i: int) -> Column:
-    return F.regexp_extract(text, ACCESS_TIME, i)
+def _field(text: Column, pos: int, length: int) -> Column:
+    return F.substring(text, pos, length).try_cast("int")
 
 
 def access_time_seconds(text: Column) -> Column:
@@ -31,13 +31,16 @@ def access_time_seconds(text: Column) -> Column:
 
     The date must exist in the calendar (no roll-over of day 32 or 30
     February) and the time of day must lie within 00:00:00 to 23:59:59.
+    Once the shape matches, every field sits at a fixed position, so the
+    fields are plain substrings and the checks are integer arithmetic.
     """
     shaped = text.rlike(ACCESS_TIME)
-    date = F.try_to_date(
-        F.concat(_group(text, 3), F.lit("-"), _group(text, 2), F.lit("-"), _group(text, 1)),
-        "yyyy-MM-dd")
-    hh, mm, ss = (_group(text, i).try_cast("int") for i in (4, 5, 6))
+    day, month, year = _field(text, 1, 2), _field(text, 4, 2), _field(text, 7, 4)
+    hh, mm, ss = _field(text, 12, 2), _field(text, 15, 2), _field(text, 18, 2)
+    month_ok = (month >= 1) & (month <= 12)
+    first_of_month = F.make_date(year, F.when(month_ok, month).otherwise(F.lit(1)), F.lit(1))
+    date_ok = month_ok & (day >= 1) & (day <= F.dayofmonth(F.last_day(first_of_month)))
     clock_ok = (hh <= 23) & (mm <= 59) & (ss <= 59)
-    seconds = (F.unix_date(date).cast("bigint") * F.lit(86400)
-               + hh * F.lit(3600) + mm * F.lit(60) + ss)
-    return F.when(shaped & date.isNotNull() & clock_ok, seconds)
+    days = F.unix_date(first_of_month).cast("bigint") + day - F.lit(1)
+    seconds = days * F.lit(86400) + hh * F.lit(3600) + mm * F.lit(60) + ss
+    return F.when(shaped, F.when(date_ok & clock_ok, seconds))

@@ -60,10 +60,12 @@ def range_counts(df: DataFrame, keys: Sequence[str], lo: str, hi: str,
     w = F.col(weight) if weight else F.lit(1).cast("bigint")
     block = max(block, max_span or 0)
     live = df.filter(F.col(lo) <= F.col(hi))
+    # Both deltas of a range come from one pass over the input.
+    pair = F.array(F.struct(F.col(lo).alias("idx"), w.alias("d")),
+                   F.struct((F.col(hi) + 1).alias("idx"), (-w).alias("d")))
     deltas = (
-        live.select(*_cols(keys), F.col(lo).alias("idx"), w.alias("d"))
-        .unionByName(live.select(*_cols(keys), (F.col(hi) + 1).alias("idx"),
-                                 (-w).alias("d")))
+        live.select(*_cols(keys), F.explode(pair).alias("_p"))
+        .select(*keys, "_p.idx", "_p.d")
         .groupBy(*keys, "idx").agg(F.sum("d").alias("d"))
         .filter(F.col("d") != 0)
         .withColumn("blk", F.floor(F.col("idx") / F.lit(block)))

@@ -17,14 +17,14 @@ def ingest_access_log(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Invalid lines go to the rejects table of the same run.
     """
-    lines = read_table(spark, base_dir, ACCESS_LOG, ["seq", "line"])
+    lines = read_table(spark, base_dir, ACCESS_LOG, ["seq", "line"], spread=True)
     write_result(rejected_lines(lines), "access_log_rejects")
     return write_result(typed_requests(lines), "ingest_access_log")
 
 
 def access_log_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Access-log lines that cannot be parsed, with the reason."""
-    return rejected_lines(read_table(spark, base_dir, ACCESS_LOG, ["seq", "line"]))
+    return rejected_lines(read_table(spark, base_dir, ACCESS_LOG, ["seq", "line"], spread=True))
 
 
 def _distinct_messages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from eventlens.operators.ranking import top_n
 from eventlens.operators.watermark import prior_max
 from eventlens.operators.windows import range_counts, window_bounds
 from eventlens.sources.access_log import parsed_requests
-from eventlens.sources.sinks import write_result
+from eventlens.sources.sinks import stage, write_result
 from eventlens.sources.tables import ACCESS_LOG, read_table
 
 SIZE = 600
@@ -39,7 +39,7 @@ DROPPED = "dropped"
 
 
 def access_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, ACCESS_LOG, ["seq", "line"])
+    return read_table(spark, base_dir, ACCESS_LOG, ["seq", "line"], spread=True)
 
 
 def with_watermark(requests: DataFrame, disorder: int = DISORDER) -> DataFrame:
@@ -65,7 +65,8 @@ def classify_get_lines(lines: DataFrame, size: int = SIZE, slide: int = SLIDE,
     Columns: seq, ip, time_sec, method, url, wm, lo, hi, windows_counted, status.
     """
     k = size // slide
-    req = with_watermark(parsed_requests(lines), disorder).filter(F.col("method") == method)
+    parsed = stage(parsed_requests(lines), "access_log", "parsed")
+    req = with_watermark(parsed, disorder).filter(F.col("method") == method)
     first = F.floor(F.col("time_sec") / F.lit(slide)) + F.lit(1)
     lo = F.when(F.col("wm").isNull(), first).otherwise(
         F.greatest(first, first_counted_index(F.col("wm"), lateness, slide)))

@@ -22,20 +22,24 @@ BAD_TIME = "bad_time"
 def split_access_lines(lines: DataFrame) -> DataFrame:
     """Columns seq, line, ip, user_name, time_sec, method, url and reason.
 
-    ``reason`` is null on valid lines.  One projection, no shuffle.
+    ``reason`` is null on valid lines.  The tokens are projected once and
+    the fields read from that column, so a long line is split only once.
+    No shuffle.
     """
-    tok = F.split(F.col("line"), " ", -1)
-    n = F.size(tok)
-    time_sec = access_time_seconds(F.try_element_at(tok, F.lit(4)))
+    tokens = lines.select("seq", "line", F.split(F.col("line"), " ", -1).alias("_tok"))
+    tokens = tokens.select("seq", "line", "_tok", F.size("_tok").alias("_n"),
+                           F.try_element_at("_tok", F.lit(4)).alias("_time"))
+    with_time = tokens.withColumn("_sec", access_time_seconds(F.col("_time")))
+    n = F.col("_n")
     reason = (F.when(n < MIN_TOKENS, F.lit(TOO_FEW_TOKENS))
-              .when(time_sec.isNull(), F.lit(BAD_TIME)))
-    return lines.select(
+              .when(F.col("_sec").isNull(), F.lit(BAD_TIME)))
+    return with_time.select(
         "seq", "line",
-        F.try_element_at(tok, F.lit(1)).alias("ip"),
-        F.try_element_at(tok, F.lit(2)).alias("user_name"),
-        F.when(n >= MIN_TOKENS, time_sec).alias("time_sec"),
-        F.try_element_at(tok, F.lit(6)).alias("method"),
-        F.try_element_at(tok, F.lit(7)).alias("url"),
+        F.try_element_at("_tok", F.lit(1)).alias("ip"),
+        F.try_element_at("_tok", F.lit(2)).alias("user_name"),
+        F.when(n >= MIN_TOKENS, F.col("_sec")).alias("time_sec"),
+        F.try_element_at("_tok", F.lit(6)).alias("method"),
+        F.try_element_at("_tok", F.lit(7)).alias("url"),
         reason.alias("reason"),
     )
 

@@ -29,3 +29,14 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
 def write_result(df: DataFrame, job: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a job's result to a fresh folder below the checkpoint root."""
     return write_table(df, run_folder(df.sparkSession, job), partition_by, df.columns)
+
+
+def stage(df: DataFrame, job: str, step: str) -> DataFrame:
+    """Write an intermediate result once and read it back.
+
+    For inputs that several later branches read and that are costly to
+    recompute (parsed text): the branches then scan the written table
+    instead of parsing again, and the plan's lineage is cut at this point.
+    The table lives in the job's run folder below the checkpoint root.
+    """
+    return write_table(df, f"{run_folder(df.sparkSession, job)}/{step}")

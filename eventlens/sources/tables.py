@@ -38,10 +38,23 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str,
-               columns: Sequence[str] | None = None) -> DataFrame:
-    """Read one event table, keeping only ``columns`` when given."""
+               columns: Sequence[str] | None = None, spread: bool = False) -> DataFrame:
+    """Read one event table, keeping only ``columns`` when given.
+
+    ``spread`` is for jobs with costly per-row work before their first
+    shuffle (text parsing): when the scan has fewer splits than the
+    session's parallelism, rows are dealt round-robin over that many
+    partitions.  Large inputs already have more splits than cores, so
+    they are read as they are and no shuffle is added.
+    """
     df = spark.read.parquet(table_path(base_dir, name))
-    return df.select(*columns) if columns else df
+    if columns:
+        df = df.select(*columns)
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def one_per_key(df: DataFrame, keys: Sequence[str] = ("seq",)) -> DataFrame:
