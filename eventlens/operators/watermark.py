@@ -18,7 +18,7 @@ broadcasts them when their measured size is small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCK = 1 << 16
@@ -38,16 +38,21 @@ def _exclusive_max_carry(blocks: DataFrame, key: str, value: str, fanout: int) -
                     .alias("_carry")))
 
 
-def prior_max(df: DataFrame, order: str, value: str, out: str = "prior_max",
-              block: int = DEFAULT_BLOCK, fanout: int = DEFAULT_FANOUT) -> DataFrame:
-    """Add ``out`` = max(``value``) over rows with a smaller ``order``; null for the first.
+def prior_max(df: DataFrame, order: str | list[str], value: str, out: str = "prior_max",
+              block: int = DEFAULT_BLOCK, fanout: int = DEFAULT_FANOUT,
+              block_col: Column | None = None) -> DataFrame:
+    """Add ``out`` = max(``value``) over rows earlier in ``order``; null for the first.
 
-    ``order`` must be unique per row (de-duplicate copies first).
+    ``order`` (one column or several) must be unique per row: de-duplicate
+    copies first.  Blocks are ``floor(order / block)`` for a single numeric
+    order column, or ``block_col``, which must be non-decreasing in ``order``.
     """
-    blocked = df.withColumn("_blk", F.floor(F.col(order) / F.lit(block)))
+    cols = [order] if isinstance(order, str) else list(order)
+    blk = block_col if block_col is not None else F.floor(F.col(cols[0]) / F.lit(block))
+    blocked = df.withColumn("_blk", blk)
     block_max = blocked.groupBy("_blk").agg(F.max(value).alias("_bmax"))
     carry = _exclusive_max_carry(block_max, "_blk", "_bmax", fanout)
-    in_block = Window.partitionBy("_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    in_block = Window.partitionBy("_blk").orderBy(*cols).rowsBetween(Window.unboundedPreceding, -1)
     return (blocked.join(carry, "_blk")
             .withColumn(out, F.greatest(F.col("_carry"), F.max(value).over(in_block)))
             .drop("_blk", "_carry"))

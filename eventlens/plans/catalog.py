@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from eventlens.plans import ingest, logins, marketing, orders, pages, traffic, trending
+from eventlens.streaming import jobs as streams
 
 JOBS = {
     "hot_items": trending.hot_items,
@@ -39,4 +40,22 @@ JOBS = {
     "order_payment_audit": orders.order_payment_audit,
     "ingest_behavior_feed": ingest.ingest_behavior_feed,
     "behavior_feed_rejects": ingest.behavior_feed_rejects,
+    "ingest_behavior_feed_stream": streams.ingest_behavior_feed_stream,
+    "ingest_access_log_stream": streams.ingest_access_log_stream,
+    "hot_items_stream": streams.hot_items_stream,
+    "hot_pages_stream": streams.hot_pages_stream,
+    "late_page_events_stream": streams.late_page_events_stream,
+    "page_window_counts_upsert": streams.page_window_counts_upsert,
+    "page_views_stream": streams.page_views_stream,
+    "unique_visitors_stream": streams.unique_visitors_stream,
+    "unique_visitors_bitmap_upsert": streams.unique_visitors_bitmap_upsert,
+    "channel_counts_stream": streams.channel_counts_stream,
+    "ad_clicks_stream": streams.ad_clicks_stream,
+    "ad_blacklist_stream": streams.ad_blacklist_stream,
+    "login_fail_consecutive_stream": streams.login_fail_consecutive_stream,
+    "login_fail_pattern_stream": streams.login_fail_pattern_stream,
+    "login_fail_bursts_stream": streams.login_fail_bursts_stream,
+    "order_timeouts_stream": streams.order_timeouts_stream,
+    "order_status_stream": streams.order_status_stream,
+    "tx_reconcile_stream": streams.tx_reconcile_stream,
 }
