@@ -21,6 +21,7 @@ JOBS = {
     "hot_pages_report": pages.hot_pages_report,
     "page_event_lateness": pages.page_event_lateness,
     "late_page_events": pages.late_page_events,
+    "hot_pages_revisions": pages.hot_pages_revisions,
     "ingest_access_log": ingest.ingest_access_log,
     "access_log_rejects": ingest.access_log_rejects,
     "channel_counts": marketing.channel_counts,
