@@ -38,6 +38,12 @@ class ArrivalGate:
         self.time_before = None
         self.time_after = None
 
+    def last_time(self, spark) -> int | None:
+        """Latest event time over all batches so far (the watermark at the end of input)."""
+        schema = "last_key STRING, last_time BIGINT"
+        return (read_batches(spark, self.state_dir, schema).select("last_time")
+                .agg(F.max("last_time")).first()[0])
+
     def apply(self, batch: DataFrame, batch_id: int, out: str = "m") -> DataFrame:
         """New rows of the batch, once each, with ``out`` = latest earlier event time."""
         spark = batch.sparkSession

@@ -40,15 +40,18 @@ def write_batch(df: DataFrame, folder: str, batch_id: int,
 
 
 def read_batches(spark: SparkSession, folder: str, schema: StructType | str,
-                 before: int | None = None) -> DataFrame:
-    """All rows written by ``write_batch`` to ``folder``, optionally of batches before ``before``."""
+                 before: int | None = None, with_batch: bool = False) -> DataFrame:
+    """All rows written by ``write_batch`` to ``folder``, optionally of batches before ``before``.
+
+    ``with_batch`` keeps the ``batch_id`` column.
+    """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     full = StructType(list(schema.fields)).add("batch_id", LongType())
     df = spark.read.schema(full).option("recursiveFileLookup", "true").parquet(folder)
     if before is not None:
         df = df.filter(F.col("batch_id") < before)
-    return df.drop("batch_id")
+    return df if with_batch else df.drop("batch_id")
 
 
 def ensure_folder(spark: SparkSession, folder: str, schema: StructType | str) -> None:

@@ -14,7 +14,7 @@ job again with the same folder resumes from its checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.hashing import bitmap_offset
@@ -34,7 +34,7 @@ from eventlens.sources.tables import (
     RECEIPT_LOG)
 from eventlens.sources.topic import decode_messages, rejected_messages, valid_records
 from eventlens.streaming.gate import ArrivalGate
-from eventlens.streaming.keyed import consecutive_failure_pairs, number_clicks
+from eventlens.streaming.keyed import consecutive_failure_pairs
 from eventlens.streaming.io import (
     ensure_folder, read_batches, run_until_caught_up, table_stream, write_batch)
 
@@ -57,6 +57,11 @@ class _Run:
 
     def run(self, stream: DataFrame, process) -> None:
         def each(batch: DataFrame, batch_id: int) -> None:
+            # A micro-batch read from few files arrives in few partitions; deal its
+            # rows over the cores so parsing and scanning run in parallel.
+            cores = self.spark.sparkContext.defaultParallelism
+            if batch.rdd.getNumPartitions() < cores:
+                batch = batch.repartition(cores)
             batch.persist()
             try:
                 process(batch, batch_id)
@@ -342,9 +347,17 @@ def hot_items_stream(spark: SparkSession, base_dir: str, work_dir: str | None =
         closed.unpersist()
 
     r.run(stream, process)
+    # End of input: windows still open (ending after the last watermark) close now.
     emitted = read_batches(spark, r.path("emitted"), ranked_schema)
-    open_windows = ranking(read_batches(spark, r.path("ranges"), ranges_schema)).drop("idx").join(
-        emitted.select("window_end").distinct(), "window_end", "left_anti")
+    ranges = read_batches(spark, r.path("ranges"), ranges_schema)
+    last = gate.last_time(spark)
+    if last is not None:
+        ranges = ranges.filter(F.col("hi") > F.lit(last // slide))
+    open_windows = ranking(ranges)
+    if last is not None:
+        open_windows = open_windows.filter(F.col("idx") > F.lit(last // slide))
+    open_windows = open_windows.drop("idx").join(emitted.select("window_end").distinct(),
+                                                 "window_end", "left_anti")
     return emitted.unionByName(open_windows.select(*emitted.columns))
 
 
@@ -358,32 +371,47 @@ def ad_click_streams(spark: SparkSession, base_dir: str, work_dir: str | None =
                      slide: int = 5) -> tuple[DataFrame, DataFrame]:
     """(province counts, blacklist warnings) of the capped ad-click stream.
 
-    Clicks are numbered per (user, ad, day) in keyed state; the first click
-    over the cap raises the warning, written as a side output in the batch
-    it arrives.  Passing clicks then count in their sliding windows that
-    had not closed when they arrived; the watermark runs over all clicks,
+    Per micro-batch, after the arrival gate (which also drops replays and
+    copies): clicks are numbered per (user, ad, day) in seq order starting
+    from the key's count after earlier batches (a count table per batch;
+    counts only grow, so the carry is their maximum).  The first click over
+    the cap raises the warning, written as a side output in the batch it
+    arrives.  Passing clicks then count in their sliding windows that had
+    not closed when they arrived; the watermark runs over all clicks,
     capped or not.  The cap filter comes before windowing.
     """
     r = _Run(spark, "ad_clicks_stream", work_dir)
-    clicks = table_stream(spark, base_dir, "ad_click_log", max_files).withColumn(
-        "day", day_index(F.col("ts_sec")).cast("bigint"))
-    numbered = number_clicks(clicks)
+    clicks = table_stream(spark, base_dir, AD_CLICK_LOG, max_files)
     gate = ArrivalGate(r.path("gate"), ["seq"], "ts_sec")
+    keys = ["user_id", "ad_id", "day"]
+    counts_schema = "user_id bigint, ad_id bigint, day bigint, clicks bigint"
     ranges_schema = "province string, lo bigint, hi bigint, w bigint"
-    ensure_folder(spark, r.path("ranges"), ranges_schema)
-    ensure_folder(spark, r.path("warnings"), _WARNING_SCHEMA)
+    for folder, schema in (("counts", counts_schema), ("ranges", ranges_schema),
+                           ("warnings", _WARNING_SCHEMA)):
+        ensure_folder(spark, r.path(folder), schema)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        warnings = batch.filter(F.col("click_no") == cap + 1).select(
+        gated = gate.apply(batch, batch_id).withColumn(
+            "day", day_index(F.col("ts_sec")).cast("bigint")).persist()
+        before = (read_batches(spark, r.path("counts"), counts_schema, before=batch_id)
+                  .groupBy(*keys).agg(F.max("clicks").alias("carry")))
+        in_batch = Window.partitionBy(*keys).orderBy("seq")
+        numbered = (gated.join(before, keys, "left")
+                    .withColumn("click_no", F.coalesce(F.col("carry"), F.lit(0))
+                                + F.row_number().over(in_batch))).persist()
+        write_batch(numbered.groupBy(*keys).agg(F.max("click_no").alias("clicks")),
+                    r.path("counts"), batch_id)
+        warnings = numbered.filter(F.col("click_no") == cap + 1).select(
             "user_id", "ad_id", F.timestamp_seconds(day_start_seconds(F.col("day"))).alias("day_start"),
             F.timestamp_seconds("ts_sec").alias("warned_at"), F.lit(MSG_AD_BLACKLIST).alias("msg"))
         write_batch(warnings, r.path("warnings"), batch_id)
-        gated = _suffix_range(gate.apply(batch, batch_id), "ts_sec", size, slide)
-        ranges = (gated.filter(F.col("click_no") <= cap)
-                  .groupBy("province", "lo", "hi").agg(F.count(F.lit(1)).alias("w")))
+        passing = _suffix_range(numbered.filter(F.col("click_no") <= cap), "ts_sec", size, slide)
+        ranges = passing.groupBy("province", "lo", "hi").agg(F.count(F.lit(1)).alias("w"))
         write_batch(ranges, r.path("ranges"), batch_id)
+        numbered.unpersist()
+        gated.unpersist()
 
-    r.run(numbered, process)
+    r.run(clicks, process)
     ranges = read_batches(spark, r.path("ranges"), ranges_schema)
     counts = range_counts(ranges, ["province"], "lo", "hi", weight="w", max_span=size // slide)
     _, end = window_bounds(F.col("idx"), size, slide)
@@ -566,7 +594,7 @@ def page_streams(spark: SparkSession, base_dir: str, work_dir: str | None = None
 
     def process(batch: DataFrame, batch_id: int) -> None:
         parsed = split_access_lines(batch).filter(F.col("reason").isNull()).select(
-            "seq", "ip", "time_sec", "method", "url")
+            "seq", "ip", "time_sec", "method", "url").persist()
         gated = gate.apply(parsed, batch_id).withColumn("m", F.col("m") - F.lit(pages.DISORDER))
         gets = _suffix_range(gated.filter(F.col("method") == F.lit(pages.GET)), "time_sec", size,
                              slide, lateness).persist()
@@ -579,27 +607,32 @@ def page_streams(spark: SparkSession, base_dir: str, work_dir: str | None = None
         touched = ranges.select(F.explode(F.sequence(F.floor(F.col("lo") / block),
                                                       F.floor(F.col("hi") / block))).alias("wblock")
                                 ).distinct()
-        lo_b = F.floor(F.col("lo") / block)
-        hi_b = F.floor(F.col("hi") / block)
-        history = read_batches(spark, r.path("ranges"), ranges_schema, before=batch_id + 1)
-        reaching = history.join(F.broadcast(touched),
-                                (lo_b <= touched["wblock"]) & (hi_b >= touched["wblock"]), "left_semi")
+        history = read_batches(spark, r.path("ranges"), ranges_schema, before=batch_id + 1,
+                               with_batch=True)
+        # A range spans at most two blocks (k <= block): an equi-join on its blocks.  Ranges
+        # are aggregated per batch, so (batch, url, lo, hi) names one range row.
+        reaching = (history.withColumn("wblock", F.explode(F.sequence(
+            F.floor(F.col("lo") / block), F.floor(F.col("hi") / block))))
+            .join(touched, "wblock", "left_semi").drop("wblock").distinct().drop("batch_id"))
         counts = range_counts(reaching, ["url"], "lo", "hi", weight="w", max_span=k) \
             .withColumn("wblock", F.floor(F.col("idx") / block)) \
             .join(F.broadcast(touched), "wblock", "left_semi")
         start, end = window_bounds(F.col("idx"), size, slide)
         counts = counts.select("wblock", start.alias("window_start"), end.alias("window_end"), "url",
                                F.col("count").cast("bigint").alias("count")).persist()
-        (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("wblock").parquet(table))
+        # One task writes each replaced partition of the upsert table.
+        (counts.repartition("wblock").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("wblock").parquet(table))
         batch_windows = ranges.select(F.explode(F.sequence("lo", "hi")).alias("idx")).distinct() \
             .select(F.timestamp_seconds(F.col("idx") * F.lit(slide)).alias("window_end"))
-        revised = pages.rank_urls(counts.join(batch_windows, "window_end", "left_semi"), n)
+        revised = pages.rank_urls(counts.join(batch_windows, "window_end", "left_semi"), n).persist()
         write_batch(revised, r.path("revisions"), batch_id)
         write_batch(topn_report(revised, "window_end", "url", REPORT_URL_LABEL),
                     r.path("reports"), batch_id)
+        revised.unpersist()
         counts.unpersist()
         gets.unpersist()
+        parsed.unpersist()
 
     r.run(stream, process)
     final_counts = spark.read.schema(
