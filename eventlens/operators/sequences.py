@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.operators.scan import LAST, prefix_scan, with_previous
@@ -95,14 +95,18 @@ def burst_spans(df: DataFrame, keys: Sequence[str], block: Column, time_col: str
 
 
 def next_match(df: DataFrame, keys: Sequence[str], order: Sequence[str], is_target: Column,
-               fields: Sequence[str], out: str = "next") -> DataFrame:
+               fields: Sequence[str], out: str = "next", block: Column | None = None) -> DataFrame:
     """Add ``out``: fields of the first later row (per key, in ``order``) satisfying ``is_target``.
 
-    A forward as-of lookup: ``last(..., ignorenulls)`` over the rows after
-    the current one, scanned in descending order so the frame stays a
-    running frame rather than an unbounded-following one.
+    A forward as-of lookup: the latest target in *descending* order among
+    the rows before the current one, computed with the blocked scan so a
+    key with many rows is spread over tasks.  ``order`` columns must be
+    numeric; ``block`` must be non-increasing in ``order`` (for instance
+    ``-floor(ts / 3600)``), default one block per key.
     """
     row = F.when(is_target, F.struct(*[F.col(c) for c in fields]))
-    w = (Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
-         .rowsBetween(Window.unboundedPreceding, -1))
-    return df.withColumn(out, F.last(row, ignorenulls=True).over(w))
+    desc = df.select("*", *[(-F.col(c)).alias(f"_desc_{c}") for c in order])
+    blk = block if block is not None else F.lit(0)
+    scanned = prefix_scan(desc, keys, blk, [f"_desc_{c}" for c in order], row, LAST, out,
+                          inclusive=False)
+    return scanned.drop(*[f"_desc_{c}" for c in order])

@@ -42,7 +42,7 @@ def payment_timeouts(ev: DataFrame, within: int = TIMEOUT_SECONDS) -> DataFrame:
     ``timeout`` at the deadline.  Several creates may share one pay.
     """
     matched = next_match(ev, ["order_id"], ["ts_sec", "seq"], F.col("event_type") == PAY,
-                         ["ts_sec"], "next_pay")
+                         ["ts_sec"], "next_pay", block=-F.floor(F.col("ts_sec") / F.lit(3600)))
     creates = matched.filter(F.col("event_type") == CREATE)
     deadline = F.col("ts_sec") + F.lit(within)
     paid = F.col("next_pay").isNotNull() & (F.col("next_pay.ts_sec") < deadline)

@@ -1,6 +1,6 @@
-"""Per-key state for streams: click numbering and consecutive-failure pairs.
+"""Per-key state for streams: consecutive-failure pairs in arrival order.
 
-Both run as ``applyInPandasWithState`` on the key (Spark's state store
+This runs as ``applyInPandasWithState`` on the user (Spark's state store
 keeps one small record per key and checkpoints it with the query).  A
 key's rows of one micro-batch are sorted by seq; rows at or below the
 last seq already seen for the key are replays or copies and are skipped,
@@ -16,9 +16,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-CLICK_SCHEMA = ("seq long, user_id long, ad_id long, province string, city string, "
-                "ts_sec long, day long, click_no long")
-CLICK_COLUMNS = [c.split()[0] for c in CLICK_SCHEMA.split(", ")]
 PAIR_SCHEMA = "user_id long, first_seq long, first_ts long, last_seq long, last_ts long"
 
 
@@ -28,22 +25,6 @@ def _new_rows(pdfs: Iterator[pd.DataFrame], last_seq: int) -> pd.DataFrame:
     return pdf[pdf["seq"] > last_seq]
 
 
-def _number_clicks(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    count, last_seq = state.get if state.exists else (0, -1)
-    rows = _new_rows(pdfs, last_seq)
-    if len(rows):
-        numbers = count + np.arange(1, len(rows) + 1)
-        state.update((int(numbers[-1]), int(rows["seq"].iloc[-1])))
-        yield rows.assign(click_no=numbers)[CLICK_COLUMNS]
-
-
-def number_clicks(clicks: DataFrame) -> DataFrame:
-    """Clicks numbered from 1 per (user, ad, day) in seq order, across micro-batches."""
-    return clicks.groupBy("user_id", "ad_id", "day").applyInPandasWithState(
-        _number_clicks, CLICK_SCHEMA, "count long, last_seq long", "append",
-        GroupStateTimeout.NoTimeout)
-
-
 def _failure_pairs(within: int):
     def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         last_seq, last_ts, last_fail = state.get if state.exists else (-1, 0, False)

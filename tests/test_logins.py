@@ -85,3 +85,28 @@ def test_consecutive_uses_arrival_order(spark):
     event_time = {(r.first_seq, r.last_seq) for r in logins.adjacent_failures(ev).collect()}
     assert arrival == {(0, 1), (2, 3)}
     assert event_time == {(2, 3)}
+
+
+def test_burst_stream_matches_state_machine_on_accepted_events(spark, data_root, tmp_path):
+    """The stream ignores events at or more than 3 s behind the latest earlier event."""
+    from eventlens.streaming import jobs
+
+    from .test_streaming import PARTS, land
+
+    src = os.path.join(data_root, "sf0.001")
+    raw = spark.read.parquet(f"{src}/login_log.parquet").select(
+        "seq", "user_id", "event_type", "ts_sec").dropDuplicates(["seq"]).collect()
+    latest = None
+    accepted = []
+    for seq, user, etype, ts in sorted(tuple(r) for r in raw):
+        if latest is None or ts > latest - 3:
+            accepted.append((seq, user, etype, ts))
+        latest = ts if latest is None else max(latest, ts)
+    expected = brute_force_bursts(accepted)
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    land(src, landing, range(0, 2))
+    jobs.login_fail_bursts_stream(spark, landing, work_dir=work, max_files=1)
+    land(src, landing, range(2, PARTS))
+    got = spark_bursts(jobs.login_fail_bursts_stream(spark, landing, work_dir=work, max_files=1))
+    assert got == expected
+    assert sum(expected.values()) > 0
