@@ -49,8 +49,18 @@ def behavior_feed_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return rejected_messages(decode_messages(_distinct_messages(spark, base_dir)))
 
 
-def ingest_lines(lines: DataFrame, spec: RecordSpec, job: str) -> DataFrame:
-    """Parse (seq, line) records into a typed table; invalid lines go to a rejects table."""
+class MalformedInput(ValueError):
+    """Raised by a strict ingest when some lines cannot be parsed."""
+
+
+def ingest_lines(lines: DataFrame, spec: RecordSpec, job: str, strict: bool = False) -> DataFrame:
+    """Parse (seq, line) records into a typed table; invalid lines go to a rejects table.
+
+    With ``strict`` the job fails instead when any line is invalid (after
+    writing the rejects, so they can be inspected).
+    """
     valid, rejects = parse_lines(lines, spec)
-    write_result(rejects, f"{job}_rejects")
+    written = write_result(rejects, f"{job}_rejects")
+    if strict and not written.isEmpty():
+        raise MalformedInput(f"{job}: malformed lines, see the rejects table")
     return write_result(valid, job)

@@ -504,11 +504,65 @@ def _accepted_orders(spark, base_dir, job, work_dir, max_files) -> DataFrame:
 
 def order_timeouts_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None,
                           max_files: int | None = None) -> DataFrame:
-    """Paid or timed out per create on the in-order stream; timeouts are a separate output."""
-    acc = _accepted_orders(spark, base_dir, "order_timeouts_stream", work_dir, max_files)
-    result = orders.payment_timeouts(acc.filter(F.col("event_type").isin(orders.CREATE, orders.PAY)))
-    return write_table(result, f"{run_folder(spark, 'order_timeouts_stream')}/out", ["status"],
-                       result.columns)
+    """Paid or timed out per create on the in-order stream; timeouts are a separate output.
+
+    A paid result is emitted in the micro-batch its payment arrives; a
+    timeout in the micro-batch whose watermark passes the deadline (a
+    payment before the deadline that arrives later would be behind the
+    stream and is ignored, so the outcome is final by then).  Deadlines the
+    watermark never passes are emitted when the input ends.
+    """
+    r = _Run(spark, "order_timeouts_stream", work_dir)
+    columns = ["seq", "order_id", "event_type", "tx_id", "ts_sec"]
+    stream = table_stream(spark, base_dir, ORDER_LOG, max_files).select(*columns)
+    gate = ArrivalGate(r.path("gate"), ["seq"], "ts_sec")
+    acc_schema = "seq bigint, order_id bigint, event_type string, tx_id string, ts_sec bigint"
+    out_schema = ("create_seq bigint, order_id bigint, create_time timestamp, deadline timestamp, "
+                  "pay_time timestamp, status string, msg string")
+    ensure_folder(spark, r.path("accepted"), acc_schema)
+    ensure_folder(spark, r.path("paid"), out_schema)
+    ensure_folder(spark, r.path("timeouts"), out_schema)
+
+    def results(accepted: DataFrame, orders_of: DataFrame) -> DataFrame:
+        ev = accepted.filter(F.col("event_type").isin(orders.CREATE, orders.PAY)) \
+            .join(orders_of, "order_id", "left_semi")
+        return orders.payment_timeouts(ev)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        gated = gate.apply(batch, batch_id)
+        new = gated.filter(F.col("m").isNull() | (F.col("ts_sec") >= F.col("m"))).select(*columns) \
+            .persist()
+        write_batch(new, r.path("accepted"), batch_id)
+        accepted = read_batches(spark, r.path("accepted"), acc_schema, before=batch_id + 1)
+        new_pays = new.filter(F.col("event_type") == orders.PAY)
+        paid = (results(accepted, new_pays.select("order_id").distinct())
+                .filter(F.col("status") == orders.PAID)
+                .join(new_pays.select(F.timestamp_seconds("ts_sec").alias("pay_time"), "order_id"),
+                      ["order_id", "pay_time"], "left_semi"))
+        cols = [c.split()[0] for c in out_schema.split(", ")]
+        write_batch(paid.select(*cols), r.path("paid"), batch_id)
+        if gate.time_after is not None:
+            due = F.unix_seconds("deadline") <= F.lit(gate.time_after)
+            if gate.time_before is not None:
+                due = due & (F.unix_seconds("deadline") > F.lit(gate.time_before))
+            lo = (gate.time_before if gate.time_before is not None else 0) - orders.TIMEOUT_SECONDS
+            candidates = accepted.filter((F.col("event_type") == orders.CREATE)
+                                         & (F.col("ts_sec") > F.lit(lo))).select("order_id").distinct()
+            timeouts = results(accepted, candidates).filter(
+                (F.col("status") == orders.TIMEOUT) & due)
+            write_batch(timeouts.select(*cols), r.path("timeouts"), batch_id)
+        new.unpersist()
+
+    r.run(stream, process)
+    emitted = read_batches(spark, r.path("paid"), out_schema).unionByName(
+        read_batches(spark, r.path("timeouts"), out_schema))
+    last = gate.last_time(spark)
+    accepted = read_batches(spark, r.path("accepted"), acc_schema)
+    pending = results(accepted, accepted.select("order_id").distinct()).filter(
+        F.col("status") == orders.TIMEOUT)
+    if last is not None:
+        pending = pending.filter(F.unix_seconds("deadline") > F.lit(last))
+    return emitted.unionByName(pending.select(*emitted.columns))
 
 
 GRACE = 600
