@@ -24,7 +24,7 @@ from eventlens.functions.timefmt import day_index, day_start_seconds
 from eventlens.operators.distinct import exact_distinct
 from eventlens.operators.ranking import top_n
 from eventlens.operators.windows import range_counts, window_bounds
-from eventlens.plans import logins, orders, pages, trending
+from eventlens.plans import logins, orders, pages
 from eventlens.plans.behavior import PAGE_VIEW
 from eventlens.session import run_folder
 from eventlens.sources.access_log import split_access_lines
