@@ -568,16 +568,8 @@ def order_timeouts_stream(spark: SparkSession, base_dir: str, work_dir: str | No
 GRACE = 600
 
 
-def order_status_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None,
-                        max_files: int | None = None, grace: int = GRACE) -> DataFrame:
-    """Four-way order outcome on the in-order stream with a finite grace for late payments.
-
-    A payment more than ``grace`` after the deadline arrives after the
-    order was reported as timed out, so it gives both a timeout and a
-    create-missing row.
-    """
-    acc = _accepted_orders(spark, base_dir, "order_status_stream", work_dir, max_files)
-    firsts = orders.first_create_and_pay(acc.filter(F.col("event_type").isin(orders.CREATE, orders.PAY)))
+def _status_rows(firsts: DataFrame, grace: int) -> DataFrame:
+    """Outcome rows of the stream form: a payment past the grace gives timeout and create_missing."""
     c, p = F.col("c"), F.col("p")
     limit = orders.TIMEOUT_SECONDS
     both = c.isNotNull() & p.isNotNull()
@@ -592,8 +584,76 @@ def order_status_stream(spark: SparkSession, base_dir: str, work_dir: str | None
            .when(F.col("status") == orders.PAID_LATE, F.lit(orders.MSG_PAID_LATE))
            .when(F.col("status") == orders.CREATE_MISSING, F.lit(orders.MSG_CREATE_MISSING))
            .otherwise(F.lit(orders.MSG_ORDER_TIMEOUT)))
-    result = rows.select("order_id", "status", F.timestamp_seconds(c).alias("create_time"),
-                         F.timestamp_seconds(p).alias("pay_time"), msg.alias("msg"))
+    return rows.select("order_id", "status", F.timestamp_seconds(c).alias("create_time"),
+                       F.timestamp_seconds(p).alias("pay_time"), msg.alias("msg"), "c", "p")
+
+
+def order_status_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None,
+                        max_files: int | None = None, grace: int = GRACE) -> DataFrame:
+    """Four-way order outcome on the in-order stream with a finite grace for late payments.
+
+    Accepted events are never behind the stream, so an order's earliest
+    create and earliest pay are fixed once seen.  Paid and paid-late rows
+    are emitted in the micro-batch where the second of them arrives; a
+    timeout in the micro-batch whose watermark passes create + 15 min +
+    grace (a payment after that gives a create-missing row as well);
+    create-missing rows of payments without a create only exist once the
+    input ends, since a later create could still make them paid.  Timeouts
+    are a side output beside the paid orders.  The returned final result,
+    written with one output per status, gives every row of an order its
+    create and pay times as known at the end.
+    """
+    r = _Run(spark, "order_status_stream", work_dir)
+    columns = ["seq", "order_id", "event_type", "tx_id", "ts_sec"]
+    stream = table_stream(spark, base_dir, ORDER_LOG, max_files).select(*columns)
+    gate = ArrivalGate(r.path("gate"), ["seq"], "ts_sec")
+    acc_schema = "seq bigint, order_id bigint, event_type string, tx_id string, ts_sec bigint"
+    out_schema = "order_id bigint, status string, create_time timestamp, pay_time timestamp, msg string"
+    out_cols = [c.split()[0] for c in out_schema.split(", ")]
+    for folder, schema in (("accepted", acc_schema), ("paid", out_schema), ("exceptions", out_schema)):
+        ensure_folder(spark, r.path(folder), schema)
+    expiry = orders.TIMEOUT_SECONDS + grace
+
+    def firsts_of(accepted: DataFrame, order_ids: DataFrame) -> DataFrame:
+        ev = accepted.filter(F.col("event_type").isin(orders.CREATE, orders.PAY)) \
+            .join(order_ids, "order_id", "left_semi")
+        return orders.first_create_and_pay(ev)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        gated = gate.apply(batch, batch_id)
+        new = (gated.filter(F.col("m").isNull() | (F.col("ts_sec") >= F.col("m"))).select(*columns)
+               .filter(F.col("event_type").isin(orders.CREATE, orders.PAY))).persist()
+        write_batch(new, r.path("accepted"), batch_id)
+        history = read_batches(spark, r.path("accepted"), acc_schema, before=batch_id)
+        accepted = history.unionByName(new)
+        # Orders whose create and pay are both known for the first time in this batch.
+        touched = new.select("order_id").distinct()
+        before = firsts_of(history, touched).select(
+            "order_id", (F.col("c").isNotNull() & F.col("p").isNotNull()).alias("was_complete"))
+        completed = (firsts_of(accepted, touched).join(before, "order_id", "left")
+                     .filter(F.col("c").isNotNull() & F.col("p").isNotNull()
+                             & ~F.coalesce(F.col("was_complete"), F.lit(False)))
+                     .select("order_id", "c", "p"))
+        decided = _status_rows(completed, grace).filter(
+            F.col("status").isin(orders.PAID, orders.PAID_LATE))
+        write_batch(decided.select(*out_cols), r.path("paid"), batch_id)
+        if gate.time_after is not None:
+            lo = gate.time_before if gate.time_before is not None else None
+            due = F.col("c") + F.lit(expiry) <= F.lit(gate.time_after)
+            if lo is not None:
+                due = due & (F.col("c") + F.lit(expiry) > F.lit(lo))
+            creates = accepted.filter(F.col("event_type") == orders.CREATE).select("order_id").distinct()
+            expired = _status_rows(firsts_of(accepted, creates).filter(due), grace).filter(
+                F.col("status") == orders.TIMEOUT)
+            write_batch(expired.select(*out_cols), r.path("exceptions"), batch_id)
+        new.unpersist()
+
+    r.run(stream, process)
+    # The live outputs above carry what was known at emission; the final result
+    # gives every row of an order its create and pay times, known once the input ends.
+    accepted = read_batches(spark, r.path("accepted"), acc_schema)
+    result = _status_rows(firsts_of(accepted, accepted.select("order_id").distinct()), grace)
+    result = result.select(*out_cols)
     return write_table(result, f"{run_folder(spark, 'order_status_stream')}/out", ["status"],
                        result.columns)
 

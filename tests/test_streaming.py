@@ -59,3 +59,34 @@ def test_stream_over_batches_and_restart(spark, data_root, tmp_path, name):
     land(src, landing, range(PARTS // 2, PARTS))
     final = job(spark, landing, work_dir=work, max_files=1)
     assert assert_same(final, reference_sql(name), src, str(tmp_path)) > 0
+
+
+def test_order_outcomes_are_emitted_when_decided(spark, tmp_path):
+    """Paid in the batch its payment arrives; timeout in the batch whose watermark passes expiry."""
+    import pyarrow as pa
+
+    from eventlens.streaming import jobs
+    from eventlens.streaming.io import read_batches
+
+    landing, work = tmp_path / "landing", str(tmp_path / "work")
+    landing.mkdir()
+    # Orders made up for the test: (seq, order_id, event_type, tx_id, ts_sec) per micro-batch.
+    batches = [[(0, 1, "create", "", 0), (1, 2, "create", "", 10)],
+               [(2, 2, "pay", "tx2", 100)],
+               [(3, 3, "create", "", 2000)]]
+    for i, rows in enumerate(batches):
+        cols = list(zip(*rows))
+        table = pa.table({"order_id": pa.array(cols[1], pa.int64()), "event_type": list(cols[2]),
+                          "tx_id": list(cols[3]), "ts_sec": pa.array(cols[4], pa.int64()),
+                          "seq": pa.array(cols[0], pa.int64())})
+        out = landing / f"order_log-{i:04d}.parquet"
+        pq.write_table(table, out)
+        os.utime(out, (1_700_000_000 + i, 1_700_000_000 + i))
+    final = jobs.order_status_stream(spark, str(landing), work_dir=work, max_files=1)
+    schema = "order_id bigint, status string, create_time timestamp, pay_time timestamp, msg string"
+    paid = read_batches(spark, f"{work}/paid", schema, with_batch=True)
+    exceptions = read_batches(spark, f"{work}/exceptions", schema, with_batch=True)
+    assert [(r.order_id, r.status, r.batch_id) for r in paid.collect()] == [(2, "paid", 1)]
+    assert [(r.order_id, r.status, r.batch_id) for r in exceptions.collect()] == [(1, "timeout", 2)]
+    assert sorted((r.order_id, r.status) for r in final.collect()) == [
+        (1, "timeout"), (2, "paid"), (3, "timeout")]
