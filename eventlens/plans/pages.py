@@ -187,7 +187,8 @@ def hot_pages_revisions(spark: SparkSession, base_dir: str, size: int = SIZE, sl
         return F.array_append(acc, ranked(updated))
 
     has_close = F.size("top") > 0
-    history = F.aggregate("lines", F.array(F.col("top")), step)
+    # collect_list gives no order: rank the ranking at close explicitly.
+    history = F.aggregate("lines", F.array(ranked(F.col("top"))), step)
     revisions = windows.select("idx", F.posexplode(history).alias("pos", "ranking"), has_close.alias("closed"))
     revisions = revisions.filter(F.col("closed") | (F.col("pos") > 0))
     rows = revisions.select("idx", F.col("pos").cast("int").alias("revision"),
