@@ -1,4 +1,4 @@
-"""Reference SQL of the jobs whose result SQL can state exactly.
+"""Expected SQL of the jobs whose result SQL can state exactly.
 
 Each ``<job>.sql`` beside the job's module (``plans`` for batch jobs,
 ``streaming`` for stream jobs) computes the job's result in DuckDB over
@@ -28,10 +28,10 @@ def _files() -> dict[str, Path]:
     return {p.stem: p for folder in _FOLDERS for p in folder.glob("*.sql")}
 
 
-def reference_sql_names() -> list[str]:
+def expected_sql_names() -> list[str]:
     return sorted(set(_files()) | set(SAME_AS_BATCH))
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     files = _files()
     return files[SAME_AS_BATCH.get(name, name)].read_text(encoding="utf-8")

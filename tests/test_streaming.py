@@ -3,7 +3,7 @@
 Each table is cut into files in arrival order; the stream reads one file
 per micro-batch.  The restart case consumes the first files, stops, gets
 the remaining files and resumes from the same checkpoint.  Either way the
-final result must equal the reference SQL over the whole table.
+final result must equal the expected SQL over the whole table.
 """
 
 import os
@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from eventlens.plans import catalog
-from eventlens.plans.reference_sql import reference_sql
+from eventlens.plans.expected_sql import expected_sql
 from eventlens.sources.tables import SCHEMAS
 
 from .compare import assert_same
@@ -58,7 +58,7 @@ def test_stream_over_batches_and_restart(spark, data_root, tmp_path, name):
     job(spark, landing, work_dir=work, max_files=1)
     land(src, landing, range(PARTS // 2, PARTS))
     final = job(spark, landing, work_dir=work, max_files=1)
-    assert assert_same(final, reference_sql(name), src, str(tmp_path)) > 0
+    assert assert_same(final, expected_sql(name), src, str(tmp_path)) > 0
 
 
 def test_order_outcomes_are_emitted_when_decided(spark, tmp_path):
