@@ -19,16 +19,18 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 PAIR_SCHEMA = "user_id long, first_seq long, first_ts long, last_seq long, last_ts long"
 
 
-def _new_rows(pdfs: Iterator[pd.DataFrame], last_seq: int) -> pd.DataFrame:
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    pdf = pdf.drop_duplicates("seq").sort_values("seq", kind="stable")
-    return pdf[pdf["seq"] > last_seq]
+def consecutive_failure_pairs(events: DataFrame, within: int = 2) -> DataFrame:
+    """Failures whose previous event of the user (in seq order) is a failure less than ``within`` earlier.
 
+    The per-key function is a closure, so it is shipped to the Python
+    workers by value and needs nothing but pandas and numpy there.
+    """
 
-def _failure_pairs(within: int):
-    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def pairs(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         last_seq, last_ts, last_fail = state.get if state.exists else (-1, 0, False)
-        rows = _new_rows(pdfs, last_seq)
+        pdf = pd.concat(list(pdfs), ignore_index=True)
+        rows = pdf.drop_duplicates("seq").sort_values("seq", kind="stable")
+        rows = rows[rows["seq"] > last_seq]
         if not len(rows):
             return
         seqs = rows["seq"].to_numpy()
@@ -41,11 +43,7 @@ def _failure_pairs(within: int):
         state.update((int(seqs[-1]), int(ts[-1]), bool(fail[-1])))
         yield pd.DataFrame({"user_id": key[0], "first_seq": prev_seq[hit], "first_ts": prev_ts[hit],
                             "last_seq": seqs[hit], "last_ts": ts[hit]})
-    return fn
-
 
-def consecutive_failure_pairs(events: DataFrame, within: int = 2) -> DataFrame:
-    """Failures whose previous event of the user (in seq order) is a failure less than ``within`` earlier."""
     return events.groupBy("user_id").applyInPandasWithState(
-        _failure_pairs(within), PAIR_SCHEMA, "last_seq long, last_ts long, last_fail boolean",
+        pairs, PAIR_SCHEMA, "last_seq long, last_ts long, last_fail boolean",
         "append", GroupStateTimeout.NoTimeout)
