@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import json
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -25,8 +26,8 @@ from tokenizers import Tokenizer
 
 from eventlens.llm.words import IS_SPACE, HashMemo, Texts, hash_spans, text_slices
 
-MEMO_BITS = 22
-MEMO_IDS = 32 << 20
+MEMO_BITS = 21
+MEMO_IDS = 8 << 20
 
 _ENDS_WORD = np.zeros(256, dtype=bool)
 _ENDS_WORD[list(b"!#$%&()*,./:;?@")] = True
@@ -105,6 +106,7 @@ class SegmentEncoder:
     """Encodes texts segment by segment and remembers the ids of segments seen before."""
 
     def __init__(self, tokenizer: str) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task per core
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self._forget()
 
@@ -117,8 +119,8 @@ class SegmentEncoder:
         """Encode distinct segments; returns where their ids lie, as position * 2^24 + count."""
         raw = texts.data.tobytes()
         places = np.zeros(len(start), dtype=np.int64)
-        for first in range(0, len(start), 10_000):
-            part = [raw[a:b].decode() for a, b in zip(start[first:first + 10_000].tolist(), end[first:first + 10_000].tolist())]
+        for first in range(0, len(start), 2_000):
+            part = [raw[a:b].decode() for a, b in zip(start[first:first + 2_000].tolist(), end[first:first + 2_000].tolist())]
             rows = [found.ids for found in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
             sizes = np.fromiter(map(len, rows), dtype=np.int64, count=len(rows))
             total = int(sizes.sum())

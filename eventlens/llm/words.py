@@ -2,7 +2,7 @@
 
 Words are maximal runs of bytes other than space and ``\\t \\n \\v \\f \\r``.
 All functions work on numpy arrays that cover many texts at once, cut into
-slices of a few megabytes so that memory stays flat whatever the batch size.
+slices of about a megabyte so that memory stays flat whatever the batch size.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -74,11 +74,16 @@ def _power(kind: str, base: np.uint64, size: int) -> np.ndarray:
     return _powers[kind]
 
 
+def hash_runs(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """64-bit hashes of runs of ``values``; equal runs have equal hashes wherever they stand."""
+    sums = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * _power("up", _BASE, len(values) + 1)[:len(values)], out=sums[1:])
+    return mix((sums[end] - sums[start]) * _power("down", _BASE_INVERSE, len(values) + 1)[start])
+
+
 def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """64-bit hashes of byte spans; equal bytes have equal hashes wherever they stand."""
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _power("up", _BASE, len(data) + 1)[:len(data)], out=sums[1:])
-    return mix((sums[end] - sums[start]) * _power("down", _BASE_INVERSE, len(data) + 1)[start])
+    """64-bit hashes of byte spans."""
+    return hash_runs(_BYTE_VALUES[data], start, end)
 
 
 def split_words(texts: Texts) -> Words:
