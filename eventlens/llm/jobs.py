@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import bpe, embeddings, mixing, neardup, quality, records, secrets
+from eventlens.llm import bpe, contextmix, embeddings, langid, mixing, neardup, quality, records, repeats, secrets
 from eventlens.session import run_folder
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
@@ -92,3 +92,29 @@ def document_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which documents to keep for flatter source, language and topic shares."""
     return mixing.mix_documents(documents(spark, base_dir))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of every document repeats earlier ones, and a digest of the words that stay."""
+    return repeats.remove_repeats(documents(spark, base_dir)).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def _remainder(divisor: int) -> Column:
+    """CRC-32 of doc_id, written as text, modulo ``divisor``: a stable way to hold documents out."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
+def languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predict every document's language from its text; a third of the documents is not learned from."""
+    docs, held_out = documents(spark, base_dir), _remainder(3) == 1
+    model = langid.learn(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), langid.identify(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def text_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language-model scores of all documents; a seventh of them is not learned from."""
+    docs, held_out = documents(spark, base_dir), _remainder(7) == 2
+    scores = contextmix.score_texts(docs.select("doc_id", "text", (~held_out).alias("learn")))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
