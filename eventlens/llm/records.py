@@ -191,7 +191,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                 last = first + 1
                 while (last < len(offset) and file[last] == file[first]
                        and offset[last] == offset[last - 1] + length[last - 1] + HEADER + FOOTER
-                       and offset[last] - offset[first] < 8 << 20):
+                       and offset[last] - offset[first] < 1 << 20):
                     last += 1
                 with store.open_input_file(f"{path}/{file[first]}") as source:
                     source.seek(int(offset[first]))
