@@ -15,10 +15,21 @@ from eventlens.session import run_folder
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
 WORD_TOKENIZER_END = 2
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Hand Python a few megabytes of text at a time, unless the session sets its own bound.
+
+    Spark's default counts rows, and ten thousand texts are too much for a small executor.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The document table."""
+    bound_batches(spark)
     return spark.read.parquet(f"{base_dir}/documents.parquet")
 
 
