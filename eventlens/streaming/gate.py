@@ -3,10 +3,10 @@
 Within a micro-batch the rows are ordered by their arrival key; a row's
 watermark is the largest event time among all rows that arrived before
 it: the carried maximum of earlier batches, or an earlier row of this
-batch (computed with the blocked prefix maximum).  Rows whose arrival key
-is not beyond the largest key of earlier batches are replays or copies and
-are dropped.  The carry is a one-row state table per batch id, so a
-replayed batch recomputes exactly the same watermarks.
+batch (computed with the blocked prefix maximum).  No row is dropped here: one
+that is delivered after rows with larger keys gets the watermark of its
+delivery.  The carry is a one-row state table per batch id, so a replayed
+batch recomputes exactly the same watermarks.
 """
 
 from __future__ import annotations
@@ -29,11 +29,10 @@ class ArrivalGate:
     """Per-row watermarks of one stream, with the carry kept below ``state_dir``."""
 
     def __init__(self, state_dir: str, order: Sequence[str], time_col: str,
-                 identity: Sequence[str] | None = None, block_col: Column | None = None):
+                 block_col: Column | None = None):
         self.state_dir = state_dir
         self.order = list(order)
         self.time_col = time_col
-        self.identity = list(identity or order)
         self.block_col = block_col
         self.time_before = None
         self.time_after = None
@@ -45,18 +44,14 @@ class ArrivalGate:
                 .agg(F.max("last_time")).first()[0])
 
     def apply(self, batch: DataFrame, batch_id: int, out: str = "m") -> DataFrame:
-        """New rows of the batch, once each, with ``out`` = latest earlier event time."""
+        """The rows of the batch with ``out`` = latest earlier event time."""
         spark = batch.sparkSession
         key = F.struct(*[F.col(c) for c in self.order])
         schema = f"last_key {_key_schema(batch, self.order)}, last_time BIGINT"
         ensure_folder(spark, self.state_dir, schema)
         carry = (read_batches(spark, self.state_dir, schema, before=batch_id)
-                 .agg(F.max("last_key").alias("k"), F.max("last_time").alias("t")).first())
+                 .agg(F.max("last_time").alias("t")).first())
         rows = batch
-        if carry["k"] is not None:
-            last = F.struct(*[F.lit(carry["k"][c]).alias(c) for c in self.order])
-            rows = rows.filter(key > last)
-        rows = rows.dropDuplicates(self.identity)
         summary = rows.agg(F.max(key).alias("last_key"),
                            F.max(F.col(self.time_col)).cast("bigint").alias("last_time"))
         write_batch(summary.filter(F.col("last_key").isNotNull()), self.state_dir, batch_id)

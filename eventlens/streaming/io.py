@@ -8,20 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from eventlens.sources.tables import SCHEMAS
+from eventlens.sources.tables import BEHAVIOR_FEED, SCHEMAS
+
+RECORD_KEYS = {BEHAVIOR_FEED: ["topic_part", "msg_offset"]}
 
 
 def table_stream(spark: SparkSession, base_dir: str, name: str,
                  max_files: int | None = None) -> DataFrame:
     """The files ``<name>*.parquet`` of ``base_dir`` as a stream, oldest file first.
 
-    New files that land in the folder are picked up by later micro-batches.
+    New files that land in the folder are picked up by later micro-batches.  Each
+    record passes once: Spark's state store keeps the keys seen, so a redelivered
+    copy is dropped whenever it comes, and a record that was never seen is not.
     """
     reader = (spark.readStream.schema(SCHEMAS[name])
               .option("pathGlobFilter", f"{name}*.parquet"))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(base_dir)
+    return reader.parquet(base_dir).dropDuplicates(RECORD_KEYS.get(name, ["seq"]))
 
 
 def kafka_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:

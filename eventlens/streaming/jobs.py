@@ -39,6 +39,7 @@ from eventlens.streaming.io import (
     ensure_folder, read_batches, run_until_caught_up, table_stream, write_batch)
 
 HOUR = 3600
+END_OF_INPUT = -2  # batch id of rows that only the end of the input decided
 
 
 def top_items(counts: DataFrame, n: int) -> DataFrame:
@@ -57,11 +58,6 @@ class _Run:
 
     def run(self, stream: DataFrame, process) -> None:
         def each(batch: DataFrame, batch_id: int) -> None:
-            # A micro-batch read from few files arrives in few partitions; deal its
-            # rows over the cores so parsing and scanning run in parallel.
-            cores = self.spark.sparkContext.defaultParallelism
-            if batch.rdd.getNumPartitions() < cores:
-                batch = batch.repartition(cores)
             batch.persist()
             try:
                 process(batch, batch_id)
@@ -80,33 +76,22 @@ def ingest_behavior_feed_stream(spark: SparkSession, base_dir: str, work_dir: st
                                 max_files: int | None = None) -> DataFrame:
     """Load the behaviour topic continuously into a typed table with quarantine.
 
-    A message is identified by (partition, offset) and each partition is
-    delivered in offset order, so a message at or below the largest offset
-    already loaded for its partition is a redelivery and is skipped; the
-    per-partition maxima are the state, one small table per batch.
+    A message is identified by (partition, offset) and loaded once, in whatever
+    order messages arrive.
     """
     r = _Run(spark, "ingest_behavior_feed_stream", work_dir)
     stream = table_stream(spark, base_dir, BEHAVIOR_FEED, max_files).select(
         "topic_part", "msg_offset", "payload", "arrived_at")
-    offsets_schema = "topic_part int, max_offset bigint"
     typed_schema = ("topic_part int, msg_offset bigint, arrived_at timestamp, user_id bigint, "
                     "item_id bigint, category_id bigint, behavior string, ts_sec bigint")
     rejects_schema = "topic_part int, msg_offset bigint, payload string, reason string"
-    for folder, schema in (("offsets", offsets_schema), ("typed", typed_schema),
-                           ("rejects", rejects_schema)):
+    for folder, schema in (("typed", typed_schema), ("rejects", rejects_schema)):
         ensure_folder(spark, r.path(folder), schema)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        loaded = (read_batches(spark, r.path("offsets"), offsets_schema, before=batch_id)
-                  .groupBy("topic_part").agg(F.max("max_offset").alias("max_offset")))
-        fresh = (batch.join(F.broadcast(loaded), "topic_part", "left")
-                 .filter(F.col("max_offset").isNull() | (F.col("msg_offset") > F.col("max_offset")))
-                 .drop("max_offset").dropDuplicates(["topic_part", "msg_offset"]))
-        decoded = decode_messages(fresh)
+        decoded = decode_messages(batch)
         write_batch(valid_records(decoded), r.path("typed"), batch_id)
         write_batch(rejected_messages(decoded), r.path("rejects"), batch_id)
-        write_batch(fresh.groupBy("topic_part").agg(F.max("msg_offset").alias("max_offset")),
-                    r.path("offsets"), batch_id)
 
     r.run(stream, process)
     return read_batches(spark, r.path("typed"), typed_schema)
@@ -116,8 +101,7 @@ def ingest_access_log_stream(spark: SparkSession, base_dir: str, work_dir: str |
                              max_files: int | None = None) -> DataFrame:
     """Parse arriving access lines into a typed table and a rejects table.
 
-    Lines are identified by seq and arrive in seq order; a replayed line is
-    at or below the largest seq already loaded and is skipped.
+    Lines are identified by seq and loaded once, in whatever order they arrive.
     """
     r = _Run(spark, "ingest_access_log_stream", work_dir)
     stream = table_stream(spark, base_dir, ACCESS_LOG, max_files)
@@ -126,22 +110,15 @@ def ingest_access_log_stream(spark: SparkSession, base_dir: str, work_dir: str |
     rejects_schema = "seq bigint, line string, reason string"
     ensure_folder(spark, r.path("typed"), typed_schema)
     ensure_folder(spark, r.path("rejects"), rejects_schema)
-    ensure_folder(spark, r.path("loaded"), "max_seq bigint")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        last = read_batches(spark, r.path("loaded"), "max_seq bigint", before=batch_id) \
-            .agg(F.max("max_seq")).first()[0]
-        fresh = batch if last is None else batch.filter(F.col("seq") > F.lit(last))
-        fresh = fresh.dropDuplicates(["seq"])
-        split = split_access_lines(fresh)
+        split = split_access_lines(batch)
         ok = split.filter(F.col("reason").isNull())
         write_batch(ok.select("seq", "ip", "user_name",
                               F.timestamp_seconds("time_sec").alias("event_time"), "method", "url"),
                     r.path("typed"), batch_id)
         write_batch(split.filter(F.col("reason").isNotNull()).select("seq", "line", "reason"),
                     r.path("rejects"), batch_id)
-        write_batch(fresh.agg(F.max("seq").alias("max_seq")).filter(F.col("max_seq").isNotNull()),
-                    r.path("loaded"), batch_id)
 
     r.run(stream, process)
     return read_batches(spark, r.path("typed"), typed_schema)
@@ -302,7 +279,6 @@ def hot_items_stream(spark: SparkSession, base_dir: str, work_dir: str | None =
     stream = table_stream(spark, base_dir, BEHAVIOR_FEED, max_files).select(
         "topic_part", "msg_offset", "payload", "arrived_at")
     gate = ArrivalGate(r.path("gate"), ["arrived_at", "topic_part", "msg_offset"], "ts_sec",
-                       identity=["topic_part", "msg_offset"],
                        block_col=F.floor(F.unix_seconds("arrived_at") / F.lit(HOUR)))
     ranges_schema = "item_id bigint, lo bigint, hi bigint, w bigint"
     ranked_schema = "window_end timestamp, rank int, item_id bigint, count bigint"
@@ -320,7 +296,7 @@ def hot_items_stream(spark: SparkSession, base_dir: str, work_dir: str | None =
         return top_items(ranked, n)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_messages(batch.dropDuplicates(["topic_part", "msg_offset"]))
+        decoded = decode_messages(batch)
         write_batch(rejected_messages(decoded), r.path("rejects"), batch_id)
         valid = valid_records(decoded)
         gated = _suffix_range(gate.apply(valid, batch_id), "ts_sec", size, slide)
@@ -357,8 +333,10 @@ def hot_items_stream(spark: SparkSession, base_dir: str, work_dir: str | None =
     if last is not None:
         open_windows = open_windows.filter(F.col("idx") > F.lit(last // slide))
     open_windows = open_windows.drop("idx").join(emitted.select("window_end").distinct(),
-                                                 "window_end", "left_anti")
-    return emitted.unionByName(open_windows.select(*emitted.columns))
+                                                 "window_end", "left_anti").select(*emitted.columns)
+    write_batch(topn_report(open_windows, "window_end", "item_id", REPORT_ITEM_LABEL),
+                r.path("reports"), END_OF_INPUT)
+    return emitted.unionByName(open_windows)
 
 
 # ---------------------------------------------------------------- ad clicks
@@ -578,7 +556,9 @@ def order_timeouts_stream(spark: SparkSession, base_dir: str, work_dir: str | No
         paid = (results(accepted, new_pays.select("order_id").distinct())
                 .filter(F.col("status") == orders.PAID)
                 .join(new_pays.select(F.timestamp_seconds("ts_sec").alias("pay_time"), "order_id"),
-                      ["order_id", "pay_time"], "left_semi"))
+                      ["order_id", "pay_time"], "left_semi")
+                .join(read_batches(spark, r.path("paid"), out_schema, before=batch_id).select("create_seq"),
+                      "create_seq", "left_anti"))
         cols = [c.split()[0] for c in out_schema.split(", ")]
         write_batch(paid.select(*cols), r.path("paid"), batch_id)
         if gate.time_after is not None:
@@ -676,7 +656,8 @@ def order_status_stream(spark: SparkSession, base_dir: str, work_dir: str | None
                      .select("order_id", "c", "p"))
         decided = _status_rows(completed, grace).filter(
             F.col("status").isin(orders.PAID, orders.PAID_LATE))
-        write_batch(decided.select(*out_cols), r.path("paid"), batch_id)
+        write_batch(decided.filter(F.col("status") == orders.PAID).select(*out_cols), r.path("paid"), batch_id)
+        exceptions = decided.filter(F.col("status") != orders.PAID).select(*out_cols)
         if gate.time_after is not None:
             lo = gate.time_before if gate.time_before is not None else None
             due = F.col("c") + F.lit(expiry) <= F.lit(gate.time_after)
@@ -685,7 +666,8 @@ def order_status_stream(spark: SparkSession, base_dir: str, work_dir: str | None
             creates = accepted.filter(F.col("event_type") == orders.CREATE).select("order_id").distinct()
             expired = _status_rows(firsts_of(accepted, creates).filter(due), grace).filter(
                 F.col("status") == orders.TIMEOUT)
-            write_batch(expired.select(*out_cols), r.path("exceptions"), batch_id)
+            exceptions = exceptions.unionByName(expired.select(*out_cols))
+        write_batch(exceptions, r.path("exceptions"), batch_id)
         new.unpersist()
 
     r.run(stream, process)

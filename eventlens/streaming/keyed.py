@@ -2,9 +2,9 @@
 
 This runs as ``applyInPandasWithState`` on the user (Spark's state store
 keeps one small record per key and checkpoints it with the query).  A
-key's rows of one micro-batch are sorted by seq; rows at or below the
-last seq already seen for the key are replays or copies and are skipped,
-which keeps the state at one record per key.
+key's rows of one micro-batch are sorted by seq and follow the last row of
+the batch before, so the state is one record per key.  The source drops
+redelivered copies.
 """
 
 from __future__ import annotations
@@ -29,10 +29,7 @@ def consecutive_failure_pairs(events: DataFrame, within: int = 2) -> DataFrame:
     def pairs(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         last_seq, last_ts, last_fail = state.get if state.exists else (-1, 0, False)
         pdf = pd.concat(list(pdfs), ignore_index=True)
-        rows = pdf.drop_duplicates("seq").sort_values("seq", kind="stable")
-        rows = rows[rows["seq"] > last_seq]
-        if not len(rows):
-            return
+        rows = pdf.sort_values("seq", kind="stable")
         seqs = rows["seq"].to_numpy()
         ts = rows["ts_sec"].to_numpy()
         fail = rows["is_fail"].to_numpy(dtype=bool)

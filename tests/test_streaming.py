@@ -90,3 +90,52 @@ def test_order_outcomes_are_emitted_when_decided(spark, tmp_path):
     assert [(r.order_id, r.status, r.batch_id) for r in exceptions.collect()] == [(1, "timeout", 2)]
     assert sorted((r.order_id, r.status) for r in final.collect()) == [
         (1, "timeout"), (2, "paid"), (3, "timeout")]
+
+
+@pytest.mark.parametrize("name", ["ingest_access_log_stream", "ingest_behavior_feed_stream"])
+def test_ingest_takes_files_in_any_order(spark, data_root, tmp_path, name):
+    """The newest records come first and one file comes twice; every record is still loaded once."""
+    src, landing = os.path.join(data_root, "sf0.001"), str(tmp_path / "landing")
+    land(src, landing, range(PARTS))
+    for table in ("access_log", "behavior_feed"):
+        for i in range(PARTS):
+            path = os.path.join(landing, f"{table}-{i:04d}.parquet")
+            os.utime(path, (1_700_000_000 - i, 1_700_000_000 - i))
+        copy = pq.read_table(os.path.join(landing, f"{table}-0001.parquet"))
+        pq.write_table(copy, os.path.join(landing, f"{table}-9999.parquet"))
+    final = catalog.JOBS[name](spark, landing, work_dir=str(tmp_path / "work"), max_files=1)
+    assert assert_same(final, expected_sql(name), src, str(tmp_path)) > 0
+
+
+def test_second_payment_gives_no_second_row_and_late_ones_are_exceptions(spark, tmp_path):
+    """Orders made up for the test: one is paid twice in the same second, one is paid late."""
+    import pyarrow as pa
+
+    from eventlens.streaming import jobs
+    from eventlens.streaming.io import read_batches
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    batches = [[(0, 1, "create", "", 0), (1, 1, "pay", "a", 100)], [(2, 1, "pay", "b", 100), (3, 2, "create", "", 100)],
+               [(4, 2, "pay", "c", 1100)]]
+    for i, rows in enumerate(batches):
+        seq, order, event, tx, ts = zip(*rows)
+        table = pa.table({"order_id": pa.array(order, pa.int64()), "event_type": list(event), "tx_id": list(tx),
+                          "ts_sec": pa.array(ts, pa.int64()), "seq": pa.array(seq, pa.int64())})
+        pq.write_table(table, landing / f"order_log-{i}.parquet")
+        os.utime(landing / f"order_log-{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+    final = jobs.order_timeouts_stream(spark, str(landing), work_dir=str(tmp_path / "a"), max_files=1)
+    assert sorted((r.order_id, r.status) for r in final.collect()) == [(1, "paid"), (2, "timeout")]
+    jobs.order_status_stream(spark, str(landing), work_dir=str(tmp_path / "b"), max_files=1)
+    schema = "order_id bigint, status string, create_time timestamp, pay_time timestamp, msg string"
+    assert [(r.order_id, r.status) for r in read_batches(spark, str(tmp_path / "b/exceptions"), schema).collect()] == [(2, "paid_late")]
+
+
+def test_every_window_has_a_report(spark, data_root, tmp_path):
+    from eventlens.streaming import jobs
+    from eventlens.streaming.io import read_batches
+
+    work = str(tmp_path / "work")
+    final = jobs.hot_items_stream(spark, os.path.join(data_root, "sf0.001"), work_dir=work)
+    reports = read_batches(spark, f"{work}/reports", "window_end timestamp, report string")
+    assert reports.count() == final.select("window_end").distinct().count()
