@@ -752,7 +752,7 @@ def page_streams(spark: SparkSession, base_dir: str, work_dir: str | None = None
             .join(touched, "wblock", "left_semi").drop("wblock").distinct().drop("batch_id"))
         counts = range_counts(reaching, ["url"], "lo", "hi", weight="w", max_span=k) \
             .withColumn("wblock", F.floor(F.col("idx") / block)) \
-            .join(F.broadcast(touched), "wblock", "left_semi")
+            .join(touched, "wblock", "left_semi")
         start, end = window_bounds(F.col("idx"), size, slide)
         counts = counts.select("wblock", start.alias("window_start"), end.alias("window_end"), "url",
                                F.col("count").cast("bigint").alias("count")).persist()
