@@ -74,26 +74,28 @@ def topic_and_tokens(text: Column, centres: np.ndarray) -> Column:
 
 
 def rake(cells: DataFrame, powers: Mapping[str, float], folder: str) -> DataFrame:
-    """Scale ``cells`` (margin columns without nulls, tokens) to the targets: adds ``factor``."""
-    targets = {}
+    """Scale ``cells`` (margin columns without nulls, tokens) to the targets: adds ``factor``.
+
+    Every cell carries its targets, and the table is written after each margin, so
+    each step is one aggregation and one join however many sweeps came before.
+    """
+    current = cells
     for margin, power in powers.items():
-        shares = store(cells.groupBy(margin).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("wanted")), folder, f"target-{margin}")
-        total = shares.agg(F.sum("wanted")).first()[0]
-        targets[margin] = shares.withColumn("wanted", F.col("wanted") / (total or 1.0))
-    current = cells.withColumns({"factor": F.lit(1.0), "moved": F.lit(0.0)})
+        shares = cells.groupBy(margin).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("wanted"))
+        total = shares.agg(F.sum("wanted")).first()[0] or 1.0
+        current = current.join(shares.select(margin, (F.col("wanted") / total).alias(f"{margin}_wanted")), margin)
+    current = store(current.withColumns({"factor": F.lit(1.0), "moved": F.lit(0.0)}), folder, "targets")
     for sweep in range(MAX_SWEEPS):
-        current = current.withColumn("moved", F.lit(0.0))
-        for margin, target in targets.items():
-            sums = current.groupBy(margin).agg(F.sum(F.col("tokens") * F.col("factor")).alias("has")).join(target, margin)
-            change = sums.select(margin, (F.col("wanted") / F.col("has")).alias("change"))
-            current = (current.join(change, margin)
-                       .withColumns({"factor": F.col("factor") * F.col("change"),
-                                     "moved": F.greatest("moved", F.abs(F.col("change") - 1)) if sweep else F.lit(1.0)})
-                       .drop("change"))
-        current = store(current, folder, f"sweep-{sweep}")
+        for step, margin in enumerate(powers):
+            has = F.sum(F.col("tokens") * F.col("factor"))
+            change = current.groupBy(margin).agg((F.max(f"{margin}_wanted") / has).alias("change"))
+            off = F.abs(F.col("change") - 1) if sweep else F.lit(1.0)
+            scaled = current.join(change, margin).withColumns({
+                "factor": F.col("factor") * F.col("change"), "moved": F.greatest("moved", off) if step else off})
+            current = store(scaled.select(current.columns), folder, f"sweep-{sweep}-{step}")
         if (current.agg(F.max("moved")).first()[0] or 0.0) < TOLERANCE:
             break
-    return current.drop("moved")
+    return current.select(*cells.columns, "factor")
 
 
 def _scale(cells: DataFrame, share: float) -> float:
