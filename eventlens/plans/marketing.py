@@ -7,7 +7,7 @@ single blacklist warning for that user, ad and day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.text import MSG_AD_BLACKLIST
@@ -106,3 +106,12 @@ def ad_clicks_by_province(spark: SparkSession, base_dir: str, cap: int = CLICK_C
     numbered = _numbered_table(spark, base_dir, cap)
     write_result(blacklist_warnings(numbered, cap), "ad_blacklist")
     return province_counts(kept_clicks(numbered, cap))
+
+
+def channel_installs_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All channels ranked by installs per UTC day; ties go by name, a null channel last."""
+    ev = events(spark, base_dir, MARKET_EVENTS, ["seq", "channel", "ts_ms"], F.col("behavior") == "install")
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("ts_ms") / DAY_MS).cast("int"))
+    counts = ev.groupBy(day.alias("day"), "channel").agg(F.count(F.lit(1)).alias("installs"))
+    order = Window.partitionBy("day").orderBy(F.desc("installs"), F.asc_nulls_last("channel"))
+    return counts.select("day", F.row_number().over(order).alias("rank"), "channel", "installs")
