@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 SPAN = "array<struct<kind:string,start:int,end:int>>"
 MAX_STRINGS = 64
+MAX_GRAMS = 62
 
 
 class Rule(NamedTuple):
@@ -92,27 +93,36 @@ def trigrams(string: str) -> set[str]:
     return {string[i:i + 3] for i in range(len(string) - 2)}
 
 
+def text_key() -> Column:
+    """A key for a row's doc_id and text; never null.  Repeated rows share it, and a chance match only adds candidates."""
+    return F.xxhash64("doc_id", "text")
+
+
 def trigram_index(docs: DataFrame, grams: Sequence[str]) -> DataFrame:
-    """Postings (gram, doc_id) of the given lower-case trigrams in ``docs`` (doc_id, text)."""
-    lower = docs.select("doc_id", F.lower("text").alias("text"))
+    """Postings (gram, key) of the given lower-case trigrams in ``docs`` (doc_id, text)."""
+    lower = docs.select(text_key().alias("key"), F.lower("text").alias("text"))
     held = F.array_compact(F.array(*(F.when(F.contains("text", F.lit(gram)), F.lit(gram)) for gram in grams)))
-    return lower.select("doc_id", F.explode(held).alias("gram"))
+    return lower.select("key", F.explode(held).alias("gram"))
 
 
 def candidates(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """For texts that can match a rule with mandatory trigrams: doc_id and ``kinds``, those rules."""
-    queries = [(rule.kind, part, string, gram) for rule in rules
+    """For texts that can match a rule with mandatory trigrams: their key and ``kinds``, those rules.
+
+    Each trigram of a string has its own bit, so a posting that occurs in several
+    rows counts once.  Strings with more trigrams than bits are looked up by the first ones.
+    """
+    queries = [(rule.kind, part, string, gram, 1 << place) for rule in rules
                for part, strings in enumerate(mandatory_strings(rule.pattern))
-               for string in sorted(strings) for gram in sorted(trigrams(string))]
-    query = docs.sparkSession.createDataFrame(queries, "kind string, part int, string string, gram string")
-    sizes = query.groupBy("kind", "part", "string").agg(F.count("*").alias("size"))
+               for string in sorted(strings) for place, gram in enumerate(sorted(trigrams(string))[:MAX_GRAMS])]
+    query = docs.sparkSession.createDataFrame(queries, "kind string, part int, string string, gram string, bit long")
+    wanted = query.groupBy("kind", "part", "string").agg(F.bit_or("bit").alias("wanted"))
     parts = query.groupBy("kind").agg(F.countDistinct("part").alias("parts"))
-    held = (trigram_index(docs, sorted({gram for *_, gram in queries})).join(F.broadcast(query), "gram")
-            .groupBy("doc_id", "kind", "part", "string").agg(F.count("*").alias("found"))
-            .join(F.broadcast(sizes), ["kind", "part", "string"]).where("found = size"))
-    return (held.groupBy("doc_id", "kind").agg(F.countDistinct("part").alias("found"))
+    held = (trigram_index(docs, sorted({gram for _, _, _, gram, _ in queries})).join(F.broadcast(query), "gram")
+            .groupBy("key", "kind", "part", "string").agg(F.bit_or("bit").alias("found"))
+            .join(F.broadcast(wanted), ["kind", "part", "string"]).where("found = wanted"))
+    return (held.groupBy("key", "kind").agg(F.countDistinct("part").alias("found"))
             .join(F.broadcast(parts), "kind").where("found = parts")
-            .groupBy("doc_id").agg(F.collect_set("kind").alias("kinds")))
+            .groupBy("key").agg(F.collect_set("kind").alias("kinds")))
 
 
 def matches(text: Column, rule: Rule) -> Column:
@@ -137,12 +147,12 @@ def matches(text: Column, rule: Rule) -> Column:
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = ALL_RULES) -> DataFrame:
     """``docs`` with ``secrets``: all spans by start, then by the order of the rules.
 
-    ``docs`` needs a unique doc_id and a text; other columns stay as they are,
-    except that one named ``secrets`` is replaced.
+    ``docs`` needs a doc_id, which may be null or repeated, and a text; other columns
+    stay as they are, except that one named ``secrets`` is replaced.
     """
     open_rules = {rule.kind for rule in rules if not mandatory_strings(rule.pattern)}
     likely = candidates(docs.select("doc_id", "text"), [rule for rule in rules if rule.kind not in open_rules])
-    likely = likely.select(F.col("doc_id").alias("_likely_id"), F.col("kinds").alias("_likely_kinds"))
+    likely = likely.select(F.col("key").alias("_likely_key"), F.col("kinds").alias("_likely_kinds"))
     text = F.coalesce("text", F.lit(""))
     spans = F.concat(*(
         matches(text, rule) if rule.kind in open_rules else
@@ -151,8 +161,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = ALL_RULES) -> DataFram
     rank = F.create_map(*(F.lit(x) for i, rule in enumerate(rules) for x in (rule.kind, i)))
     order = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), rank[s["kind"]].alias("rank"), s["end"].alias("end"), s["kind"].alias("kind")))
     ordered = F.transform(F.array_sort(order), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    return (docs.join(likely, F.col("doc_id") == F.col("_likely_id"), "left")
-            .withColumn("secrets", ordered).drop("_likely_id", "_likely_kinds"))
+    return (docs.join(likely, text_key() == F.col("_likely_key"), "left")
+            .withColumn("secrets", ordered).drop("_likely_key", "_likely_kinds"))
 
 
 def span_list(spans: Column) -> Column:
