@@ -1,9 +1,10 @@
 """Sample documents so that token shares meet target weights on several margins.
 
-Documents fall into cells by source, language and topic.  Iterative proportional
-fitting scales the cells' token weights until every margin has its target shares;
-a document is then kept with a probability in proportion to its cell's factor,
-set so that the wanted share of all tokens is expected.
+Documents fall into cells by source, language and topic.  A document is kept with
+its cell's probability.  Iterative proportional fitting scales the probabilities
+until every margin has its target shares; none exceeds 1, so where a cell is kept
+whole, others make up for it.  Of all such probabilities, those are taken that keep
+the most tokens: a value that is rare but has a high target limits the whole.
 
 Targets flatten the margins: a value's target is its share to the power given for
 the margin (1 keeps the shares, 0 makes them equal).  Null is a value like any
@@ -12,8 +13,7 @@ other.  Texts without words weigh nothing; a cell of only such texts is not kept
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +25,9 @@ from eventlens.llm.words import Texts, split_words, text_slices
 from eventlens.session import run_folder
 
 POWERS = {"source": 0.5, "lang": 0.7, "topic": 0.5}
-TOKEN_SHARE = 0.5
 TOPICS, TOPIC_SAMPLE, MIN_TOPIC_WORDS, WORD_SLOTS = 8, 2_000, 50, 256
-MAX_SWEEPS, TOLERANCE = 12, 1e-3
-_STEPS = 64
+MAX_SWEEPS, TOLERANCE = 500, 1e-3
+_LARGEST_FACTOR = 1e100
 
 
 def word_profile(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -73,56 +72,61 @@ def topic_and_tokens(text: Column, centres: np.ndarray) -> Column:
     return assign(text)
 
 
-def rake(cells: DataFrame, powers: Mapping[str, float], folder: str) -> DataFrame:
-    """Scale ``cells`` (margin columns without nulls, tokens) to the targets: adds ``factor``.
+def fit_chances(margins: Sequence[np.ndarray], tokens: np.ndarray, powers: Sequence[float]) -> np.ndarray:
+    """Probabilities per cell that keep the most tokens among those that meet all targets.
 
-    Every cell carries its targets, and the table is written after each margin, so
-    each step is one aggregation and one join however many sweeps came before.
+    ``margins`` holds each cell's value on every margin.  Where no probabilities meet
+    all targets, the result comes as close as unbounded scaling does.
     """
-    current = cells
-    for margin, power in powers.items():
-        shares = cells.groupBy(margin).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("wanted"))
-        total = shares.agg(F.sum("wanted")).first()[0] or 1.0
-        current = current.join(shares.select(margin, (F.col("wanted") / total).alias(f"{margin}_wanted")), margin)
-    current = store(current.withColumns({"factor": F.lit(1.0), "moved": F.lit(0.0)}), folder, "targets")
-    for sweep in range(MAX_SWEEPS):
-        for step, margin in enumerate(powers):
-            has = F.sum(F.col("tokens") * F.col("factor"))
-            change = current.groupBy(margin).agg((F.max(f"{margin}_wanted") / has).alias("change"))
-            off = F.abs(F.col("change") - 1) if sweep else F.lit(1.0)
-            scaled = current.join(change, margin).withColumns({
-                "factor": F.col("factor") * F.col("change"), "moved": F.greatest("moved", off) if step else off})
-            current = store(scaled.select(current.columns), folder, f"sweep-{sweep}-{step}")
-        if (current.agg(F.max("moved")).first()[0] or 0.0) < TOLERANCE:
-            break
-    return current.select(*cells.columns, "factor")
-
-
-def _scale(cells: DataFrame, share: float) -> float:
-    """The multiple of ``factor`` at which capped probabilities keep ``share`` of the tokens."""
-    steps = cells.groupBy(F.round(F.log("factor") * _STEPS).alias("step")).agg(F.sum("tokens").alias("tokens")).collect()
-    low, high = -100.0, 100.0
-    wanted = share * sum(row.tokens for row in steps)
-    for _ in range(60):
+    if not len(tokens):
+        return np.zeros(0)
+    codes = [np.unique(values, return_inverse=True)[1] for values in margins]
+    shares = [np.bincount(code, tokens) / tokens.sum() for code in codes]
+    targets = [share ** power / (share ** power).sum() for share, power in zip(shares, powers)]
+    weights = tokens / tokens.sum()
+
+    def scale(kept: float, bound: float) -> tuple[np.ndarray, float]:
+        """Factors that keep this share of all tokens, and how far a margin was off in the last sweep."""
+        factor = np.full(len(tokens), kept)
+        for _ in range(MAX_SWEEPS):
+            off = 0.0
+            for code, target in zip(codes, targets):
+                change = kept * target / np.bincount(code, weights * np.minimum(factor, bound))
+                off = max(off, float(np.abs(change - 1).max()))
+                factor = np.minimum(factor * change[code], _LARGEST_FACTOR)
+            if off < TOLERANCE:
+                break
+        return np.minimum(factor, bound), off
+
+    free, off = scale(1.0, np.inf)
+    allowed = max(off, TOLERANCE)
+    best, low = free / free.max(), 1 / free.max()
+    high = min(1.0, *(float((share / target).min()) for share, target in zip(shares, targets)))
+    middle = high
+    while high - low > TOLERANCE * high:
+        chance, off = scale(middle, 1.0)
+        if off <= allowed:
+            best, low = chance, middle
+        else:
+            high = middle
         middle = (low + high) / 2
-        kept = sum(row.tokens * min(1.0, math.exp(min(row.step / _STEPS + middle, 0.0))) for row in steps)
-        low, high = (middle, high) if kept < wanted else (low, middle)
-    return math.exp(high)
+    return best
 
 
-def mix_documents(docs: DataFrame, powers: Mapping[str, float] = POWERS, share: float = TOKEN_SHARE, seed: int = 7) -> DataFrame:
+def mix_documents(docs: DataFrame, powers: Mapping[str, float] = POWERS, seed: int = 7) -> DataFrame:
     """One row per document (doc_id, text, source, lang): its topic, tokens, probability and ``kept``.
 
     The draw depends only on doc_id and ``seed``, so a repeated run keeps the same documents.
+    The driver receives one row of numbers per cell.
     """
-    folder = run_folder(docs.sparkSession, "mixing")
+    spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "mixing")
     found = docs.select("doc_id", "source", "lang", topic_and_tokens(F.col("text"), fit_topics(docs)).alias("found"))
     rows = store(found.select("doc_id", "source", "lang", "found.topic", "found.tokens"), folder, "documents")
-    keys = {f"{margin}_key": F.to_json(F.struct(margin)) for margin in powers}
-    cells = rows.withColumns(keys).groupBy(*keys).agg(F.sum("tokens").alias("tokens")).where("tokens > 0")
-    raked = store(rake(store(cells, folder, "cells"), {f"{margin}_key": power for margin, power in powers.items()}, folder), folder, "raked")
-    chance = F.least(F.lit(1.0), F.coalesce("factor", F.lit(0.0)) * _scale(raked, share))
+    keys = {f"{margin}_key": F.xxhash64(F.isnull(margin), margin) for margin in powers}
+    cells = rows.withColumns(keys).groupBy(*keys).agg(F.sum("tokens").alias("tokens")).where("tokens > 0").toArrow()
+    chances = fit_chances([cells[key].to_numpy() for key in keys], cells["tokens"].to_numpy(), list(powers.values()))
+    fitted = spark.createDataFrame(cells.select(list(keys)).append_column("chance", pa.array(chances)))
     drawn = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
-    return (rows.withColumns(keys).join(raked.drop("tokens"), list(keys), "left")
-            .select("doc_id", "source", "lang", "topic", "tokens", chance.alias("probability"))
+    return (rows.withColumns(keys).join(fitted, list(keys), "left")
+            .select("doc_id", "source", "lang", "topic", "tokens", F.coalesce("chance", F.lit(0.0)).alias("probability"))
             .withColumn("kept", drawn < F.col("probability")))
