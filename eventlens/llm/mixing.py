@@ -4,7 +4,9 @@ Documents fall into cells by source, language and topic.  A document is kept wit
 its cell's probability.  Iterative proportional fitting scales the probabilities
 until every margin has its target shares; none exceeds 1, so where a cell is kept
 whole, others make up for it.  Of all such probabilities, those are taken that keep
-the most tokens: a value that is rare but has a high target limits the whole.
+the most tokens.  A value that is rare but has a high target limits the whole; if
+less than ``LEAST_SHARE`` of the tokens would stay, all probabilities are raised
+until that much does, and rare values fall short of their targets.
 
 Targets flatten the margins: a value's target is its share to the power given for
 the margin (1 keeps the shares, 0 makes them equal).  Null is a value like any
@@ -26,6 +28,7 @@ from eventlens.session import run_folder
 
 POWERS = {"source": 0.5, "lang": 0.7, "topic": 0.5}
 TOPICS, TOPIC_SAMPLE, MIN_TOPIC_WORDS, WORD_SLOTS = 8, 2_000, 50, 256
+LEAST_SHARE = 0.5
 MAX_SWEEPS, TOLERANCE = 500, 1e-3
 _LARGEST_FACTOR = 1e100
 
@@ -113,6 +116,17 @@ def fit_chances(margins: Sequence[np.ndarray], tokens: np.ndarray, powers: Seque
     return best
 
 
+def keep_at_least(chance: np.ndarray, tokens: np.ndarray, share: float) -> np.ndarray:
+    """Raise probabilities by one factor, up to 1 each, until this share of the tokens is kept."""
+    low, high = 0.0, 700.0
+    if not len(tokens) or chance @ tokens >= share * tokens.sum():
+        return chance
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (middle, high) if np.minimum(chance * np.exp(middle), 1) @ tokens < share * tokens.sum() else (low, middle)
+    return np.minimum(chance * np.exp(high), 1)
+
+
 def mix_documents(docs: DataFrame, powers: Mapping[str, float] = POWERS, seed: int = 7) -> DataFrame:
     """One row per document (doc_id, text, source, lang): its topic, tokens, probability and ``kept``.
 
@@ -125,6 +139,7 @@ def mix_documents(docs: DataFrame, powers: Mapping[str, float] = POWERS, seed: i
     keys = {f"{margin}_key": F.xxhash64(F.isnull(margin), margin) for margin in powers}
     cells = rows.withColumns(keys).groupBy(*keys).agg(F.sum("tokens").alias("tokens")).where("tokens > 0").toArrow()
     chances = fit_chances([cells[key].to_numpy() for key in keys], cells["tokens"].to_numpy(), list(powers.values()))
+    chances = keep_at_least(chances, cells["tokens"].to_numpy(), LEAST_SHARE)
     fitted = spark.createDataFrame(cells.select(list(keys)).append_column("chance", pa.array(chances)))
     drawn = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
     return (rows.withColumns(keys).join(fitted, list(keys), "left")
