@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import bpe, contextmix, embeddings, langid, mixing, neardup, quality, records, repeats, secrets
+from eventlens.llm import (
+    bpe, chat, contextmix, embeddings, langid, mixing, neardup, periodic, quality, records, repeats, secrets)
 from eventlens.session import run_folder
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
@@ -129,3 +130,32 @@ def text_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     docs, held_out = documents(spark, base_dir), _remainder(7) == 2
     scores = contextmix.score_texts(docs.select("doc_id", "text", (~held_out).alias("learn")))
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations (conv_id, turn, role, text), read them back, and digest what was read."""
+    found = chat.format_conversations(chat.as_trees(conversations)).select(
+        F.col("tree_id").alias("conv_id"), "text", chat.read_turns(F.col("text")).alias("turns"),
+        F.array_join(chat.read_learned(F.col("text"), F.col("loss_spans")), "").alias("learned"))
+    turns = F.array_join(F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))), "")
+    return found.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(turns, 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("text").cast("long").alias("formatted_chars"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the one with the most periods, and digests.
+
+    Digests cover all runs as ``start,length,period`` lines, and the text without repeats.
+    """
+    found = periodic.collapse_runs(docs)
+    # Fractions are compared exactly: a/b > c/d where a*d > c*b.  On a tie the earlier run stays.
+    best = F.aggregate("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(
+        run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best))
+    lines = F.array_join(F.transform("runs", lambda run: F.concat(
+        F.concat_ws(",", *(run[name].cast("string") for name in ("start", "length", "period"))), F.lit("\n"))), "")
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length DIV best.period").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
