@@ -48,25 +48,37 @@ def as_trees(conversations: DataFrame) -> DataFrame:
             .withColumn("parent_id", F.max("message_id").over(earlier)))
 
 
-def _ancestors(messages: DataFrame, folder: str) -> list[DataFrame]:
-    """Table k names every message's 2^k-th ancestor (``above``, null beyond the root) with the
-    length and score of the path below it; in the last table paths reach their roots."""
+def _in_open_trees(table: DataFrame, how: str) -> DataFrame:
+    """Rows of trees in which some path has not reached its root (``left_semi``), or all others (``left_anti``)."""
+    waiting = table.where("above IS NOT NULL").select(F.col("node.tree_id").alias("tree_id")).distinct()
+    same = F.col("node.tree_id").eqNullSafe(F.col("waiting.tree_id"))
+    return table.join(waiting.alias("waiting"), same, how)
+
+
+def _ancestors(messages: DataFrame, folder: str) -> tuple[list[DataFrame], DataFrame]:
+    """Walk from every message to its root in steps that double.
+
+    Table k names the 2^k-th ancestor (``above``, null beyond the root) of the messages in trees of more
+    than 2^(k-1) levels.  The other result has the length and total score of every message's path.
+    """
     above = F.when(F.col("parent_id").isNotNull(), F.struct("tree_id", F.col("parent_id").alias("message_id")))
     first = (messages.select(F.struct("tree_id", "message_id").alias("node"), above.alias("above"), F.coalesce("score", F.lit(0)).alias("score"))
              .groupBy("node").agg(F.max("above").alias("above"), F.lit(1).alias("length"), F.max("score").cast("double").alias("total")))
     tables = [store(first, folder, "ancestors-0")]
-    waiting = tables[-1].where("above IS NOT NULL").count()
-    while waiting:
-        now = tables[-1]
+    done = _in_open_trees(tables[0], "left_anti")
+    before, waiting = None, tables[0].where("above IS NOT NULL").count()
+    # Every round brings some path to its root until only circles are left.
+    while waiting and waiting != before:
+        now = _in_open_trees(tables[-1], "left_semi")
         beyond = now.select(F.col("node").alias("above"), F.col("above").alias("next"), F.col("length").alias("more"), F.col("total").alias("extra"))
         tables.append(store(now.join(beyond, "above", "left").select(
             "node", F.col("next").alias("above"), (F.col("length") + F.coalesce("more", F.lit(0))).alias("length"),
             (F.col("total") + F.coalesce("extra", F.lit(0.0))).alias("total")), folder, f"ancestors-{len(tables)}"))
-        # Every round brings some path to its root until only circles are left.
         before, waiting = waiting, tables[-1].where("above IS NOT NULL").count()
-        if waiting == before:
-            break
-    return tables
+        done = done.union(_in_open_trees(tables[-1], "left_anti"))
+    if waiting:
+        done = done.union(_in_open_trees(tables[-1], "left_semi").where("above IS NULL"))
+    return tables, done
 
 
 def best_paths(messages: DataFrame, branches: int, folder: str) -> DataFrame:
@@ -74,16 +86,15 @@ def best_paths(messages: DataFrame, branches: int, folder: str) -> DataFrame:
 
     Paths rank by mean score, then length, then smallest leaf.
     """
-    tables = _ancestors(messages, folder)
-    leaves = tables[-1].where("above IS NULL").join(tables[0].select(F.col("above").alias("node")), "node", "left_anti")
+    tables, paths = _ancestors(messages, folder)
+    leaves = paths.join(tables[0].select(F.col("above").alias("node")), "node", "left_anti")
     best = Window.partitionBy("tree_id").orderBy(F.desc(F.col("total") / F.col("length")), F.desc("length"), "node")
-    path = (leaves.withColumn("tree_id", F.col("node.tree_id")).withColumn("branch", F.row_number().over(best))
-            .where(F.col("branch") <= branches).select("branch", "node", F.col("length").alias("step")))
+    found = store(leaves.withColumn("tree_id", F.col("node.tree_id")).withColumn("branch", F.row_number().over(best))
+                  .where(F.col("branch") <= branches).select("branch", "node", F.col("length").alias("step")), folder, "leaves")
     for k, table in enumerate(tables[:-1]):
-        path = store(path, folder, f"path-{k}")
-        higher = path.join(table.where("above IS NOT NULL"), "node").select("branch", F.col("above").alias("node"), F.col("step") - (1 << k))
-        path = path.union(higher)
-    return path
+        higher = found.where(F.col("step") > (1 << k)).join(table, "node")
+        found = found.union(store(higher.select("branch", F.col("above").alias("node"), F.col("step") - (1 << k)), folder, f"path-{k}"))
+    return found
 
 
 def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
