@@ -43,22 +43,25 @@ class ArrivalGate:
         return (read_batches(spark, self.state_dir, schema).select("last_time")
                 .agg(F.max("last_time")).first()[0])
 
+    def last_batch(self, spark) -> int | None:
+        """Number of the last micro-batch."""
+        return (read_batches(spark, self.state_dir, "last_time BIGINT", with_batch=True)
+                .agg(F.max("batch_id")).first()[0])
+
     def apply(self, batch: DataFrame, batch_id: int, out: str = "m") -> DataFrame:
         """The rows of the batch with ``out`` = latest earlier event time."""
         spark = batch.sparkSession
         key = F.struct(*[F.col(c) for c in self.order])
         schema = f"last_key {_key_schema(batch, self.order)}, last_time BIGINT"
         ensure_folder(spark, self.state_dir, schema)
-        carry = (read_batches(spark, self.state_dir, schema, before=batch_id)
-                 .agg(F.max("last_time").alias("t")).first())
-        rows = batch
-        summary = rows.agg(F.max(key).alias("last_key"),
-                           F.max(F.col(self.time_col)).cast("bigint").alias("last_time"))
-        write_batch(summary.filter(F.col("last_key").isNotNull()), self.state_dir, batch_id)
-        self.time_before = carry["t"]
-        self.time_after = (read_batches(spark, self.state_dir, schema, before=batch_id + 1)
+        # Batch -1 is the empty one; every batch carries the latest time of all before it.
+        carry = read_batches(spark, f"{self.state_dir}/batch={batch_id - 1}", schema).agg(F.max("last_time")).first()[0]
+        latest = F.greatest(F.max(F.col(self.time_col)).cast("bigint"), F.lit(carry).cast("bigint"))
+        write_batch(batch.agg(F.max(key).alias("last_key"), latest.alias("last_time")), self.state_dir, batch_id)
+        self.time_before = carry
+        self.time_after = (read_batches(spark, f"{self.state_dir}/batch={batch_id}", schema)
                            .agg(F.max("last_time")).first()[0])
-        gated = prior_max(rows, self.order, self.time_col, out, block_col=self.block_col)
-        if carry["t"] is not None:
-            gated = gated.withColumn(out, F.greatest(F.col(out), F.lit(carry["t"])))
+        gated = prior_max(batch, self.order, self.time_col, out, block_col=self.block_col)
+        if carry is not None:
+            gated = gated.withColumn(out, F.greatest(F.col(out), F.lit(carry)))
         return gated

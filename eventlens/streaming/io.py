@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from eventlens.session import run_folder
 from eventlens.sources.tables import BEHAVIOR_FEED, SCHEMAS
 
 RECORD_KEYS = {BEHAVIOR_FEED: ["topic_part", "msg_offset"]}
@@ -72,3 +73,24 @@ def run_until_caught_up(stream: DataFrame, process: Callable[[DataFrame, int], N
     query = (stream.writeStream.queryName(name).foreachBatch(process)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
+
+
+class StreamRun:
+    """One stream job's folder: checkpoint, state and outputs."""
+
+    def __init__(self, spark: SparkSession, job: str, work_dir: str | None):
+        self.spark = spark
+        self.job = job
+        self.dir = (work_dir or run_folder(spark, job)).rstrip("/")
+
+    def path(self, part: str) -> str:
+        return f"{self.dir}/{part}"
+
+    def run(self, stream: DataFrame, process) -> None:
+        def each(batch: DataFrame, batch_id: int) -> None:
+            batch.persist()
+            try:
+                process(batch, batch_id)
+            finally:
+                batch.unpersist()
+        run_until_caught_up(stream, each, self.path("checkpoint"), f"{self.job}_{abs(hash(self.dir))}")

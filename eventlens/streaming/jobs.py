@@ -35,8 +35,7 @@ from eventlens.sources.tables import (
 from eventlens.sources.topic import decode_messages, rejected_messages, valid_records
 from eventlens.streaming.gate import ArrivalGate
 from eventlens.streaming.keyed import consecutive_failure_pairs
-from eventlens.streaming.io import (
-    ensure_folder, read_batches, run_until_caught_up, table_stream, write_batch)
+from eventlens.streaming.io import StreamRun, ensure_folder, read_batches, table_stream, write_batch
 
 HOUR = 3600
 END_OF_INPUT = -2  # batch id of rows that only the end of the input decided
@@ -47,29 +46,6 @@ def top_items(counts: DataFrame, n: int) -> DataFrame:
     return ranked.select("window_end", "idx", "rank", "item_id", "count")
 
 
-class _Run:
-    def __init__(self, spark: SparkSession, job: str, work_dir: str | None):
-        self.spark = spark
-        self.job = job
-        self.dir = (work_dir or run_folder(spark, job)).rstrip("/")
-
-    def path(self, part: str) -> str:
-        return f"{self.dir}/{part}"
-
-    def run(self, stream: DataFrame, process) -> None:
-        def each(batch: DataFrame, batch_id: int) -> None:
-            batch.persist()
-            try:
-                process(batch, batch_id)
-            finally:
-                batch.unpersist()
-        run_until_caught_up(stream, each, self.path("checkpoint"), f"{self.job}_{abs(hash(self.dir))}")
-
-
-def _ddl(df: DataFrame) -> str:
-    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields)
-
-
 # ---------------------------------------------------------------- ingest
 
 def ingest_behavior_feed_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None,
@@ -79,7 +55,7 @@ def ingest_behavior_feed_stream(spark: SparkSession, base_dir: str, work_dir: st
     A message is identified by (partition, offset) and loaded once, in whatever
     order messages arrive.
     """
-    r = _Run(spark, "ingest_behavior_feed_stream", work_dir)
+    r = StreamRun(spark, "ingest_behavior_feed_stream", work_dir)
     stream = table_stream(spark, base_dir, BEHAVIOR_FEED, max_files).select(
         "topic_part", "msg_offset", "payload", "arrived_at")
     typed_schema = ("topic_part int, msg_offset bigint, arrived_at timestamp, user_id bigint, "
@@ -103,7 +79,7 @@ def ingest_access_log_stream(spark: SparkSession, base_dir: str, work_dir: str |
 
     Lines are identified by seq and loaded once, in whatever order they arrive.
     """
-    r = _Run(spark, "ingest_access_log_stream", work_dir)
+    r = StreamRun(spark, "ingest_access_log_stream", work_dir)
     stream = table_stream(spark, base_dir, ACCESS_LOG, max_files)
     typed_schema = ("seq bigint, ip string, user_name string, event_time timestamp, "
                     "method string, url string")
@@ -128,7 +104,7 @@ def ingest_access_log_stream(spark: SparkSession, base_dir: str, work_dir: str |
 
 def _hourly_stream(spark: SparkSession, base_dir: str, job: str, work_dir: str | None,
                    max_files: int | None, with_user: bool):
-    r = _Run(spark, job, work_dir)
+    r = StreamRun(spark, job, work_dir)
     stream = (table_stream(spark, base_dir, BEHAVIOR_LOG, max_files)
               .filter(F.col("ts_sec").isNotNull())
               .select("seq", "user_id", "behavior", "ts_sec"))
@@ -242,7 +218,7 @@ def channel_counts_stream(spark: SparkSession, base_dir: str, work_dir: str | No
                           slide: int = 5_000) -> DataFrame:
     """Channel and action counts in 1-day windows sliding by 5 s; a row counts only in windows
     that had not closed when it arrived (window end > latest earlier event time)."""
-    r = _Run(spark, "channel_counts_stream", work_dir)
+    r = StreamRun(spark, "channel_counts_stream", work_dir)
     stream = table_stream(spark, base_dir, MARKET_EVENTS, max_files).select(
         "seq", "channel", "behavior", "ts_ms")
     gate = ArrivalGate(r.path("gate"), ["seq"], "ts_ms")
@@ -275,7 +251,7 @@ def hot_items_stream(spark: SparkSession, base_dir: str, work_dir: str | None =
     watermark passes the window end, with its text report; windows still
     open when the input ends are emitted then.
     """
-    r = _Run(spark, "hot_items_stream", work_dir)
+    r = StreamRun(spark, "hot_items_stream", work_dir)
     stream = table_stream(spark, base_dir, BEHAVIOR_FEED, max_files).select(
         "topic_part", "msg_offset", "payload", "arrived_at")
     gate = ArrivalGate(r.path("gate"), ["arrived_at", "topic_part", "msg_offset"], "ts_sec",
@@ -358,7 +334,7 @@ def ad_click_streams(spark: SparkSession, base_dir: str, work_dir: str | None =
     not closed when they arrived; the watermark runs over all clicks,
     capped or not.  The cap filter comes before windowing.
     """
-    r = _Run(spark, "ad_clicks_stream", work_dir)
+    r = StreamRun(spark, "ad_clicks_stream", work_dir)
     clicks = table_stream(spark, base_dir, AD_CLICK_LOG, max_files)
     gate = ArrivalGate(r.path("gate"), ["seq"], "ts_sec")
     keys = ["user_id", "ad_id", "day"]
@@ -415,7 +391,7 @@ def ad_blacklist_stream(spark: SparkSession, base_dir: str, work_dir: str | None
 def login_fail_consecutive_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None,
                                   max_files: int | None = None) -> DataFrame:
     """Alert in the batch the second of two consecutive close failures arrives (arrival order)."""
-    r = _Run(spark, "login_fail_consecutive_stream", work_dir)
+    r = StreamRun(spark, "login_fail_consecutive_stream", work_dir)
     ev = table_stream(spark, base_dir, LOGIN_LOG, max_files).select(
         "seq", "user_id", "ts_sec",
         F.coalesce(F.col("event_type") == F.lit(logins.FAIL), F.lit(False)).alias("is_fail"))
@@ -432,7 +408,7 @@ def login_fail_consecutive_stream(spark: SparkSession, base_dir: str, work_dir:
 def _accepted_stream(spark: SparkSession, base_dir: str, table: str, columns: list[str],
                      job: str, work_dir: str | None, max_files: int | None, late) -> DataFrame:
     """Run ``table`` as a stream through the gate and return the rows not late by ``late(ts, m)``."""
-    r = _Run(spark, job, work_dir)
+    r = StreamRun(spark, job, work_dir)
     stream = table_stream(spark, base_dir, table, max_files).select(*columns)
     gate = ArrivalGate(r.path("gate"), ["seq"], "ts_sec")
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in stream.schema.fields)
@@ -475,7 +451,7 @@ def login_fail_bursts_stream(spark: SparkSession, base_dir: str, work_dir: str |
     alerts whose spans became final in it; spans still open when the input
     ends are emitted then.
     """
-    r = _Run(spark, "login_fail_bursts_stream", work_dir)
+    r = StreamRun(spark, "login_fail_bursts_stream", work_dir)
     columns = ["seq", "user_id", "event_type", "ts_sec"]
     stream = table_stream(spark, base_dir, LOGIN_LOG, max_files).select(*columns)
     gate = ArrivalGate(r.path("gate"), ["seq"], "ts_sec")
@@ -530,7 +506,7 @@ def order_timeouts_stream(spark: SparkSession, base_dir: str, work_dir: str | No
     stream and is ignored, so the outcome is final by then).  Deadlines the
     watermark never passes are emitted when the input ends.
     """
-    r = _Run(spark, "order_timeouts_stream", work_dir)
+    r = StreamRun(spark, "order_timeouts_stream", work_dir)
     columns = ["seq", "order_id", "event_type", "tx_id", "ts_sec"]
     stream = table_stream(spark, base_dir, ORDER_LOG, max_files).select(*columns)
     gate = ArrivalGate(r.path("gate"), ["seq"], "ts_sec")
@@ -623,7 +599,7 @@ def order_status_stream(spark: SparkSession, base_dir: str, work_dir: str | None
     written with one output per status, gives every row of an order its
     create and pay times as known at the end.
     """
-    r = _Run(spark, "order_status_stream", work_dir)
+    r = StreamRun(spark, "order_status_stream", work_dir)
     columns = ["seq", "order_id", "event_type", "tx_id", "ts_sec"]
     stream = table_stream(spark, base_dir, ORDER_LOG, max_files).select(*columns)
     gate = ArrivalGate(r.path("gate"), ["seq"], "ts_sec")
@@ -714,7 +690,7 @@ def page_streams(spark: SparkSession, base_dir: str, work_dir: str | None = None
     partitions (blocks of window ends) and their rankings are appended to
     the revisions output with a text report each.
     """
-    r = _Run(spark, "hot_pages_stream", work_dir)
+    r = StreamRun(spark, "hot_pages_stream", work_dir)
     stream = table_stream(spark, base_dir, ACCESS_LOG, max_files)
     gate = ArrivalGate(r.path("gate"), ["seq"], "time_sec")
     k = size // slide
