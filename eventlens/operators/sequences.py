@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.operators.scan import LAST, prefix_scan, with_previous
+from eventlens.sources.sinks import stage
 
 
 def adjacent_pairs(df: DataFrame, keys: Sequence[str], block: Column, order: Sequence[str],
@@ -26,72 +27,69 @@ def adjacent_pairs(df: DataFrame, keys: Sequence[str], block: Column, order: Seq
         F.col("prev").isNotNull() & first & second & pair)
 
 
-def burst_spans(df: DataFrame, keys: Sequence[str], block: Column, time_col: str,
-                order: Sequence[str], is_hit: str, within: int, min_hits: int) -> DataFrame:
-    """Spans opened by a hit, joined by hits within ``within``, cancelled by any other event.
+def _span_openers(seconds: DataFrame, within: int) -> DataFrame:
+    """The seconds (chain, t) at which a span opens: a chain's first, then always the first beyond the open span.
+
+    In a chain the next opener is at most ``2 * within`` away, so every second links to the one that
+    would open the next span after it.  Following the links in steps that double takes few rounds
+    even for a chain of days, and spreads it over all tasks.
+    """
+    later = F.explode(F.sequence(F.col("t") + (within + 1), F.col("t") + 2 * within))
+    places = seconds.select("chain", "t")
+    links = (places.select("chain", "t", later.alias("to")).join(places.withColumnRenamed("t", "to"), ["chain", "to"])
+             .groupBy("chain", "t").agg(F.min("to").alias("to")))
+    openers, step = seconds.filter("t = chain.opened").select("chain", "t"), 0
+    links = stage(links, "burst_spans", "links")
+    while not links.isEmpty():
+        further = stage(openers.join(links, ["chain", "t"]).select("chain", F.col("to").alias("t")), "burst_spans", f"openers-{step}")
+        openers, step = openers.unionByName(further), step + 1
+        beyond = links.select("chain", F.col("t").alias("to"), F.col("to").alias("next"))
+        links = stage(links.join(beyond, ["chain", "to"]).select("chain", "t", F.col("next").alias("to")), "burst_spans", f"links-{step}")
+    return openers
+
+
+def hit_spans(df: DataFrame, keys: Sequence[str], block: Column, time_col: str,
+              order: Sequence[str], is_hit: str, within: int) -> DataFrame:
+    """All spans opened by a hit, joined by hits within ``within``, cancelled by any other event.
 
     Per key in ``order``: a hit at t0 with no open span opens ``[t0, t0 + within]``;
     later hits inside it join; any other event inside it cancels it; the
-    span closes at the first event after it (or at the end of input), and
-    is reported if it holds at least ``min_hits`` hits.  The closing event
-    is then handled as usual.
+    span closes at the first event after it (or at the end of input).
+    The closing event is then handled as usual.
 
     Non-hits reset everything, and a hit more than ``within`` after the
     previous hit can never share its span, so the hits fall into chains:
-    maximal runs of consecutive hits with gaps up to ``within``.  Only the
-    greedy anchoring inside a chain is sequential; it is a fold over the
-    chain's sorted times (chains are short: they end at the first gap
-    longer than ``within`` or at the first other event).
+    maximal runs of consecutive hits with gaps up to ``within``.  Spans are
+    found within chains, by whole seconds.
 
-    Returns (keys, first, last, hits) per reported span.
+    Returns keys, first, last, hits, ``cancelled`` and ``last_row`` (the ``order`` columns of the last hit).
     """
     t = F.col(time_col)
     prev = with_previous(df, keys, block, order, [time_col, is_hit])
     chain_start = F.col(is_hit) & (
         F.col("prev").isNull() | ~F.col(f"prev.{is_hit}")
         | (t - F.col(f"prev.{time_col}") > F.lit(within)))
-    marked = prev.withColumn(
-        "_start", F.when(chain_start, F.struct(*[F.col(c).alias(f"s_{c}") for c in order])))
-    chained = prefix_scan(marked, keys, block, order, F.col("_start"), LAST, "_chain")
-    hits = chained.filter(F.col(is_hit)).select(*keys, "_chain", t.alias("_t"), *[
-        F.col(c).alias(f"_o_{c}") for c in order])
-    # A non-hit right after a hit ends that hit's chain; it cancels the last
-    # span if it lies inside it.
-    enders = chained.filter(~F.col(is_hit) & F.col("prev").isNotNull() & F.col(f"prev.{is_hit}")) \
-        .select(*keys, "_chain", t.alias("_end_t"))
-    per_chain = hits.groupBy(*keys, "_chain").agg(
-        F.array_sort(F.collect_list(F.struct(*[F.col(f"_o_{c}") for c in order], F.col("_t"))))
-        .alias("_ts"))
-    per_chain = per_chain.join(enders, [*keys, "_chain"], "left")
-    init = F.struct(
-        F.lit(None).cast("bigint").alias("anchor"), F.lit(None).cast("bigint").alias("first"),
-        F.lit(None).cast("bigint").alias("last"), F.lit(0).cast("bigint").alias("n"),
-        F.array().cast("array<struct<first:bigint,last:bigint,n:bigint>>").alias("done"))
-
-    def step(acc, x):
-        x_t = x["_t"].cast("bigint")
-        opens = acc["anchor"].isNull() | (x_t > acc["anchor"] + F.lit(within))
-        closed = F.when(acc["anchor"].isNotNull() & (acc["n"] >= F.lit(min_hits)),
-                        F.array_append(acc["done"], F.struct(acc["first"].alias("first"),
-                                                             acc["last"].alias("last"),
-                                                             acc["n"].alias("n")))
-                        ).otherwise(acc["done"])
-        return F.when(opens, F.struct(x_t.alias("anchor"), x_t.alias("first"), x_t.alias("last"),
-                                      F.lit(1).cast("bigint").alias("n"), closed.alias("done"))
-                      ).otherwise(F.struct(acc["anchor"].alias("anchor"), acc["first"].alias("first"),
-                                           x_t.alias("last"), (acc["n"] + 1).alias("n"),
-                                           acc["done"].alias("done")))
-
-    folded = per_chain.select(*keys, "_end_t", F.aggregate("_ts", init, step).alias("_acc"))
-    acc = F.col("_acc")
-    cancelled = F.col("_end_t").isNotNull() & (F.col("_end_t") <= acc["anchor"] + F.lit(within))
-    last_span = F.when(~cancelled & (acc["n"] >= F.lit(min_hits)),
-                       F.array(F.struct(acc["first"].alias("first"), acc["last"].alias("last"),
-                                        acc["n"].alias("n")))
-                       ).otherwise(F.array().cast("array<struct<first:bigint,last:bigint,n:bigint>>"))
-    spans = folded.select(*keys, F.explode(F.concat(acc["done"], last_span)).alias("s"))
-    return spans.select(*keys, F.col("s.first").alias("first"), F.col("s.last").alias("last"),
-                        F.col("s.n").alias("hits"))
+    marked = prev.withColumn("_start", F.when(chain_start, F.struct(t.alias("opened"), *[F.col(c).alias(f"s_{c}") for c in order])))
+    chained = (prefix_scan(marked, keys, block, order, F.col("_start"), LAST, "_chain")
+               .withColumn("chain", F.struct(*keys, "_chain.*")))
+    seconds = (chained.filter(F.col(is_hit)).groupBy("chain", t.alias("t"))
+               .agg(F.count(F.lit(1)).alias("n"), F.max(F.struct(*order)).alias("last_row")))
+    # A non-hit right after a hit ends that hit's chain; it cancels the last span if it lies inside it.
+    enders = chained.filter(~F.col(is_hit) & F.col("prev").isNotNull() & F.col(f"prev.{is_hit}")).select("chain", t.alias("ended"))
+    seconds = stage(seconds, "burst_spans", "seconds")
+    covered = _span_openers(seconds, within).select("chain", F.col("t").alias("first"), F.explode(F.sequence("t", F.col("t") + within)).alias("t"))
+    spans = covered.join(seconds, ["chain", "t"]).groupBy("chain", "first").agg(
+        F.max("t").alias("last"), F.sum("n").alias("hits"), F.max("last_row").alias("last_row"))
+    return spans.join(enders, "chain", "left").select(
+        *[F.col(f"chain.{k}").alias(k) for k in keys], "first", "last", "hits",
+        F.coalesce(F.col("ended") <= F.col("first") + within, F.lit(False)).alias("cancelled"), "last_row")
+
+
+def burst_spans(df: DataFrame, keys: Sequence[str], block: Column, time_col: str,
+                order: Sequence[str], is_hit: str, within: int, min_hits: int) -> DataFrame:
+    """Spans of ``hit_spans`` with at least ``min_hits`` hits that no other event cancels: keys, first, last, hits."""
+    return (hit_spans(df, keys, block, time_col, order, is_hit, within)
+            .filter((F.col("hits") >= min_hits) & ~F.col("cancelled")).select(*keys, "first", "last", "hits"))
 
 
 def next_match(df: DataFrame, keys: Sequence[str], order: Sequence[str], is_target: Column,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from eventlens.plans import ingest, logins, marketing, orders, pages, traffic, trending
+from eventlens.streaming import emitted
 from eventlens.streaming import jobs as streams
 
 JOBS = {
@@ -55,8 +56,11 @@ JOBS = {
     "ad_blacklist_stream": streams.ad_blacklist_stream,
     "login_fail_consecutive_stream": streams.login_fail_consecutive_stream,
     "login_fail_pattern_stream": streams.login_fail_pattern_stream,
-    "login_fail_bursts_stream": streams.login_fail_bursts_stream,
+    "login_fail_bursts_stream": emitted.login_fail_bursts_stream,
     "order_timeouts_stream": streams.order_timeouts_stream,
     "order_status_stream": streams.order_status_stream,
     "tx_reconcile_stream": streams.tx_reconcile_stream,
+    "order_status_emitted": emitted.order_status_emitted,
+    "login_fail_bursts_emitted": emitted.login_fail_bursts_emitted,
+    "tx_reconcile_emitted": emitted.tx_reconcile_emitted,
 }

@@ -10,12 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.functions.text import burst_message
 from eventlens.operators.arrival import settled_by
-from eventlens.plans import orders
-from eventlens.sources.tables import ORDER_LOG
+from eventlens.operators.reconcile import MATCHED, UNMATCHED_LEFT, UNMATCHED_RIGHT
+from eventlens.operators.sequences import hit_spans
+from eventlens.plans import logins, orders
+from eventlens.sources.sinks import stage
+from eventlens.sources.tables import LOGIN_LOG, ORDER_LOG, RECEIPT_LOG
 from eventlens.streaming.gate import ArrivalGate
 from eventlens.streaming.io import StreamRun, ensure_folder, read_batches, table_stream, write_batch
-from eventlens.streaming.jobs import GRACE
+from eventlens.streaming.jobs import GRACE, LOGIN_DISORDER, accepted_stream
 from eventlens.streaming.open_rows import OpenRows
 
 FIRST = "struct<ts_sec: bigint, seq: bigint>"
@@ -81,3 +85,124 @@ def order_status_emitted(spark: SparkSession, base_dir: str, work_dir: str | Non
         never_created.select("order_id", F.lit(orders.CREATE_MISSING).alias("status")))
     at_end = pending.select("*", F.lit(None).cast("bigint").alias("final_seq"), F.lit(gate.last_batch(spark)).cast("bigint").alias("batch_id"))
     return settled[0].unionByName(settled[1]).unionByName(at_end)
+
+
+def login_fail_bursts_emitted(spark: SparkSession, base_dir: str, work_dir: str | None = None,
+                              max_files: int | None = None) -> DataFrame:
+    """Failure bursts with the event that settled them and the micro-batch that emitted them.
+
+    Events at or more than 3 s behind the stream are ignored, so nothing can fall into a span of 2 s any
+    more once an event is 5 s later than its start.  Only events that can still belong to a
+    later span are carried from batch to batch.
+    """
+    run = StreamRun(spark, "login_fail_bursts_emitted", work_dir)
+    stream = table_stream(spark, base_dir, LOGIN_LOG, max_files).select("seq", "user_id", "event_type", "ts_sec")
+    gate = ArrivalGate(run.path("gate"), ["seq"], "ts_sec")
+    out_schema = "user_id bigint, first_fail timestamp, last_fail timestamp, fail_count bigint, final_seq bigint"
+    ensure_folder(spark, run.path("alerts"), out_schema)
+    recent = OpenRows(spark, run.path("recent"), "seq bigint, user_id bigint, ts_sec bigint, is_fail boolean")
+    settles_after = logins.WITHIN + LOGIN_DISORDER
+
+    def spans_of(events: DataFrame) -> DataFrame:
+        return hit_spans(events, ["user_id"], F.floor(F.col("ts_sec") / F.lit(logins.TIME_BLOCK)), "ts_sec",
+                         ["ts_sec", "seq"], "is_fail", logins.WITHIN)
+
+    def alerts(spans: DataFrame) -> DataFrame:
+        return spans.filter((F.col("hits") >= logins.MIN_FAILS) & ~F.col("cancelled")).select(
+            "user_id", F.timestamp_seconds("first").alias("first_fail"), F.timestamp_seconds("last").alias("last_fail"),
+            F.col("hits").alias("fail_count"))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        gated = gate.apply(batch, batch_id)
+        accepted = gated.filter(F.col("m").isNull() | (F.col("ts_sec") > F.col("m") - LOGIN_DISORDER)).select(
+            "seq", "user_id", "ts_sec", F.coalesce(F.col("event_type") == logins.FAIL, F.lit(False)).alias("is_fail"))
+        events = recent.before(batch_id).unionByName(accepted).persist()
+        settled = stage(spans_of(events).filter(F.col("first") + settles_after <= F.lit(gate.time_after)), run.job, "settled")
+        found = settled_by(alerts(settled), F.unix_seconds("first_fail") + settles_after, events, F.col("ts_sec"), F.col("seq"))
+        write_batch(found, run.path("alerts"), batch_id)
+        done = settled.groupBy(F.col("user_id").alias("done_user")).agg(F.max("last_row").alias("last_row"))
+        rest = (events.filter(F.col("ts_sec") + settles_after > F.lit(gate.time_after))
+                .join(done, F.col("user_id").eqNullSafe(F.col("done_user")), "left")
+                .filter(F.col("last_row").isNull() | (F.struct("ts_sec", "seq") > F.col("last_row"))))
+        recent.keep(rest.select("seq", "user_id", "ts_sec", "is_fail"), batch_id)
+        events.unpersist()
+
+    run.run(stream, process)
+    emitted = read_batches(spark, run.path("alerts"), out_schema, with_batch=True)
+    at_end = alerts(spans_of(recent.latest())).select(
+        "*", F.lit(None).cast("bigint").alias("final_seq"), F.lit(gate.last_batch(spark)).cast("bigint").alias("batch_id"))
+    return emitted.unionByName(at_end)
+
+
+def login_fail_bursts_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None,
+                             max_files: int | None = None) -> DataFrame:
+    """Failure bursts of the login stream, ignoring events at or more than 3 s behind it."""
+    found = login_fail_bursts_emitted(spark, base_dir, work_dir, max_files)
+    return found.select("user_id", "first_fail", "last_fail", "fail_count", burst_message(F.col("fail_count")).alias("msg"))
+
+
+PAIR = "status string, tx_id string, pay_seq bigint, pay_ts bigint, receipt_seq bigint, receipt_ts bigint, final_seq bigint"
+
+
+def tx_reconcile_emitted(spark: SparkSession, base_dir: str, work_dir: str | None = None,
+                         max_files: int | None = None) -> DataFrame:
+    """Payments and receipts matched as both streams run, with the event that settled each leftover.
+
+    Each stream first drops its late rows, then Spark joins the two accepted streams.  The
+    watermarks on both sides let it forget a row and emit it as a leftover once no partner can come.
+    A call takes in all that has arrived since the one before; what only the end of the
+    input settles is returned, not written.  Matches and both kinds of leftovers are separate outputs.
+    """
+    run = StreamRun(spark, "tx_reconcile_emitted", work_dir)
+    after, before = orders.RECEIPT_AFTER, orders.RECEIPT_BEFORE
+    order_events = accepted_stream(spark, base_dir, ORDER_LOG, ["seq", "event_type", "tx_id", "ts_sec"], "tx_pays",
+                                   run.path("orders"), max_files, lambda ts, m: ts < m)
+    receipts = accepted_stream(spark, base_dir, RECEIPT_LOG, ["seq", "tx_id", "ts_sec"], "tx_receipts",
+                               run.path("receipts"), max_files, lambda ts, m: ts < m)
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(F.col("seq").alias(f"{name}_seq"), F.col("tx_id").alias(f"{name}_tx"), F.col("ts_sec").alias(f"{name}_ts"))
+
+    def live(rows: DataFrame, part: str) -> DataFrame:
+        return spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true").parquet(run.path(f"{part}/accepted"))
+
+    def pays_of(rows: DataFrame) -> DataFrame:
+        return side(rows.filter((F.col("event_type") == orders.PAY) & (F.col("tx_id") != "")), "pay")
+
+    def settled(leftovers: DataFrame) -> DataFrame:
+        """Name the event of the other stream after which no partner could come."""
+        found = []
+        for status, others, deadline in ((UNMATCHED_LEFT, receipts, F.col("pay_ts") + after + 1),
+                                         (UNMATCHED_RIGHT, order_events, F.col("receipt_ts") + before + 1)):
+            rows = leftovers.filter(F.col("status") == status)
+            earliest = rows.agg(F.min(deadline)).first()[0]
+            found.append(settled_by(rows, deadline, others.filter(F.col("ts_sec") >= F.lit(earliest)), F.col("ts_sec"), F.col("seq")))
+        return found[0].unionByName(found[1])
+
+    status = F.when(F.col("pay_seq").isNull(), UNMATCHED_RIGHT).when(F.col("receipt_seq").isNull(), UNMATCHED_LEFT).otherwise(MATCHED)
+    columns = [status.alias("status"), F.coalesce("pay_tx", "receipt_tx").alias("tx_id"), "pay_seq", "pay_ts", "receipt_seq", "receipt_ts"]
+    # Accepted rows can be as old as the latest one, so the watermark stays a second behind.
+    pay_side = pays_of(live(order_events, "orders")).withColumn("pay_at", F.timestamp_seconds("pay_ts")).withWatermark("pay_at", "1 second")
+    receipt_side = side(live(receipts, "receipts"), "receipt").withColumn("receipt_at", F.timestamp_seconds("receipt_ts")).withWatermark("receipt_at", "1 second")
+    in_time = F.expr(f"receipt_at BETWEEN pay_at - INTERVAL {before} SECONDS AND pay_at + INTERVAL {after} SECONDS")
+    joined = pay_side.join(receipt_side, (F.col("pay_tx") == F.col("receipt_tx")) & in_time, "full_outer").select(*columns)
+    outputs = (MATCHED, UNMATCHED_LEFT, UNMATCHED_RIGHT)
+    for name in outputs:
+        ensure_folder(spark, run.path(name), PAIR)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        matches = batch.filter(F.col("status") == MATCHED).withColumn("final_seq", F.lit(None).cast("bigint"))
+        write_batch(matches, run.path(MATCHED), batch_id)
+        leftovers = settled(batch.filter(F.col("status") != MATCHED)).persist()
+        for name in outputs[1:]:
+            write_batch(leftovers.filter(F.col("status") == name), run.path(name), batch_id)
+        leftovers.unpersist()
+
+    run.run(joined, process)
+    emitted = read_batches(spark, run.path(MATCHED), PAIR)
+    for name in outputs[1:]:
+        emitted = emitted.unionByName(read_batches(spark, run.path(name), PAIR))
+    # Whatever has not come out has no partner so far: the end of the input settles it.
+    pays = pays_of(order_events).join(emitted.select("pay_seq"), "pay_seq", "left_anti")
+    rest = pays.unionByName(side(receipts, "receipt").join(emitted.select("receipt_seq"), "receipt_seq", "left_anti"), allowMissingColumns=True)
+    return emitted.unionByName(settled(rest.select(*columns))).select("status", "tx_id", "pay_seq", "receipt_seq", "final_seq")

@@ -405,7 +405,7 @@ def login_fail_consecutive_stream(spark: SparkSession, base_dir: str, work_dir:
                       F.lit(MSG_LOGIN_PAIR).alias("msg"))
 
 
-def _accepted_stream(spark: SparkSession, base_dir: str, table: str, columns: list[str],
+def accepted_stream(spark: SparkSession, base_dir: str, table: str, columns: list[str],
                      job: str, work_dir: str | None, max_files: int | None, late) -> DataFrame:
     """Run ``table`` as a stream through the gate and return the rows not late by ``late(ts, m)``."""
     r = StreamRun(spark, job, work_dir)
@@ -427,7 +427,7 @@ LOGIN_DISORDER = 3
 
 
 def _accepted_logins(spark, base_dir, job, work_dir, max_files) -> DataFrame:
-    acc = _accepted_stream(spark, base_dir, LOGIN_LOG, ["seq", "user_id", "event_type", "ts_sec"],
+    acc = accepted_stream(spark, base_dir, LOGIN_LOG, ["seq", "user_id", "event_type", "ts_sec"],
                            job, work_dir, max_files,
                            lambda ts, m: ts <= m - F.lit(LOGIN_DISORDER))
     return acc.withColumn("is_fail", F.coalesce(F.col("event_type") == F.lit(logins.FAIL),
@@ -441,57 +441,10 @@ def login_fail_pattern_stream(spark: SparkSession, base_dir: str, work_dir: str
                                                      work_dir, max_files))
 
 
-def login_fail_bursts_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None,
-                             max_files: int | None = None) -> DataFrame:
-    """Failure bursts, ignoring events at or more than 3 s behind the stream.
-
-    An event can still land in a span ``[t0, t0 + 2 s]`` only while the
-    stream's latest time is below ``t0 + 5 s`` (2 s span, 3 s disorder);
-    after that the span's alert is final.  Each micro-batch emits the
-    alerts whose spans became final in it; spans still open when the input
-    ends are emitted then.
-    """
-    r = StreamRun(spark, "login_fail_bursts_stream", work_dir)
-    columns = ["seq", "user_id", "event_type", "ts_sec"]
-    stream = table_stream(spark, base_dir, LOGIN_LOG, max_files).select(*columns)
-    gate = ArrivalGate(r.path("gate"), ["seq"], "ts_sec")
-    acc_schema = "seq bigint, user_id bigint, event_type string, ts_sec bigint"
-    alert_schema = ("user_id bigint, first_fail timestamp, last_fail timestamp, fail_count bigint, "
-                    "msg string")
-    ensure_folder(spark, r.path("accepted"), acc_schema)
-    ensure_folder(spark, r.path("alerts"), alert_schema)
-    final_after = logins.WITHIN + LOGIN_DISORDER
-
-    def bursts(accepted: DataFrame) -> DataFrame:
-        return logins.failure_bursts(accepted.withColumn(
-            "is_fail", F.coalesce(F.col("event_type") == F.lit(logins.FAIL), F.lit(False))))
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        gated = gate.apply(batch, batch_id)
-        keep = F.col("m").isNull() | (F.col("ts_sec") > F.col("m") - F.lit(LOGIN_DISORDER))
-        write_batch(gated.filter(keep).select(*columns), r.path("accepted"), batch_id)
-        if gate.time_after is None:
-            return
-        expiry = F.unix_seconds("first_fail") + F.lit(final_after)
-        due = expiry <= F.lit(gate.time_after)
-        if gate.time_before is not None:
-            due = due & (expiry > F.lit(gate.time_before))
-        accepted = read_batches(spark, r.path("accepted"), acc_schema, before=batch_id + 1)
-        write_batch(bursts(accepted).filter(due), r.path("alerts"), batch_id)
-
-    r.run(stream, process)
-    emitted = read_batches(spark, r.path("alerts"), alert_schema)
-    last = gate.last_time(spark)
-    pending = bursts(read_batches(spark, r.path("accepted"), acc_schema))
-    if last is not None:
-        pending = pending.filter(F.unix_seconds("first_fail") + F.lit(final_after) > F.lit(last))
-    return emitted.unionByName(pending)
-
-
 # ---------------------------------------------------------------- orders
 
 def _accepted_orders(spark, base_dir, job, work_dir, max_files) -> DataFrame:
-    return _accepted_stream(spark, base_dir, ORDER_LOG,
+    return accepted_stream(spark, base_dir, ORDER_LOG,
                             ["seq", "order_id", "event_type", "tx_id", "ts_sec"], job, work_dir,
                             max_files, lambda ts, m: ts < m)
 
@@ -660,10 +613,10 @@ def tx_reconcile_stream(spark: SparkSession, base_dir: str, work_dir: str | None
                         max_files: int | None = None) -> DataFrame:
     """Payments and receipts reconciled from two in-order streams; three outputs by status."""
     root = (work_dir or run_folder(spark, "tx_reconcile_stream")).rstrip("/")
-    pays = _accepted_stream(spark, base_dir, ORDER_LOG,
+    pays = accepted_stream(spark, base_dir, ORDER_LOG,
                             ["seq", "order_id", "event_type", "tx_id", "ts_sec"], "tx_pays",
                             f"{root}/pays", max_files, lambda ts, m: ts < m)
-    recs = _accepted_stream(spark, base_dir, RECEIPT_LOG, ["seq", "tx_id", "pay_channel", "ts_sec"],
+    recs = accepted_stream(spark, base_dir, RECEIPT_LOG, ["seq", "tx_id", "pay_channel", "ts_sec"],
                             "tx_receipts", f"{root}/receipts", max_files, lambda ts, m: ts < m)
     pays = pays.filter((F.col("event_type") == F.lit(orders.PAY)) & (F.col("tx_id") != F.lit(""))) \
         .select(F.col("seq").alias("l_seq"), F.col("order_id").alias("l_order_id"),

@@ -17,5 +17,6 @@ WITH all_e AS (
   -- Events that are later than all before them, in time order and in arrival order alike.
   SELECT ts_sec, seq FROM acc WHERE m IS NULL OR ts_sec > m
 )
-SELECT order_id, status, CASE WHEN status = 'timeout' THEN r.seq WHEN c IS NOT NULL AND p IS NOT NULL THEN greatest(c_seq, p_seq) END AS final_seq
+SELECT order_id, status, CASE WHEN status = 'timeout' THEN r.seq WHEN c IS NOT NULL AND p IS NOT NULL THEN greatest(c_seq, p_seq) END AS final_seq,
+       CAST(0 AS BIGINT) AS batch_id -- a table of one file is one micro-batch
 FROM s ASOF LEFT JOIN records r ON s.c + 1500 <= r.ts_sec

@@ -60,6 +60,7 @@ CASES = [
     ([("fail", 10), ("success", 11), ("fail", 11)], []),
     ([("fail", 10), ("fail", 11), ("success", 12)], []),
     ([("fail", 10), ("fail", 12), ("fail", 14), ("fail", 16)], [(10, 12, 2), (14, 16, 2)]),
+    ([("fail", t) for t in range(100)], [(t, min(t + 2, 99), min(3, 100 - t)) for t in range(0, 99, 3)]),
     ([("fail", 20), ("fail", 18)], [(18, 20, 2)]),
     ([("fail", 10), ("fail", 11), ("success", 13), ("fail", 14), ("fail", 14)], [(10, 11, 2), (14, 14, 2)]),
     ([("fail", 10), (None, 11), ("fail", 12), ("FAIL", 12)], []),
@@ -89,7 +90,7 @@ def test_consecutive_uses_arrival_order(spark):
 
 def test_burst_stream_matches_state_machine_on_accepted_events(spark, data_root, tmp_path):
     """The stream ignores events at or more than 3 s behind the latest earlier event."""
-    from eventlens.streaming import jobs
+    from eventlens.streaming import emitted
 
     from .test_streaming import PARTS, land
 
@@ -105,8 +106,8 @@ def test_burst_stream_matches_state_machine_on_accepted_events(spark, data_root,
     expected = brute_force_bursts(accepted)
     landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
     land(src, landing, range(0, 2))
-    jobs.login_fail_bursts_stream(spark, landing, work_dir=work, max_files=1)
+    emitted.login_fail_bursts_stream(spark, landing, work_dir=work, max_files=1)
     land(src, landing, range(2, PARTS))
-    got = spark_bursts(jobs.login_fail_bursts_stream(spark, landing, work_dir=work, max_files=1))
+    got = spark_bursts(emitted.login_fail_bursts_stream(spark, landing, work_dir=work, max_files=1))
     assert got == expected
     assert sum(expected.values()) > 0
