@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from eventlens.plans import ingest, logins, marketing, orders, pages, traffic, trending
-from eventlens.streaming import emitted
+from eventlens.plans import business, ingest, logins, marketing, orders, pages, traffic, trending
+from eventlens.streaming import emitted, item_rankings, page_rankings
 from eventlens.streaming import jobs as streams
 
 JOBS = {
@@ -44,9 +44,9 @@ JOBS = {
     "behavior_feed_rejects": ingest.behavior_feed_rejects,
     "ingest_behavior_feed_stream": streams.ingest_behavior_feed_stream,
     "ingest_access_log_stream": streams.ingest_access_log_stream,
-    "hot_items_stream": streams.hot_items_stream,
-    "hot_pages_stream": streams.hot_pages_stream,
-    "late_page_events_stream": streams.late_page_events_stream,
+    "hot_items_stream": item_rankings.hot_items_stream,
+    "hot_pages_stream": page_rankings.hot_pages_stream,
+    "late_page_events_stream": page_rankings.late_page_events_stream,
     "page_window_counts_upsert": streams.page_window_counts_upsert,
     "page_views_stream": streams.page_views_stream,
     "unique_visitors_stream": streams.unique_visitors_stream,
@@ -63,4 +63,7 @@ JOBS = {
     "order_status_emitted": emitted.order_status_emitted,
     "login_fail_bursts_emitted": emitted.login_fail_bursts_emitted,
     "tx_reconcile_emitted": emitted.tx_reconcile_emitted,
+    "hot_items_reports_stream": item_rankings.hot_items_reports_stream,
+    "daily_business_report": business.daily_business_report,
+    "hot_pages_emitted": page_rankings.hot_pages_emitted,
 }

@@ -15,7 +15,7 @@ from eventlens.functions.hashing import DEFAULT_BITS, bitmap_offset
 from eventlens.operators.distinct import (
     approx_distinct, bitmap_distinct, exact_distinct, first_in_group, running_sum)
 from eventlens.plans.behavior import page_view_events
-from eventlens.sources.sinks import write_result
+from eventlens.session import run_folder
 
 HOUR = 3600
 # Block of the running count inside one hour, in seconds.
@@ -49,13 +49,17 @@ def _bitmap_events(spark: SparkSession, base_dir: str, size: int, bits: int) ->
 
 
 def unique_visitors_bitmap(spark: SparkSession, base_dir: str, size: int = HOUR,
-                           bits: int = DEFAULT_BITS) -> DataFrame:
+                           bits: int = DEFAULT_BITS, table_dir: str | None = None) -> DataFrame:
     """Distinct hashed-bitmap offsets per hour, kept as the latest count per hour.
 
-    The result is written as a table keyed by ``window_end``.
+    ``table_dir`` names a lasting table: a run replaces the hours it counts and leaves all
+    others.  Without it, the table is written to a fresh folder.
     """
     counts = bitmap_distinct(_bitmap_events(spark, base_dir, size, bits), ["hour_idx"], "offset")
-    return write_result(counts.select(_hour_end(size), "count"), "unique_visitors_bitmap")
+    table_dir = table_dir or run_folder(spark, "unique_visitors_bitmap")
+    (counts.select("count", "hour_idx").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("hour_idx").parquet(table_dir))
+    return spark.read.schema("count bigint, hour_idx bigint").parquet(table_dir).select(_hour_end(size), "count")
 
 
 def unique_visitors_running(spark: SparkSession, base_dir: str, size: int = HOUR,

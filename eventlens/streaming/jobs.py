@@ -18,11 +18,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.hashing import bitmap_offset
-from eventlens.functions.text import (
-    MSG_AD_BLACKLIST, MSG_LOGIN_PAIR, REPORT_ITEM_LABEL, REPORT_URL_LABEL, topn_report)
+from eventlens.functions.text import MSG_AD_BLACKLIST, MSG_LOGIN_PAIR
 from eventlens.functions.timefmt import day_index, day_start_seconds
 from eventlens.operators.distinct import exact_distinct
-from eventlens.operators.ranking import top_n
 from eventlens.operators.windows import range_counts, window_bounds
 from eventlens.plans import logins, orders, pages
 from eventlens.plans.behavior import PAGE_VIEW
@@ -41,11 +39,6 @@ HOUR = 3600
 END_OF_INPUT = -2  # batch id of rows that only the end of the input decided
 
 
-def top_items(counts: DataFrame, n: int) -> DataFrame:
-    ranked = top_n(counts, ["window_end"], [F.col("count").desc(), F.col("item_id")], n)
-    return ranked.select("window_end", "idx", "rank", "item_id", "count")
-
-
 # ---------------------------------------------------------------- ingest
 
 def ingest_behavior_feed_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None,
@@ -240,81 +233,6 @@ def channel_counts_stream(spark: SparkSession, base_dir: str, work_dir: str | No
                          F.col("count").cast("bigint").alias("count"))
 
 
-def hot_items_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None,
-                     max_files: int | None = None, size: int = HOUR, slide: int = 300,
-                     n: int = 5) -> DataFrame:
-    """Top items per sliding hour from the behaviour topic, in arrival order.
-
-    Messages are decoded and quarantined as in the ingest job; the
-    watermark runs over valid messages in (arrived_at, partition, offset)
-    order.  Each window's ranking is emitted once, in the batch whose
-    watermark passes the window end, with its text report; windows still
-    open when the input ends are emitted then.
-    """
-    r = StreamRun(spark, "hot_items_stream", work_dir)
-    stream = table_stream(spark, base_dir, BEHAVIOR_FEED, max_files).select(
-        "topic_part", "msg_offset", "payload", "arrived_at")
-    gate = ArrivalGate(r.path("gate"), ["arrived_at", "topic_part", "msg_offset"], "ts_sec",
-                       block_col=F.floor(F.unix_seconds("arrived_at") / F.lit(HOUR)))
-    ranges_schema = "item_id bigint, lo bigint, hi bigint, w bigint"
-    ranked_schema = "window_end timestamp, rank int, item_id bigint, count bigint"
-    report_schema = "window_end timestamp, report string"
-    rejects_schema = "topic_part int, msg_offset bigint, payload string, reason string"
-    for folder, schema in (("ranges", ranges_schema), ("emitted", ranked_schema),
-                           ("reports", report_schema), ("rejects", rejects_schema)):
-        ensure_folder(spark, r.path(folder), schema)
-
-    def ranking(ranges: DataFrame) -> DataFrame:
-        counts = range_counts(ranges, ["item_id"], "lo", "hi", weight="w", max_span=size // slide)
-        _, end = window_bounds(F.col("idx"), size, slide)
-        ranked = counts.select(end.alias("window_end"), "idx", "item_id",
-                               F.col("count").cast("bigint").alias("count"))
-        return top_items(ranked, n)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_messages(batch)
-        write_batch(rejected_messages(decoded), r.path("rejects"), batch_id)
-        valid = valid_records(decoded)
-        gated = _suffix_range(gate.apply(valid, batch_id), "ts_sec", size, slide)
-        ranges = (gated.filter(F.col("behavior") == F.lit(PAGE_VIEW))
-                  .groupBy("item_id", "lo", "hi").agg(F.count(F.lit(1)).alias("w")))
-        write_batch(ranges, r.path("ranges"), batch_id)
-        if gate.time_after is None:
-            return
-        # Windows whose end the watermark passed in this batch close now; only
-        # the ranges that reach them are recounted.
-        after_idx = gate.time_after // slide
-        before_idx = None if gate.time_before is None else gate.time_before // slide
-        reach = F.col("lo") <= F.lit(after_idx)
-        if before_idx is not None:
-            reach = reach & (F.col("hi") > F.lit(before_idx))
-        all_ranges = read_batches(spark, r.path("ranges"), ranges_schema, before=batch_id + 1)
-        closed = ranking(all_ranges.filter(reach)).filter(F.col("idx") <= F.lit(after_idx))
-        if before_idx is not None:
-            closed = closed.filter(F.col("idx") > F.lit(before_idx))
-        closed = closed.drop("idx").persist()
-        write_batch(closed, r.path("emitted"), batch_id)
-        write_batch(topn_report(closed, "window_end", "item_id", REPORT_ITEM_LABEL),
-                    r.path("reports"), batch_id)
-        closed.unpersist()
-
-    r.run(stream, process)
-    # End of input: windows still open (ending after the last watermark) close now.
-    emitted = read_batches(spark, r.path("emitted"), ranked_schema)
-    ranges = read_batches(spark, r.path("ranges"), ranges_schema)
-    last = gate.last_time(spark)
-    if last is not None:
-        ranges = ranges.filter(F.col("hi") > F.lit(last // slide))
-    open_windows = ranking(ranges)
-    if last is not None:
-        open_windows = open_windows.filter(F.col("idx") > F.lit(last // slide))
-    open_windows = open_windows.drop("idx").join(emitted.select("window_end").distinct(),
-                                                 "window_end", "left_anti").select(*emitted.columns)
-    write_batch(topn_report(open_windows, "window_end", "item_id", REPORT_ITEM_LABEL),
-                r.path("reports"), END_OF_INPUT)
-    return emitted.unionByName(open_windows)
-
-
 # ---------------------------------------------------------------- ad clicks
 
 _WARNING_SCHEMA = "user_id bigint, ad_id bigint, day_start timestamp, warned_at timestamp, msg string"
@@ -494,9 +412,10 @@ def order_timeouts_stream(spark: SparkSession, base_dir: str, work_dir: str | No
             due = F.unix_seconds("deadline") <= F.lit(gate.time_after)
             if gate.time_before is not None:
                 due = due & (F.unix_seconds("deadline") > F.lit(gate.time_before))
-            lo = (gate.time_before if gate.time_before is not None else 0) - orders.TIMEOUT_SECONDS
-            candidates = accepted.filter((F.col("event_type") == orders.CREATE)
-                                         & (F.col("ts_sec") > F.lit(lo))).select("order_id").distinct()
+            recent = F.col("event_type") == orders.CREATE
+            if gate.time_before is not None:
+                recent = recent & (F.col("ts_sec") > F.lit(gate.time_before - orders.TIMEOUT_SECONDS))
+            candidates = accepted.filter(recent).select("order_id").distinct()
             timeouts = results(accepted, candidates).filter(
                 (F.col("status") == orders.TIMEOUT) & due)
             write_batch(timeouts.select(*cols), r.path("timeouts"), batch_id)
@@ -630,100 +549,45 @@ def tx_reconcile_stream(spark: SparkSession, base_dir: str, work_dir: str | None
 
 # ---------------------------------------------------------------- pages
 
-def page_streams(spark: SparkSession, base_dir: str, work_dir: str | None = None,
-                 max_files: int | None = None, size: int = pages.SIZE, slide: int = pages.SLIDE,
-                 lateness: int = pages.LATENESS, n: int = pages.TOP) -> dict[str, DataFrame]:
-    """The hot-pages stream: rankings with revisions, late side output and the upsert table.
+WINDOW_BLOCK, URL_PARTS = 720, 16
+
+
+def page_window_counts_upsert(spark: SparkSession, base_dir: str, work_dir: str | None = None,
+                              max_files: int | None = None, size: int = pages.SIZE, slide: int = pages.SLIDE,
+                              lateness: int = pages.LATENESS) -> DataFrame:
+    """GET counts per (window, url), kept in a table that late lines revise in place.
 
     Each parsed line's watermark is the latest time of earlier parsed lines
     minus 1 s.  A GET line counts in its windows that are still open or
-    within their lateness; a line that counts nowhere goes to the late side
-    output in the batch it arrives.  Per batch, the windows its lines
-    reach are recounted; their counts replace the upsert table's
-    partitions (blocks of window ends) and their rankings are appended to
-    the revisions output with a text report each.
+    within their lateness.  Per batch, the windows its lines reach are
+    recounted and their partitions of the table (blocks of window ends) replaced.
     """
-    r = StreamRun(spark, "hot_pages_stream", work_dir)
-    stream = table_stream(spark, base_dir, ACCESS_LOG, max_files)
+    r = StreamRun(spark, "page_window_counts_upsert", work_dir)
     gate = ArrivalGate(r.path("gate"), ["seq"], "time_sec")
-    k = size // slide
-    block = 720
     ranges_schema = "url string, lo bigint, hi bigint, w bigint"
-    late_schema = "seq bigint, ip string, event_time timestamp, method string, url string"
-    rank_schema = "window_end timestamp, rank int, url string, count bigint"
-    report_schema = "window_end timestamp, report string"
-    for folder, schema in (("ranges", ranges_schema), ("late", late_schema),
-                           ("revisions", rank_schema), ("reports", report_schema)):
-        ensure_folder(spark, r.path(folder), schema)
+    ensure_folder(spark, r.path("ranges"), ranges_schema)
     table = r.path("page_window_counts")
+    blocks = F.explode(F.sequence(F.floor(F.col("lo") / WINDOW_BLOCK), F.floor(F.col("hi") / WINDOW_BLOCK))).alias("wblock")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        parsed = split_access_lines(batch).filter(F.col("reason").isNull()).select(
-            "seq", "ip", "time_sec", "method", "url").persist()
+        parsed = split_access_lines(batch).filter(F.col("reason").isNull()).select("seq", "time_sec", "method", "url").persist()
         gated = gate.apply(parsed, batch_id).withColumn("m", F.col("m") - F.lit(pages.DISORDER))
-        gets = _suffix_range(gated.filter(F.col("method") == F.lit(pages.GET)), "time_sec", size,
-                             slide, lateness).persist()
-        write_batch(gets.filter(F.col("lo") > F.col("hi")).select(
-            "seq", "ip", F.timestamp_seconds("time_sec").alias("event_time"), "method", "url"),
-            r.path("late"), batch_id)
-        ranges = gets.filter(F.col("lo") <= F.col("hi")).groupBy("url", "lo", "hi").agg(
-            F.count(F.lit(1)).alias("w"))
+        gets = _suffix_range(gated.filter(F.col("method") == F.lit(pages.GET)), "time_sec", size, slide, lateness)
+        ranges = gets.filter(F.col("lo") <= F.col("hi")).groupBy("url", "lo", "hi").agg(F.count(F.lit(1)).alias("w"))
         write_batch(ranges, r.path("ranges"), batch_id)
-        touched = ranges.select(F.explode(F.sequence(F.floor(F.col("lo") / block),
-                                                      F.floor(F.col("hi") / block))).alias("wblock")
-                                ).distinct()
-        history = read_batches(spark, r.path("ranges"), ranges_schema, before=batch_id + 1,
-                               with_batch=True)
-        # A range spans at most two blocks (k <= block): an equi-join on its blocks.  Ranges
-        # are aggregated per batch, so (batch, url, lo, hi) names one range row.
-        reaching = (history.withColumn("wblock", F.explode(F.sequence(
-            F.floor(F.col("lo") / block), F.floor(F.col("hi") / block))))
-            .join(touched, "wblock", "left_semi").drop("wblock").distinct().drop("batch_id"))
-        counts = range_counts(reaching, ["url"], "lo", "hi", weight="w", max_span=k) \
-            .withColumn("wblock", F.floor(F.col("idx") / block)) \
-            .join(touched, "wblock", "left_semi")
+        parsed.unpersist()
+        history = read_batches(spark, r.path("ranges"), ranges_schema, before=batch_id + 1, with_batch=True)
+        touched = history.filter(F.col("batch_id") == batch_id).select(blocks).distinct()
+        # A range spans at most two blocks: an equi-join on its blocks.  Ranges are
+        # aggregated per batch, so (batch, url, lo, hi) names one range row.
+        reaching = history.select("*", blocks).join(touched, "wblock", "left_semi").drop("wblock").distinct().drop("batch_id")
+        counts = range_counts(reaching, ["url"], "lo", "hi", weight="w", max_span=size // slide) \
+            .withColumn("wblock", F.floor(F.col("idx") / WINDOW_BLOCK)).join(touched, "wblock", "left_semi")
         start, end = window_bounds(F.col("idx"), size, slide)
-        counts = counts.select("wblock", start.alias("window_start"), end.alias("window_end"), "url",
-                               F.col("count").cast("bigint").alias("count")).persist()
-        # One task writes each replaced partition of the upsert table.
-        (counts.repartition("wblock").write.mode("overwrite")
+        counts = counts.select("wblock", start.alias("window_start"), end.alias("window_end"), "url", F.col("count").cast("bigint").alias("count"))
+        # Each replaced partition is written by several tasks, in a bounded number of files.
+        (counts.repartition("wblock", F.pmod(F.hash("url"), F.lit(URL_PARTS))).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("wblock").parquet(table))
-        batch_windows = ranges.select(F.explode(F.sequence("lo", "hi")).alias("idx")).distinct() \
-            .select(F.timestamp_seconds(F.col("idx") * F.lit(slide)).alias("window_end"))
-        revised = pages.rank_urls(counts.join(batch_windows, "window_end", "left_semi"), n).persist()
-        write_batch(revised, r.path("revisions"), batch_id)
-        write_batch(topn_report(revised, "window_end", "url", REPORT_URL_LABEL),
-                    r.path("reports"), batch_id)
-        revised.unpersist()
-        counts.unpersist()
-        gets.unpersist()
-        parsed.unpersist()
-
-    r.run(stream, process)
-    final_counts = spark.read.schema(
-        "window_start timestamp, window_end timestamp, url string, count bigint, wblock bigint"
-    ).parquet(table).drop("wblock")
-    return {
-        "page_window_counts": final_counts,
-        "hot_pages": pages.rank_urls(final_counts, n),
-        "late_page_events": read_batches(spark, r.path("late"), late_schema),
-        "revisions": read_batches(spark, r.path("revisions"), rank_schema),
-    }
-
-
-def hot_pages_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None,
-                     max_files: int | None = None) -> DataFrame:
-    """Final rankings of the hot-pages stream: each window's last emitted ranking."""
-    return page_streams(spark, base_dir, work_dir, max_files)["hot_pages"]
-
 
-def late_page_events_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None,
-                            max_files: int | None = None) -> DataFrame:
-    """The hot-pages stream's side output of lines too late for all their windows."""
-    return page_streams(spark, base_dir, work_dir, max_files)["late_page_events"]
-
-
-def page_window_counts_upsert(spark: SparkSession, base_dir: str, work_dir: str | None = None,
-                              max_files: int | None = None) -> DataFrame:
-    """The revisable (window, url) count table the hot-pages stream keeps up to date."""
-    return page_streams(spark, base_dir, work_dir, max_files)["page_window_counts"]
+    r.run(table_stream(spark, base_dir, ACCESS_LOG, max_files), process)
+    return spark.read.schema("window_start timestamp, window_end timestamp, url string, count bigint, wblock bigint").parquet(table).drop("wblock")

@@ -131,11 +131,14 @@ def test_second_payment_gives_no_second_row_and_late_ones_are_exceptions(spark,
     assert [(r.order_id, r.status) for r in read_batches(spark, str(tmp_path / "b/exceptions"), schema).collect()] == [(2, "paid_late")]
 
 
-def test_every_window_has_a_report(spark, data_root, tmp_path):
+def test_timeout_of_a_create_before_1970(spark, tmp_path):
+    """Orders made up for the test: the first one's deadline passes within the first micro-batch."""
+    import pyarrow as pa
+
     from eventlens.streaming import jobs
-    from eventlens.streaming.io import read_batches
 
-    work = str(tmp_path / "work")
-    final = jobs.hot_items_stream(spark, os.path.join(data_root, "sf0.001"), work_dir=work)
-    reports = read_batches(spark, f"{work}/reports", "window_end timestamp, report string")
-    assert reports.count() == final.select("window_end").distinct().count()
+    table = pa.table({"order_id": [1, 2], "event_type": ["create", "create"], "tx_id": ["", ""], "ts_sec": [-2000, 5000], "seq": [0, 1]})
+    (tmp_path / "landing").mkdir()
+    pq.write_table(table, tmp_path / "landing" / "order_log.parquet")
+    final = jobs.order_timeouts_stream(spark, str(tmp_path / "landing"), work_dir=str(tmp_path / "work"))
+    assert sorted((r.order_id, r.status) for r in final.collect()) == [(1, "timeout"), (2, "timeout")]
