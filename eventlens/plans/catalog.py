@@ -5,6 +5,7 @@ from __future__ import annotations
 from eventlens.plans import business, ingest, logins, marketing, orders, pages, traffic, trending
 from eventlens.streaming import emitted, item_rankings, page_rankings
 from eventlens.streaming import jobs as streams
+from eventlens.streaming import marketing as marketing_streams
 
 JOBS = {
     "hot_items": trending.hot_items,
@@ -51,18 +52,19 @@ JOBS = {
     "page_views_stream": streams.page_views_stream,
     "unique_visitors_stream": streams.unique_visitors_stream,
     "unique_visitors_bitmap_upsert": streams.unique_visitors_bitmap_upsert,
-    "channel_counts_stream": streams.channel_counts_stream,
-    "ad_clicks_stream": streams.ad_clicks_stream,
-    "ad_blacklist_stream": streams.ad_blacklist_stream,
+    "channel_counts_stream": marketing_streams.channel_counts_stream,
+    "ad_clicks_stream": marketing_streams.ad_clicks_stream,
+    "ad_blacklist_stream": marketing_streams.ad_blacklist_stream,
     "login_fail_consecutive_stream": streams.login_fail_consecutive_stream,
-    "login_fail_pattern_stream": streams.login_fail_pattern_stream,
+    "login_fail_pattern_stream": emitted.login_fail_pattern_stream,
     "login_fail_bursts_stream": emitted.login_fail_bursts_stream,
     "order_timeouts_stream": streams.order_timeouts_stream,
-    "order_status_stream": streams.order_status_stream,
+    "order_status_stream": emitted.order_status_stream,
     "tx_reconcile_stream": streams.tx_reconcile_stream,
     "order_status_emitted": emitted.order_status_emitted,
     "login_fail_bursts_emitted": emitted.login_fail_bursts_emitted,
     "tx_reconcile_emitted": emitted.tx_reconcile_emitted,
+    "marketing_counts_live": marketing_streams.marketing_counts_live,
     "hot_items_reports_stream": item_rankings.hot_items_reports_stream,
     "daily_business_report": business.daily_business_report,
     "hot_pages_emitted": page_rankings.hot_pages_emitted,

@@ -15,23 +15,44 @@ from eventlens.operators.arrival import settled_by
 from eventlens.operators.reconcile import MATCHED, UNMATCHED_LEFT, UNMATCHED_RIGHT
 from eventlens.operators.sequences import hit_spans
 from eventlens.plans import logins, orders
-from eventlens.sources.sinks import stage
+from eventlens.sources.sinks import stage, write_result
 from eventlens.sources.tables import LOGIN_LOG, ORDER_LOG, RECEIPT_LOG
 from eventlens.streaming.gate import ArrivalGate
 from eventlens.streaming.io import StreamRun, ensure_folder, read_batches, table_stream, write_batch
-from eventlens.streaming.jobs import GRACE, LOGIN_DISORDER, accepted_stream
+from eventlens.streaming.jobs import LOGIN_DISORDER, accepted_stream
 from eventlens.streaming.open_rows import OpenRows
 
 FIRST = "struct<ts_sec: bigint, seq: bigint>"
+GRACE = 600
+
+
+def _status_rows(firsts: DataFrame, grace: int) -> DataFrame:
+    """Outcome rows of the stream form: a payment past the grace gives timeout and create_missing."""
+    c, p = F.col("c"), F.col("p")
+    limit = orders.TIMEOUT_SECONDS
+    both = c.isNotNull() & p.isNotNull()
+    statuses = (
+        F.when(both & (p < c + F.lit(limit)), F.array(F.lit(orders.PAID)))
+        .when(both & (p < c + F.lit(limit + grace)), F.array(F.lit(orders.PAID_LATE)))
+        .when(both, F.array(F.lit(orders.TIMEOUT), F.lit(orders.CREATE_MISSING)))
+        .when(p.isNotNull(), F.array(F.lit(orders.CREATE_MISSING)))
+        .otherwise(F.array(F.lit(orders.TIMEOUT))))
+    rows = firsts.select("*", F.explode(statuses).alias("status"))
+    msg = (F.when(F.col("status") == orders.PAID, F.lit(orders.MSG_PAID))
+           .when(F.col("status") == orders.PAID_LATE, F.lit(orders.MSG_PAID_LATE))
+           .when(F.col("status") == orders.CREATE_MISSING, F.lit(orders.MSG_CREATE_MISSING))
+           .otherwise(F.lit(orders.MSG_ORDER_TIMEOUT)))
+    return rows.select("order_id", "status", F.timestamp_seconds(c).alias("create_time"),
+                       F.timestamp_seconds(p).alias("pay_time"), msg.alias("msg"), "c", "p")
 
 
 def _first(event_type: str) -> Column:
     return F.min(F.when(F.col("event_type") == event_type, F.struct("ts_sec", "seq")))
 
 
-def order_status_emitted(spark: SparkSession, base_dir: str, work_dir: str | None = None,
-                         max_files: int | None = None, grace: int = GRACE) -> DataFrame:
-    """Order outcomes with the event that settled them and the micro-batch that emitted them.
+def _order_outcomes(spark: SparkSession, base_dir: str, work_dir: str | None, max_files: int | None,
+                    grace: int) -> tuple[DataFrame, DataFrame]:
+    """Outcomes as they are emitted, and each order's first create and pay.
 
     An order whose create and pay are both known is settled by the later of them; a create
     without a timely pay by the first event of any order that reaches create + 15 min + ``grace``.
@@ -80,11 +101,31 @@ def order_status_emitted(spark: SparkSession, base_dir: str, work_dir: str | Non
     run.run(stream, process)
     settled = [read_batches(spark, run.path(name), out_schema, with_batch=True) for name in ("paid", "exceptions")]
     known = read_batches(spark, run.path("known"), known_schema)
-    never_created = known.groupBy("order_id").agg(F.min("c").alias("c")).filter("c IS NULL")
+    firsts = known.groupBy("order_id").agg(F.min("c").alias("c"), F.min("p").alias("p"))
+    never_created = firsts.filter("c IS NULL")
     pending = waiting.latest().select("order_id", F.lit(orders.TIMEOUT).alias("status")).unionByName(
         never_created.select("order_id", F.lit(orders.CREATE_MISSING).alias("status")))
     at_end = pending.select("*", F.lit(None).cast("bigint").alias("final_seq"), F.lit(gate.last_batch(spark)).cast("bigint").alias("batch_id"))
-    return settled[0].unionByName(settled[1]).unionByName(at_end)
+    emitted = settled[0].unionByName(settled[1]).unionByName(at_end)
+    return emitted, firsts.select("order_id", F.col("c.ts_sec").alias("c"), F.col("p.ts_sec").alias("p"))
+
+
+def order_status_emitted(spark: SparkSession, base_dir: str, work_dir: str | None = None,
+                         max_files: int | None = None, grace: int = GRACE) -> DataFrame:
+    """Order outcomes with the event that settled them and the micro-batch that emitted them."""
+    return _order_outcomes(spark, base_dir, work_dir, max_files, grace)[0]
+
+
+def order_status_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None,
+                        max_files: int | None = None, grace: int = GRACE) -> DataFrame:
+    """Four-way order outcome on the in-order stream with a finite grace for late payments.
+
+    Outcomes are emitted while the stream runs.  The returned final result, written with one output
+    per status, gives every row of an order its create and pay times as known at the end.
+    """
+    _, firsts = _order_outcomes(spark, base_dir, work_dir, max_files, grace)
+    result = _status_rows(firsts, grace).drop("c", "p")
+    return write_result(result, "order_status_stream", ["status"])
 
 
 def login_fail_bursts_emitted(spark: SparkSession, base_dir: str, work_dir: str | None = None,
@@ -206,3 +247,34 @@ def tx_reconcile_emitted(spark: SparkSession, base_dir: str, work_dir: str | Non
     pays = pays_of(order_events).join(emitted.select("pay_seq"), "pay_seq", "left_anti")
     rest = pays.unionByName(side(receipts, "receipt").join(emitted.select("receipt_seq"), "receipt_seq", "left_anti"), allowMissingColumns=True)
     return emitted.unionByName(settled(rest.select(*columns))).select("status", "tx_id", "pay_seq", "receipt_seq", "final_seq")
+
+
+def login_fail_pattern_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None,
+                              max_files: int | None = None) -> DataFrame:
+    """Event-time adjacent close failures, ignoring events at or more than 3 s behind the stream.
+
+    A pair is final, and written, once the stream is 3 s past its second failure.  Older events than the
+    ones a later failure can pair with are not carried on.
+    """
+    run = StreamRun(spark, "login_fail_pattern_stream", work_dir)
+    stream = table_stream(spark, base_dir, LOGIN_LOG, max_files).select("seq", "user_id", "event_type", "ts_sec")
+    gate = ArrivalGate(run.path("gate"), ["seq"], "ts_sec")
+    schema = "user_id bigint, first_seq bigint, first_fail timestamp, last_seq bigint, last_fail timestamp, msg string"
+    ensure_folder(spark, run.path("alerts"), schema)
+    recent = OpenRows(spark, run.path("recent"), "seq bigint, user_id bigint, ts_sec bigint, is_fail boolean")
+
+    def final_at(latest: int | None) -> Column:
+        return F.coalesce(F.unix_seconds("last_fail") + LOGIN_DISORDER <= F.lit(latest), F.lit(False))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        gated = gate.apply(batch, batch_id)
+        accepted = gated.filter(F.col("m").isNull() | (F.col("ts_sec") > F.col("m") - LOGIN_DISORDER)).select(
+            "seq", "user_id", "ts_sec", F.coalesce(F.col("event_type") == logins.FAIL, F.lit(False)).alias("is_fail"))
+        events = stage(recent.before(batch_id).unionByName(accepted), run.job, "events")
+        pairs = logins.adjacent_failures(events)
+        write_batch(pairs.filter(final_at(gate.time_after) & ~final_at(gate.time_before)), run.path("alerts"), batch_id)
+        recent.keep(events.filter(F.col("ts_sec") + LOGIN_DISORDER + logins.WITHIN > F.lit(gate.time_after)), batch_id)
+
+    run.run(stream, process)
+    pending = logins.adjacent_failures(recent.latest()).filter(~final_at(gate.last_time(spark)))
+    return read_batches(spark, run.path("alerts"), schema).unionByName(pending)

@@ -2,11 +2,9 @@
 
 Each job reads its table as a stream, passes every micro-batch through
 the arrival gate (watermark of each row = latest event time of the rows
-that arrived before it) and writes the batch's accepted rows, outputs
-and side outputs to folders keyed by batch id.  Results that the batch
-jobs compute from whole tables are computed from the accepted rows by the
-same operators, so a stream that has consumed its input gives the batch
-result for the rows it accepted.
+that arrived before it) and writes the batch's outputs and side outputs
+to folders keyed by batch id.  A stream that has consumed its input gives the
+batch job's result for the rows it accepted.
 
 Every job takes ``work_dir`` (checkpoint, state and outputs); running a
 job again with the same folder resumes from its checkpoint.
@@ -14,29 +12,26 @@ job again with the same folder resumes from its checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.hashing import bitmap_offset
-from eventlens.functions.text import MSG_AD_BLACKLIST, MSG_LOGIN_PAIR
-from eventlens.functions.timefmt import day_index, day_start_seconds
-from eventlens.operators.distinct import exact_distinct
+from eventlens.functions.text import MSG_LOGIN_PAIR
 from eventlens.operators.windows import range_counts, window_bounds
 from eventlens.plans import logins, orders, pages
 from eventlens.plans.behavior import PAGE_VIEW
 from eventlens.session import run_folder
 from eventlens.sources.access_log import split_access_lines
-from eventlens.sources.sinks import write_table
+from eventlens.sources.sinks import stage, write_table
 from eventlens.sources.tables import (
-    ACCESS_LOG, AD_CLICK_LOG, BEHAVIOR_FEED, BEHAVIOR_LOG, LOGIN_LOG, MARKET_EVENTS, ORDER_LOG,
-    RECEIPT_LOG)
+    ACCESS_LOG, BEHAVIOR_FEED, BEHAVIOR_LOG, LOGIN_LOG, ORDER_LOG, RECEIPT_LOG)
 from eventlens.sources.topic import decode_messages, rejected_messages, valid_records
 from eventlens.streaming.gate import ArrivalGate
-from eventlens.streaming.keyed import consecutive_failure_pairs
 from eventlens.streaming.io import StreamRun, ensure_folder, read_batches, table_stream, write_batch
+from eventlens.streaming.keyed import consecutive_failure_pairs
+from eventlens.streaming.open_rows import OpenRows
 
 HOUR = 3600
-END_OF_INPUT = -2  # batch id of rows that only the end of the input decided
 
 
 # ---------------------------------------------------------------- ingest
@@ -95,16 +90,12 @@ def ingest_access_log_stream(spark: SparkSession, base_dir: str, work_dir: str |
 
 # ---------------------------------------------------------------- traffic
 
-def _hourly_stream(spark: SparkSession, base_dir: str, job: str, work_dir: str | None,
-                   max_files: int | None, with_user: bool):
+def _hourly_stream(spark: SparkSession, base_dir: str, job: str, work_dir: str | None, max_files: int | None):
     r = StreamRun(spark, job, work_dir)
     stream = (table_stream(spark, base_dir, BEHAVIOR_LOG, max_files)
               .filter(F.col("ts_sec").isNotNull())
               .select("seq", "user_id", "behavior", "ts_sec"))
-    gate = ArrivalGate(r.path("gate"), ["seq"], "ts_sec")
-    acc_schema = "seq bigint, user_id bigint, hour_idx bigint"
-    ensure_folder(spark, r.path("accepted"), acc_schema)
-    return r, stream, gate, acc_schema
+    return r, stream, ArrivalGate(r.path("gate"), ["seq"], "ts_sec")
 
 
 def _accept_hourly(gated: DataFrame) -> DataFrame:
@@ -116,78 +107,66 @@ def _accept_hourly(gated: DataFrame) -> DataFrame:
             .select("seq", "user_id", "hour_idx"))
 
 
-def _closed_hours(accepted: DataFrame, before, after) -> DataFrame:
-    """Hours whose end the watermark passed in this batch: end in (before, after]."""
-    end = F.col("hour_idx") * F.lit(HOUR)
-    cond = end <= F.lit(after)
-    if before is not None:
-        cond = cond & (end > F.lit(before))
-    return accepted.filter(cond)
+def _hourly_job(spark: SparkSession, base_dir: str, job: str, work_dir: str | None, max_files: int | None,
+                keys: list[str], count) -> DataFrame:
+    """Count accepted page views once per hour, when the hour closes.
 
-
-def _hourly_job(spark, base_dir, job, work_dir, max_files, count) -> DataFrame:
-    r, stream, gate, acc_schema = _hourly_stream(spark, base_dir, job, work_dir, max_files, True)
+    ``keys`` (the hour, and the user where users are counted) are what is carried from batch
+    to batch, with their views, until the hour closes.
+    """
+    r, stream, gate = _hourly_stream(spark, base_dir, job, work_dir, max_files)
     out_schema = "hour_idx bigint, count bigint"
     ensure_folder(spark, r.path("emitted"), out_schema)
+    open_hours = OpenRows(spark, r.path("open"), "".join(f"{key} bigint, " for key in keys) + "views bigint")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        gated = gate.apply(batch, batch_id)
-        write_batch(_accept_hourly(gated), r.path("accepted"), batch_id)
-        if gate.time_after is not None:
-            accepted = read_batches(spark, r.path("accepted"), acc_schema, before=batch_id + 1)
-            closed = _closed_hours(accepted, gate.time_before, gate.time_after)
-            write_batch(count(closed), r.path("emitted"), batch_id)
+        new = _accept_hourly(gate.apply(batch, batch_id)).groupBy(*keys).agg(F.count("*").alias("views"))
+        views = open_hours.before(batch_id).unionByName(new).groupBy(*keys).agg(F.sum("views").alias("views"))
+        is_closed = F.coalesce(F.col("hour_idx") * F.lit(HOUR) <= F.lit(gate.time_after), F.lit(False))
+        views = stage(views.withColumn("closed", is_closed), job, "views")
+        write_batch(views.filter("closed").groupBy("hour_idx").agg(count.alias("count")), r.path("emitted"), batch_id)
+        open_hours.keep(views.filter("NOT closed").drop("closed"), batch_id)
 
     r.run(stream, process)
     # End of input: hours still open close now.
-    emitted = read_batches(spark, r.path("emitted"), out_schema)
-    accepted = read_batches(spark, r.path("accepted"), acc_schema)
-    open_hours = accepted.join(emitted.select("hour_idx"), "hour_idx", "left_anti")
-    final = emitted.unionByName(count(open_hours))
-    return final.select(F.timestamp_seconds(F.col("hour_idx") * F.lit(HOUR)).alias("window_end"),
-                        F.col("count").cast("bigint").alias("count"))
+    final = read_batches(spark, r.path("emitted"), out_schema).unionByName(open_hours.latest().groupBy("hour_idx").agg(count.alias("count")))
+    return final.select(F.timestamp_seconds(F.col("hour_idx") * F.lit(HOUR)).alias("window_end"), "count")
 
 
 def page_views_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None,
                       max_files: int | None = None) -> DataFrame:
     """Hourly page views emitted once per hour when the hour closes; late views are dropped."""
-    return _hourly_job(spark, base_dir, "page_views_stream", work_dir, max_files,
-                       lambda acc: acc.groupBy("hour_idx").agg(F.count(F.lit(1)).alias("count")))
+    return _hourly_job(spark, base_dir, "page_views_stream", work_dir, max_files, ["hour_idx"], F.sum("views"))
 
 
 def unique_visitors_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None,
                            max_files: int | None = None) -> DataFrame:
     """Exact hourly distinct visitors emitted when the hour closes; late views are dropped."""
-    return _hourly_job(spark, base_dir, "unique_visitors_stream", work_dir, max_files,
-                       lambda acc: exact_distinct(acc, ["hour_idx"], "user_id"))
+    return _hourly_job(spark, base_dir, "unique_visitors_stream", work_dir, max_files, ["hour_idx", "user_id"], F.count("*"))
 
 
 def unique_visitors_bitmap_upsert(spark: SparkSession, base_dir: str, work_dir: str | None = None,
                                   max_files: int | None = None) -> DataFrame:
     """Hashed-bitmap visitors per hour, upserted into a table keyed by hour after every batch.
 
-    The batch's (hour, offset) pairs are appended; the hours the batch
-    touched are recounted and their partitions of the upsert table
-    replaced (dynamic partition overwrite), so a replayed batch rewrites
-    the same rows and leaves the table unchanged.
+    The hours a batch touches are recounted and their partitions of the upsert
+    table replaced (dynamic partition overwrite), so a replayed batch rewrites
+    the same rows and leaves the table unchanged.  The (hour, offset) pairs of hours
+    that are still open are carried from batch to batch.
     """
-    r, stream, gate, _ = _hourly_stream(spark, base_dir, "unique_visitors_bitmap_upsert",
-                                        work_dir, max_files, True)
-    pairs_schema = "hour_idx bigint, offset bigint"
-    ensure_folder(spark, r.path("pairs"), pairs_schema)
+    r, stream, gate = _hourly_stream(spark, base_dir, "unique_visitors_bitmap_upsert", work_dir, max_files)
+    open_pairs = OpenRows(spark, r.path("pairs"), "hour_idx bigint, offset bigint")
     table = r.path("latest_count")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        gated = gate.apply(batch, batch_id)
-        pairs = (_accept_hourly(gated)
-                 .select("hour_idx", bitmap_offset(F.col("user_id")).alias("offset")).distinct())
-        write_batch(pairs, r.path("pairs"), batch_id)
-        hours = pairs.select("hour_idx").distinct()
-        touched = read_batches(spark, r.path("pairs"), pairs_schema, before=batch_id + 1) \
-            .join(hours, "hour_idx", "left_semi")
-        counts = touched.groupBy("hour_idx").agg(F.countDistinct("offset").alias("count"))
+        new = _accept_hourly(gate.apply(batch, batch_id)).select("hour_idx", bitmap_offset(F.col("user_id")).alias("offset")).distinct()
+        new = stage(new, r.job, "pairs")
+        pairs = stage(open_pairs.before(batch_id).unionByName(new).distinct(), r.job, "all_pairs")
+        counts = pairs.join(new.select("hour_idx").distinct(), "hour_idx", "left_semi").groupBy("hour_idx").agg(F.count("*").alias("count"))
         (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("hour_idx").parquet(table))
+        is_closed = F.coalesce(F.col("hour_idx") * F.lit(HOUR) <= F.lit(gate.time_after), F.lit(False))
+        open_pairs.keep(pairs.filter(~is_closed), batch_id)
 
     r.run(stream, process)
     latest = spark.read.schema("count bigint, hour_idx bigint").parquet(table)
@@ -206,104 +185,6 @@ def _suffix_range(gated: DataFrame, time_col: str, size: int, slide: int, latene
     return gated.withColumn("lo", lo).withColumn("hi", first + F.lit(k - 1))
 
 
-def channel_counts_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None,
-                          max_files: int | None = None, size: int = 86_400_000,
-                          slide: int = 5_000) -> DataFrame:
-    """Channel and action counts in 1-day windows sliding by 5 s; a row counts only in windows
-    that had not closed when it arrived (window end > latest earlier event time)."""
-    r = StreamRun(spark, "channel_counts_stream", work_dir)
-    stream = table_stream(spark, base_dir, MARKET_EVENTS, max_files).select(
-        "seq", "channel", "behavior", "ts_ms")
-    gate = ArrivalGate(r.path("gate"), ["seq"], "ts_ms")
-    acc_schema = "channel string, behavior string, lo bigint, hi bigint, w bigint"
-    ensure_folder(spark, r.path("ranges"), acc_schema)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        gated = _suffix_range(gate.apply(batch, batch_id), "ts_ms", size, slide)
-        ranges = (gated.filter(F.col("behavior") != F.lit("uninstall"))
-                  .groupBy("channel", "behavior", "lo", "hi").agg(F.count(F.lit(1)).alias("w")))
-        write_batch(ranges, r.path("ranges"), batch_id)
-
-    r.run(stream, process)
-    ranges = read_batches(spark, r.path("ranges"), acc_schema)
-    counts = range_counts(ranges, ["channel", "behavior"], "lo", "hi", weight="w",
-                          max_span=size // slide)
-    start, end = window_bounds(F.col("idx"), size, slide, unit="ms")
-    return counts.select(start.alias("window_start"), end.alias("window_end"), "channel", "behavior",
-                         F.col("count").cast("bigint").alias("count"))
-
-
-# ---------------------------------------------------------------- ad clicks
-
-_WARNING_SCHEMA = "user_id bigint, ad_id bigint, day_start timestamp, warned_at timestamp, msg string"
-
-
-def ad_click_streams(spark: SparkSession, base_dir: str, work_dir: str | None = None,
-                     max_files: int | None = None, cap: int = 100, size: int = HOUR,
-                     slide: int = 5) -> tuple[DataFrame, DataFrame]:
-    """(province counts, blacklist warnings) of the capped ad-click stream.
-
-    Per micro-batch, after the arrival gate (which also drops replays and
-    copies): clicks are numbered per (user, ad, day) in seq order starting
-    from the key's count after earlier batches (a count table per batch;
-    counts only grow, so the carry is their maximum).  The first click over
-    the cap raises the warning, written as a side output in the batch it
-    arrives.  Passing clicks then count in their sliding windows that had
-    not closed when they arrived; the watermark runs over all clicks,
-    capped or not.  The cap filter comes before windowing.
-    """
-    r = StreamRun(spark, "ad_clicks_stream", work_dir)
-    clicks = table_stream(spark, base_dir, AD_CLICK_LOG, max_files)
-    gate = ArrivalGate(r.path("gate"), ["seq"], "ts_sec")
-    keys = ["user_id", "ad_id", "day"]
-    counts_schema = "user_id bigint, ad_id bigint, day bigint, clicks bigint"
-    ranges_schema = "province string, lo bigint, hi bigint, w bigint"
-    for folder, schema in (("counts", counts_schema), ("ranges", ranges_schema),
-                           ("warnings", _WARNING_SCHEMA)):
-        ensure_folder(spark, r.path(folder), schema)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        gated = gate.apply(batch, batch_id).withColumn(
-            "day", day_index(F.col("ts_sec")).cast("bigint")).persist()
-        before = (read_batches(spark, r.path("counts"), counts_schema, before=batch_id)
-                  .groupBy(*keys).agg(F.max("clicks").alias("carry")))
-        in_batch = Window.partitionBy(*keys).orderBy("seq")
-        numbered = (gated.join(before, keys, "left")
-                    .withColumn("click_no", F.coalesce(F.col("carry"), F.lit(0))
-                                + F.row_number().over(in_batch))).persist()
-        write_batch(numbered.groupBy(*keys).agg(F.max("click_no").alias("clicks")),
-                    r.path("counts"), batch_id)
-        warnings = numbered.filter(F.col("click_no") == cap + 1).select(
-            "user_id", "ad_id", F.timestamp_seconds(day_start_seconds(F.col("day"))).alias("day_start"),
-            F.timestamp_seconds("ts_sec").alias("warned_at"), F.lit(MSG_AD_BLACKLIST).alias("msg"))
-        write_batch(warnings, r.path("warnings"), batch_id)
-        passing = _suffix_range(numbered.filter(F.col("click_no") <= cap), "ts_sec", size, slide)
-        ranges = passing.groupBy("province", "lo", "hi").agg(F.count(F.lit(1)).alias("w"))
-        write_batch(ranges, r.path("ranges"), batch_id)
-        numbered.unpersist()
-        gated.unpersist()
-
-    r.run(clicks, process)
-    ranges = read_batches(spark, r.path("ranges"), ranges_schema)
-    counts = range_counts(ranges, ["province"], "lo", "hi", weight="w", max_span=size // slide)
-    _, end = window_bounds(F.col("idx"), size, slide)
-    by_province = counts.select(end.alias("window_end"), "province",
-                                F.col("count").cast("bigint").alias("count"))
-    return by_province, read_batches(spark, r.path("warnings"), _WARNING_SCHEMA)
-
-
-def ad_clicks_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None,
-                     max_files: int | None = None) -> DataFrame:
-    """Capped clicks per province in sliding hours from the click stream."""
-    return ad_click_streams(spark, base_dir, work_dir, max_files)[0]
-
-
-def ad_blacklist_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None,
-                        max_files: int | None = None) -> DataFrame:
-    """Blacklist warnings of the click stream, one per user, ad and day over the cap."""
-    return ad_click_streams(spark, base_dir, work_dir, max_files)[1]
-
-
 # ---------------------------------------------------------------- logins
 
 def login_fail_consecutive_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None,
@@ -344,21 +225,6 @@ def accepted_stream(spark: SparkSession, base_dir: str, table: str, columns: lis
 LOGIN_DISORDER = 3
 
 
-def _accepted_logins(spark, base_dir, job, work_dir, max_files) -> DataFrame:
-    acc = accepted_stream(spark, base_dir, LOGIN_LOG, ["seq", "user_id", "event_type", "ts_sec"],
-                           job, work_dir, max_files,
-                           lambda ts, m: ts <= m - F.lit(LOGIN_DISORDER))
-    return acc.withColumn("is_fail", F.coalesce(F.col("event_type") == F.lit(logins.FAIL),
-                                                F.lit(False)))
-
-
-def login_fail_pattern_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None,
-                              max_files: int | None = None) -> DataFrame:
-    """Event-time adjacent close failures, ignoring events more than 3 s behind the stream."""
-    return logins.adjacent_failures(_accepted_logins(spark, base_dir, "login_fail_pattern_stream",
-                                                     work_dir, max_files))
-
-
 # ---------------------------------------------------------------- orders
 
 def _accepted_orders(spark, base_dir, job, work_dir, max_files) -> DataFrame:
@@ -433,101 +299,6 @@ def order_timeouts_stream(spark: SparkSession, base_dir: str, work_dir: str | No
     return emitted.unionByName(pending.select(*emitted.columns))
 
 
-GRACE = 600
-
-
-def _status_rows(firsts: DataFrame, grace: int) -> DataFrame:
-    """Outcome rows of the stream form: a payment past the grace gives timeout and create_missing."""
-    c, p = F.col("c"), F.col("p")
-    limit = orders.TIMEOUT_SECONDS
-    both = c.isNotNull() & p.isNotNull()
-    statuses = (
-        F.when(both & (p < c + F.lit(limit)), F.array(F.lit(orders.PAID)))
-        .when(both & (p < c + F.lit(limit + grace)), F.array(F.lit(orders.PAID_LATE)))
-        .when(both, F.array(F.lit(orders.TIMEOUT), F.lit(orders.CREATE_MISSING)))
-        .when(p.isNotNull(), F.array(F.lit(orders.CREATE_MISSING)))
-        .otherwise(F.array(F.lit(orders.TIMEOUT))))
-    rows = firsts.select("*", F.explode(statuses).alias("status"))
-    msg = (F.when(F.col("status") == orders.PAID, F.lit(orders.MSG_PAID))
-           .when(F.col("status") == orders.PAID_LATE, F.lit(orders.MSG_PAID_LATE))
-           .when(F.col("status") == orders.CREATE_MISSING, F.lit(orders.MSG_CREATE_MISSING))
-           .otherwise(F.lit(orders.MSG_ORDER_TIMEOUT)))
-    return rows.select("order_id", "status", F.timestamp_seconds(c).alias("create_time"),
-                       F.timestamp_seconds(p).alias("pay_time"), msg.alias("msg"), "c", "p")
-
-
-def order_status_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None,
-                        max_files: int | None = None, grace: int = GRACE) -> DataFrame:
-    """Four-way order outcome on the in-order stream with a finite grace for late payments.
-
-    Accepted events are never behind the stream, so an order's earliest
-    create and earliest pay are fixed once seen.  Paid and paid-late rows
-    are emitted in the micro-batch where the second of them arrives; a
-    timeout in the micro-batch whose watermark passes create + 15 min +
-    grace (a payment after that gives a create-missing row as well);
-    create-missing rows of payments without a create only exist once the
-    input ends, since a later create could still make them paid.  Timeouts
-    are a side output beside the paid orders.  The returned final result,
-    written with one output per status, gives every row of an order its
-    create and pay times as known at the end.
-    """
-    r = StreamRun(spark, "order_status_stream", work_dir)
-    columns = ["seq", "order_id", "event_type", "tx_id", "ts_sec"]
-    stream = table_stream(spark, base_dir, ORDER_LOG, max_files).select(*columns)
-    gate = ArrivalGate(r.path("gate"), ["seq"], "ts_sec")
-    acc_schema = "seq bigint, order_id bigint, event_type string, tx_id string, ts_sec bigint"
-    out_schema = "order_id bigint, status string, create_time timestamp, pay_time timestamp, msg string"
-    out_cols = [c.split()[0] for c in out_schema.split(", ")]
-    for folder, schema in (("accepted", acc_schema), ("paid", out_schema), ("exceptions", out_schema)):
-        ensure_folder(spark, r.path(folder), schema)
-    expiry = orders.TIMEOUT_SECONDS + grace
-
-    def firsts_of(accepted: DataFrame, order_ids: DataFrame) -> DataFrame:
-        ev = accepted.filter(F.col("event_type").isin(orders.CREATE, orders.PAY)) \
-            .join(order_ids, "order_id", "left_semi")
-        return orders.first_create_and_pay(ev)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        gated = gate.apply(batch, batch_id)
-        new = (gated.filter(F.col("m").isNull() | (F.col("ts_sec") >= F.col("m"))).select(*columns)
-               .filter(F.col("event_type").isin(orders.CREATE, orders.PAY))).persist()
-        write_batch(new, r.path("accepted"), batch_id)
-        history = read_batches(spark, r.path("accepted"), acc_schema, before=batch_id)
-        accepted = history.unionByName(new)
-        # Orders whose create and pay are both known for the first time in this batch.
-        touched = new.select("order_id").distinct()
-        before = firsts_of(history, touched).select(
-            "order_id", (F.col("c").isNotNull() & F.col("p").isNotNull()).alias("was_complete"))
-        completed = (firsts_of(accepted, touched).join(before, "order_id", "left")
-                     .filter(F.col("c").isNotNull() & F.col("p").isNotNull()
-                             & ~F.coalesce(F.col("was_complete"), F.lit(False)))
-                     .select("order_id", "c", "p"))
-        decided = _status_rows(completed, grace).filter(
-            F.col("status").isin(orders.PAID, orders.PAID_LATE))
-        write_batch(decided.filter(F.col("status") == orders.PAID).select(*out_cols), r.path("paid"), batch_id)
-        exceptions = decided.filter(F.col("status") != orders.PAID).select(*out_cols)
-        if gate.time_after is not None:
-            lo = gate.time_before if gate.time_before is not None else None
-            due = F.col("c") + F.lit(expiry) <= F.lit(gate.time_after)
-            if lo is not None:
-                due = due & (F.col("c") + F.lit(expiry) > F.lit(lo))
-            creates = accepted.filter(F.col("event_type") == orders.CREATE).select("order_id").distinct()
-            expired = _status_rows(firsts_of(accepted, creates).filter(due), grace).filter(
-                F.col("status") == orders.TIMEOUT)
-            exceptions = exceptions.unionByName(expired.select(*out_cols))
-        write_batch(exceptions, r.path("exceptions"), batch_id)
-        new.unpersist()
-
-    r.run(stream, process)
-    # The live outputs above carry what was known at emission; the final result
-    # gives every row of an order its create and pay times, known once the input ends.
-    accepted = read_batches(spark, r.path("accepted"), acc_schema)
-    result = _status_rows(firsts_of(accepted, accepted.select("order_id").distinct()), grace)
-    result = result.select(*out_cols)
-    return write_table(result, f"{run_folder(spark, 'order_status_stream')}/out", ["status"],
-                       result.columns)
-
-
 def tx_reconcile_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None,
                         max_files: int | None = None) -> DataFrame:
     """Payments and receipts reconciled from two in-order streams; three outputs by status."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventlens.plans import pages
 from eventlens.plans.expected_sql import expected_sql
-from eventlens.streaming import emitted, item_rankings, page_rankings
+from eventlens.streaming import emitted, item_rankings, marketing, page_rankings
 from eventlens.streaming.io import read_batches
 
 from .compare import assert_same
@@ -156,3 +156,30 @@ def test_item_reports_hold_the_rankings(spark, data_root, tmp_path):
     found = lines.select("window_end", (F.col("at") + 1).cast("int").alias("rank"), F.col("item").cast("bigint").alias("item_id"))
     sql = f"SELECT window_end, rank, item_id FROM ({expected_sql('hot_items_stream')})"
     assert assert_same(found, sql, src, str(tmp_path)) > 0
+
+
+def test_marketing_counts_name_the_closing_event(spark, data_root, tmp_path):
+    src = os.path.join(data_root, "sf0.001")
+    found = in_two_runs(spark, marketing.marketing_counts_live, src, tmp_path)
+    sql = f"""
+        WITH c AS (SELECT 'channel' AS source, window_end, channel AS name, behavior, count FROM ({expected_sql('channel_counts_stream')})
+                   UNION ALL SELECT 'province', window_end, province, NULL, count FROM ({expected_sql('ad_clicks_stream')})),
+        e AS (SELECT 'channel' AS source, make_timestamp(ts_ms * 1000) AS t, seq FROM market_events
+              UNION ALL SELECT 'province', make_timestamp(ts_sec * 1000000), seq FROM ad_click_log),
+        r AS (SELECT * FROM (SELECT *, max(t) OVER (PARTITION BY source ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m FROM e)
+              WHERE m IS NULL OR t > m)
+        SELECT c.*, r.seq AS final_seq FROM c ASOF LEFT JOIN r ON c.source = r.source AND c.window_end <= r.t"""
+    assert assert_same(found, sql, src, str(tmp_path)) > 0
+
+
+def test_a_bot_costs_one_counter_that_ends_after_its_day(spark, tmp_path):
+    day = 86_400
+    rows = [[(7, 1, "p", "c", 100 + i, i) for i in range(90)], [(7, 1, "p", "c", 300 + i, 90 + i) for i in range(500)], [(8, 1, "p", "c", 3 * day, 900)]]
+    landing = land_rows(tmp_path / "landing", "ad_click_log", rows, ["user_id", "ad_id", "province", "city", "ts_sec", "seq"],
+                        [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64()])
+    work = str(tmp_path / "work")
+    counts, warnings = marketing.ad_clicks_live(spark, landing, work, 1)
+    assert [(r.user_id, r.ad_id) for r in warnings.where("unix_seconds(warned_at) = 310").collect()] == [(7, 1)] and warnings.count() == 1
+    assert counts.agg(F.max("count")).first()[0] == 100
+    assert [tuple(r) for r in spark.read.parquet(f"{work}/counters/batch=1").select("user_id", "clicks").collect()] == [(7, 590)]
+    assert [r.user_id for r in spark.read.parquet(f"{work}/counters/batch=2").collect()] == [8]

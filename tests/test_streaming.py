@@ -65,7 +65,7 @@ def test_order_outcomes_are_emitted_when_decided(spark, tmp_path):
     """Paid in the batch its payment arrives; timeout in the batch whose watermark passes expiry."""
     import pyarrow as pa
 
-    from eventlens.streaming import jobs
+    from eventlens.streaming import emitted, jobs
     from eventlens.streaming.io import read_batches
 
     landing, work = tmp_path / "landing", str(tmp_path / "work")
@@ -82,7 +82,7 @@ def test_order_outcomes_are_emitted_when_decided(spark, tmp_path):
         out = landing / f"order_log-{i:04d}.parquet"
         pq.write_table(table, out)
         os.utime(out, (1_700_000_000 + i, 1_700_000_000 + i))
-    final = jobs.order_status_stream(spark, str(landing), work_dir=work, max_files=1)
+    final = emitted.order_status_stream(spark, str(landing), work_dir=work, max_files=1)
     schema = "order_id bigint, status string, create_time timestamp, pay_time timestamp, msg string"
     paid = read_batches(spark, f"{work}/paid", schema, with_batch=True)
     exceptions = read_batches(spark, f"{work}/exceptions", schema, with_batch=True)
@@ -111,7 +111,7 @@ def test_second_payment_gives_no_second_row_and_late_ones_are_exceptions(spark,
     """Orders made up for the test: one is paid twice in the same second, one is paid late."""
     import pyarrow as pa
 
-    from eventlens.streaming import jobs
+    from eventlens.streaming import emitted, jobs
     from eventlens.streaming.io import read_batches
 
     landing = tmp_path / "landing"
@@ -126,7 +126,7 @@ def test_second_payment_gives_no_second_row_and_late_ones_are_exceptions(spark,
         os.utime(landing / f"order_log-{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
     final = jobs.order_timeouts_stream(spark, str(landing), work_dir=str(tmp_path / "a"), max_files=1)
     assert sorted((r.order_id, r.status) for r in final.collect()) == [(1, "paid"), (2, "timeout")]
-    jobs.order_status_stream(spark, str(landing), work_dir=str(tmp_path / "b"), max_files=1)
+    emitted.order_status_stream(spark, str(landing), work_dir=str(tmp_path / "b"), max_files=1)
     schema = "order_id bigint, status string, create_time timestamp, pay_time timestamp, msg string"
     assert [(r.order_id, r.status) for r in read_batches(spark, str(tmp_path / "b/exceptions"), schema).collect()] == [(2, "paid_late")]
 
