@@ -18,6 +18,13 @@ def store(table: DataFrame, folder: str, name: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(f"{folder}/{name}")
 
 
+def discard(table: DataFrame, folder: str, name: str) -> None:
+    """Delete a table that ``store`` wrote in this run, once nothing reads it any more."""
+    context = table.sparkSession.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
+    path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def connected_components(edges: DataFrame, folder: str | None = None) -> DataFrame:
     """Smallest reachable node (``component``) for every ``node`` of an edge table (a, b).
 
@@ -54,11 +61,13 @@ def comparison_cells(members: DataFrame) -> DataFrame:
     Returns id, bucket, ``side`` and ``cell``.  Buckets with the same members are
     compared once.  A bucket of more than ``BLOCK`` members is cut into blocks and
     every pair of blocks gets a cell; where a cell holds two sides, only members of
-    different sides still need comparing.  Small buckets share cells.
+    different sides still need comparing.  Small buckets share cells.  The list of shared
+    buckets is written first: it is short, and Spark then joins it by its true size.
     """
     who = F.sum(F.xxhash64("id").cast("decimal(20,0)"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), who.alias("who")).where("size > 1")
-    once = sizes.groupBy("who", "size").agg(F.min("bucket").alias("bucket"))
+    once = store(sizes.groupBy("who", "size").agg(F.min("bucket").alias("bucket")).select("bucket", "size"),
+                 run_folder(members.sparkSession, "comparison_cells"), "buckets")
     slots = once.agg(F.ceil(F.sum("size") / CELL_ROWS)).first()[0] or 1
     blocks = once.select("bucket", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
     kept = members.select("id", "bucket").join(blocks, "bucket").withColumn("side", F.pmod(F.xxhash64("id"), "blocks").cast("int"))

@@ -103,15 +103,21 @@ def _compare(threshold: float) -> Callable[[pa.Table], pa.Table]:
 
 
 def near_duplicates(docs: DataFrame, threshold: float = MIN_SIMILARITY) -> DataFrame:
-    """One row per document (doc_id, text): component_id, its group's smallest doc_id, and kept."""
+    """One row per document (doc_id, text): component_id, its group's smallest doc_id, and kept.
+
+    A row without a doc_id joins the group of a text with the same words, if there is one;
+    otherwise its component_id is null.  Its ``kept`` is null.  The lists of ids that select
+    texts are written before they are joined, so Spark sends whole texts through a shuffle
+    only where a list is too long to be broadcast.
+    """
     folder = run_folder(docs.sparkSession, "near_duplicates")
     texts = docs.select("doc_id", "text")
     sketches = store(texts.mapInArrow(_sketch, "doc_id long, words long, bands array<long>"), folder, "sketches")
-    firsts = sketches.where(F.size("bands") > 0).groupBy("words").agg(F.min("doc_id").alias("first"))
+    firsts = store(sketches.where(F.size("bands") > 0).groupBy("words").agg(F.min("doc_id").alias("first")), folder, "firsts")
     members = (sketches.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
                .select(F.col("doc_id").alias("id"), F.explode("bands").alias("bucket")))
     cells = store(comparison_cells(members), folder, "cells")
-    likely = cells.select(F.col("id").alias("doc_id")).distinct()
+    likely = store(cells.select(F.col("id").alias("doc_id")).distinct(), folder, "likely")
     sets = store(texts.join(likely, "doc_id", "left_semi").mapInArrow(_shingle_sets, "id long, shingles binary"), folder, "shingles")
     links = cells.join(sets, "id").groupBy("cell").applyInArrow(_compare(threshold), "a long, b long")
     groups = connected_components(links, f"{folder}/components").withColumnRenamed("node", "first")

@@ -5,31 +5,38 @@ neighbouring pairs whose symbols fall into opposite halves of the alphabet do.
 Names are hashes, so every task gives equal pairs equal names, and the inner
 symbols of equal passages are equal wherever the passages stand.
 
-Each symbol carries the words on which its making depended.  A window of words
-is filed under the highest symbol whose words it holds entirely; equal windows
-are therefore filed alike.  Symbols found in one document only rule their windows
-out, and only the windows of shared symbols are compared as a whole.
+The symbols are compared over all documents from the top down:
 
-Null and empty texts, and texts shorter than a window, lose nothing.
+1. Two neighbouring high symbols cover about sixty words.  Where an earlier document
+   holds the same words, the whole passage is a repeat and is settled by one row.
+2. A window of words is filed under a low symbol whose words it holds entirely, as
+   each symbol carries the words on which its making depended.  Equal windows are
+   therefore filed alike, and symbols of one document only rule their windows out.
+3. Only windows of shared symbols outside the settled passages are compared as a whole.
+
+Null and empty texts, texts shorter than a window and rows without a doc_id lose
+nothing.  Rows that share a doc_id are not earlier than each other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.components import store
+from eventlens.llm.components import discard, store
 from eventlens.llm.words import Words, hash_runs, mix, ngrams, split_words, text_slices
 from eventlens.session import run_folder
 
 WINDOW_WORDS = 13
-ROUNDS = 2
+FILING_ROUNDS, PASSAGE_ROUNDS = 2, 12
 _TEXT = np.uint64(0xD1342543DE82EF95)
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
+_ODD = np.uint64(1)
 
 
 def _merge(joined: np.ndarray, text: np.ndarray, name: np.ndarray, span: np.ndarray, seen: np.ndarray, salt: int):
@@ -52,15 +59,20 @@ def _look_around(text: np.ndarray, span: np.ndarray, seen: np.ndarray) -> np.nda
     return np.stack([low, high], 1)
 
 
-def filed_windows(words: Words, window: int = WINDOW_WORDS, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All windows: first word, hash of their words, and the key under which each is filed."""
-    at, whole = ngrams(words, window)
-    if not len(at):
-        return at, whole, whole
-    key = np.full(len(words.text), _NONE)
+class Symbols(NamedTuple):
+    """The symbols after a round: text, first and last word (exclusive), and the words they depend on."""
+
+    text: np.ndarray
+    span: np.ndarray
+    seen: np.ndarray
+
+
+def recompress(words: Words, rounds: int = PASSAGE_ROUNDS) -> list[Symbols]:
+    """Name runs and pairs ``rounds`` times; each round leaves about three quarters of the symbols."""
     text, name, place = words.text, words.hash, np.arange(len(words.text))
     span = seen = np.stack([place, place + 1], 1)
-    for level in range(1, rounds + 1):
+    found = []
+    for level in range(1, rounds + 1 if len(place) else 0):
         around = _look_around(text, span, seen)
         same = np.concatenate([[False], (text[1:] == text[:-1]) & (name[1:] == name[:-1])])
         text, name, span, seen = _merge(same, text, name, span, around, 2 * level)
@@ -68,7 +80,18 @@ def filed_windows(words: Words, window: int = WINDOW_WORDS, rounds: int = ROUNDS
         half = (mix(name + np.uint64(level)) & np.uint64(1)).astype(bool)
         pair = np.concatenate([[False], (text[1:] == text[:-1]) & ~half[:-1] & half[1:]])
         text, name, span, seen = _merge(pair, text, name, span, around, 2 * level + 1)
-        held = (seen[:, 1] - seen[:, 0] <= window) & (seen[:, 0] >= 0) & (seen[:, 1] <= len(place))
+        found.append(Symbols(text, span, seen))
+    return found
+
+
+def filed_windows(words: Words, levels: list[Symbols], window: int = WINDOW_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All windows: first word, hash of their words, and the key under which each is filed."""
+    at, whole = ngrams(words, window)
+    if not len(at):
+        return at, whole, whole
+    key = np.full(len(words.text), _NONE)
+    for level, (_, _, seen) in enumerate(levels[:FILING_ROUNDS], 1):
+        held = (seen[:, 1] - seen[:, 0] <= window) & (seen[:, 0] >= 0) & (seen[:, 1] <= len(words.text))
         low, high = seen[held, 0], seen[held, 1]
         made_from = hash_runs(words.hash, low, high) ^ np.uint64(level)
         for shift in range(window):
@@ -78,6 +101,27 @@ def filed_windows(words: Words, window: int = WINDOW_WORDS, rounds: int = ROUNDS
     return at, whole, np.where(key == _NONE, whole, key)
 
 
+def passages(words: Words, levels: list[Symbols], window: int = WINDOW_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Neighbouring pairs of the highest symbols: first word, last word (exclusive) and hash of all their words."""
+    if not levels:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    text, span, _ = levels[-1]
+    last = np.arange(len(text))
+    last[:-1] += text[1:] == text[:-1]
+    low, high = span[:, 0], span[last, 1]
+    long = high - low >= window
+    low, high = low[long], high[long]
+    return low, high, hash_runs(words.hash, low, high)
+
+
+def _covered(low: np.ndarray, high: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` places lie in a span."""
+    change = np.zeros(size + 1, dtype=np.int64)
+    np.add.at(change, low, 1)
+    np.add.at(change, high, -1)
+    return np.cumsum(change)[:-1] > 0
+
+
 def _of_text(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
     """Hashes that differ between the texts of a slice."""
     return mix(hashes + _TEXT * (text + 1).astype(np.uint64))
@@ -95,33 +139,42 @@ def _rows(ids: pa.Array, text: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch
     return pa.RecordBatch.from_arrays([ids.take(pa.array(text[first])), pa.array(hashes[first].view(np.int64))], names=["doc_id", "hash"])
 
 
-def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The names under which a document can be found: odd ones are passages, even ones keys of windows."""
     for batch in batches:
         for part in text_slices(batch["text"]):
             words = split_words(part)
-            at, _, key = filed_windows(words)
-            yield _rows(batch["doc_id"][part.first:part.last], words.text[at], key)
+            levels = recompress(words)
+            at, _, key = filed_windows(words, levels)
+            low, _, name = passages(words, levels)
+            yield _rows(batch["doc_id"][part.first:part.last], np.concatenate([words.text[at], words.text[low]]),
+                        np.concatenate([key & ~_ODD, name | _ODD]))
 
 
-def _windows_of_shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _open_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Windows of shared keys outside the passages that an earlier document holds."""
     for batch in batches:
         for part in text_slices(batch["text"]):
-            words = split_words(part)
-            at, whole, key = filed_windows(words)
-            use = _listed(batch["shared"][part.first:part.last], key, words.text[at])
-            yield _rows(batch["doc_id"][part.first:part.last], words.text[at[use]], whole[use])
+            words, shared = split_words(part), batch["shared"][part.first:part.last]
+            levels = recompress(words)
+            at, whole, key = filed_windows(words, levels)
+            low, high, name = passages(words, levels)
+            settled = _listed(shared, name | _ODD, words.text[low])
+            inside = _covered(low[settled], high[settled] - WINDOW_WORDS + 1, len(words.text))
+            use = _listed(shared, key & ~_ODD, words.text[at]) & ~inside[at]
+            yield _rows(batch["doc_id"][part.first:part.last], words.text[at[use]], whole[use] & ~_ODD)
 
 
 def _strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch["text"]):
             words, count = split_words(part), part.last - part.first
+            repeated = batch["repeated"][part.first:part.last]
             at, whole = ngrams(words, WINDOW_WORDS)
-            at = at[_listed(batch["repeated"][part.first:part.last], whole, words.text[at])]
-            change = np.zeros(len(words.text) + 1, dtype=np.int64)
-            np.add.at(change, at, 1)
-            np.add.at(change, at + WINDOW_WORDS, -1)
-            kept = np.cumsum(change)[:-1] == 0
+            at = at[_listed(repeated, whole & ~_ODD, words.text[at])]
+            low, high, name = passages(words, recompress(words))
+            settled = _listed(repeated, name | _ODD, words.text[low])
+            kept = ~_covered(np.concatenate([at, low[settled]]), np.concatenate([at + WINDOW_WORDS, high[settled]]), len(words.text))
             text, start, size = words.text[kept], words.start[kept], (words.end - words.start)[kept] + 1
             after = np.cumsum(size)
             source = np.repeat(start - (after - size), size) + np.arange(int(size.sum()))
@@ -142,12 +195,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Returns doc_id, n_words, n_removed and the kept words joined by spaces as ``text``.
     """
     folder = run_folder(docs.sparkSession, "remove_repeats")
-    texts = docs.select("doc_id", "text")
-    keys = texts.mapInArrow(_keys, "doc_id long, hash long")
-    shared = keys.groupBy("hash").agg(F.count("*").alias("docs")).where("docs > 1").select("hash")
-    lists = keys.join(shared, "hash", "left_semi").groupBy("doc_id").agg(F.collect_list("hash").alias("shared"))
-    windows = store(texts.join(lists, "doc_id").mapInArrow(_windows_of_shared_keys, "doc_id long, hash long"), folder, "windows")
-    first = windows.groupBy("hash").agg(F.min("doc_id").alias("first"), F.count("*").alias("docs")).where("docs > 1")
-    repeated = (windows.join(first, "hash").where("doc_id > first")
-                .groupBy("doc_id").agg(F.collect_list("hash").alias("repeated")))
+    texts, row, is_passage = docs.select("doc_id", "text"), "doc_id long, hash long", F.col("hash").bitwiseAND(1) == 1
+    symbols = store(texts.where("doc_id IS NOT NULL").mapInArrow(_symbols, row), folder, "symbols")
+    shared = symbols.groupBy("hash").agg(F.min("doc_id").alias("first"), F.count("*").alias("docs")).where("docs > 1").drop("docs")
+    known = symbols.join(shared, "hash").where(~is_passage | (F.col("doc_id") > F.col("first"))).select("doc_id", "hash")
+    lists = store(known.groupBy("doc_id").agg(F.collect_list("hash").alias("shared")), folder, "shared")
+    discard(symbols, folder, "symbols")
+    windows = store(texts.join(lists, "doc_id").mapInArrow(_open_windows, row), folder, "windows")
+    first = windows.groupBy("hash").agg(F.min("doc_id").alias("first"), F.count("*").alias("docs")).where("docs > 1").drop("docs")
+    later = windows.join(first, "hash").where("doc_id > first").select("doc_id", "hash")
+    settled = lists.select("doc_id", F.explode("shared").alias("hash")).where(is_passage)
+    repeated = later.union(settled).groupBy("doc_id").agg(F.collect_list("hash").alias("repeated"))
     return texts.join(repeated, "doc_id", "left").mapInArrow(_strip, "doc_id long, n_words long, n_removed long, text string")
