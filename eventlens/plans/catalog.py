@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from eventlens.plans import business, ingest, logins, marketing, orders, pages, traffic, trending
+from eventlens.plans import business, ingest, journeys, logins, marketing, orders, pages, traffic, trending
 from eventlens.streaming import emitted, item_rankings, page_rankings
 from eventlens.streaming import jobs as streams
 from eventlens.streaming import marketing as marketing_streams
@@ -68,4 +68,7 @@ JOBS = {
     "hot_items_reports_stream": item_rankings.hot_items_reports_stream,
     "daily_business_report": business.daily_business_report,
     "hot_pages_emitted": page_rankings.hot_pages_emitted,
+    "web_visits": journeys.web_visits,
+    "ad_conversions": journeys.ad_conversions,
+    "account_takeovers": journeys.account_takeovers,
 }

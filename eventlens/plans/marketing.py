@@ -41,7 +41,7 @@ def channel_counts(spark: SparkSession, base_dir: str, size: int = DAY_MS,
                          "behavior", F.col("count").cast("bigint").alias("count"))
 
 
-def _clicks(spark: SparkSession, base_dir: str) -> DataFrame:
+def ad_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
     return events(spark, base_dir, AD_CLICK_LOG,
                   ["seq", "user_id", "ad_id", "province", "city", "ts_sec"])
 
@@ -68,23 +68,23 @@ def blacklist_warnings(numbered: DataFrame, cap: int = CLICK_CAP) -> DataFrame:
 
 def _numbered_table(spark: SparkSession, base_dir: str, cap: int) -> DataFrame:
     """Numbered clicks written once, so kept clicks and warnings share one ranking."""
-    return write_result(numbered_clicks(_clicks(spark, base_dir), cap), "ad_clicks_numbered")
+    return write_result(numbered_clicks(ad_clicks(spark, base_dir), cap), "ad_clicks_numbered")
 
 
 def ad_clicks_kept(spark: SparkSession, base_dir: str, cap: int = CLICK_CAP) -> DataFrame:
     """Clicks that pass the daily cap."""
-    return kept_clicks(numbered_clicks(_clicks(spark, base_dir), cap), cap)
+    return kept_clicks(numbered_clicks(ad_clicks(spark, base_dir), cap), cap)
 
 
 def ad_blacklist(spark: SparkSession, base_dir: str, cap: int = CLICK_CAP) -> DataFrame:
     """One warning per user, ad and day over the cap, written as a side-output table."""
-    warnings = blacklist_warnings(numbered_clicks(_clicks(spark, base_dir), cap), cap)
+    warnings = blacklist_warnings(numbered_clicks(ad_clicks(spark, base_dir), cap), cap)
     return write_result(warnings, "ad_blacklist")
 
 
 def ad_blacklist_no_reset(spark: SparkSession, base_dir: str, cap: int = CLICK_CAP) -> DataFrame:
     """Warnings when the cap never resets: one per user and ad over the whole table."""
-    numbered = numbered_clicks(_clicks(spark, base_dir), cap, daily=False)
+    numbered = numbered_clicks(ad_clicks(spark, base_dir), cap, daily=False)
     return numbered.filter(F.col("click_no") == cap + 1).select(
         "user_id", "ad_id", F.timestamp_seconds("ts_sec").alias("warned_at"),
         F.lit(MSG_AD_BLACKLIST).alias("msg"))
