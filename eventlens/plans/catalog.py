@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from eventlens.plans import business, ingest, journeys, logins, marketing, orders, pages, traffic, trending
-from eventlens.streaming import emitted, item_rankings, page_rankings
+from eventlens.plans import business, ingest, journeys, logins, marketing, orders, pages, traffic, traffic_loads, trending
+from eventlens.streaming import alerts, emitted, item_rankings, page_rankings
 from eventlens.streaming import jobs as streams
 from eventlens.streaming import marketing as marketing_streams
 
@@ -17,6 +17,7 @@ JOBS = {
     "unique_visitors_running": traffic.unique_visitors_running,
     "unique_visitors_approx": traffic.unique_visitors_approx,
     "hourly_traffic": traffic.hourly_traffic,
+    "hourly_traffic_loads": traffic_loads.hourly_traffic_loads,
     "hot_pages": pages.hot_pages,
     "page_window_counts": pages.page_window_counts,
     "hot_pages_on_time": pages.hot_pages_on_time,
@@ -68,6 +69,7 @@ JOBS = {
     "hot_items_reports_stream": item_rankings.hot_items_reports_stream,
     "daily_business_report": business.daily_business_report,
     "hot_pages_emitted": page_rankings.hot_pages_emitted,
+    "alert_feed": alerts.alert_feed,
     "web_visits": journeys.web_visits,
     "ad_conversions": journeys.ad_conversions,
     "account_takeovers": journeys.account_takeovers,

@@ -17,6 +17,7 @@ from eventlens.operators.sequences import hit_spans
 from eventlens.plans import logins, orders
 from eventlens.sources.sinks import stage, write_result
 from eventlens.sources.tables import LOGIN_LOG, ORDER_LOG, RECEIPT_LOG
+from eventlens.streaming.alert_table import AlertTable
 from eventlens.streaming.gate import ArrivalGate
 from eventlens.streaming.io import StreamRun, ensure_folder, read_batches, table_stream, write_batch
 from eventlens.streaming.jobs import LOGIN_DISORDER, accepted_stream
@@ -185,8 +186,8 @@ def login_fail_bursts_stream(spark: SparkSession, base_dir: str, work_dir: str |
 PAIR = "status string, tx_id string, pay_seq bigint, pay_ts bigint, receipt_seq bigint, receipt_ts bigint, final_seq bigint"
 
 
-def tx_reconcile_emitted(spark: SparkSession, base_dir: str, work_dir: str | None = None,
-                         max_files: int | None = None) -> DataFrame:
+def tx_reconcile_live(spark: SparkSession, base_dir: str, work_dir: str | None = None, max_files: int | None = None,
+                      alerts: AlertTable | None = None) -> DataFrame:
     """Payments and receipts matched as both streams run, with the event that settled each leftover.
 
     Each stream first drops its late rows, then Spark joins the two accepted streams.  The
@@ -237,6 +238,8 @@ def tx_reconcile_emitted(spark: SparkSession, base_dir: str, work_dir: str | Non
         leftovers = settled(batch.filter(F.col("status") != MATCHED)).persist()
         for name in outputs[1:]:
             write_batch(leftovers.filter(F.col("status") == name), run.path(name), batch_id)
+        if alerts:
+            alerts.add(leftovers, batch_id)
         leftovers.unpersist()
 
     run.run(joined, process)
@@ -246,12 +249,21 @@ def tx_reconcile_emitted(spark: SparkSession, base_dir: str, work_dir: str | Non
     # Whatever has not come out has no partner so far: the end of the input settles it.
     pays = pays_of(order_events).join(emitted.select("pay_seq"), "pay_seq", "left_anti")
     rest = pays.unionByName(side(receipts, "receipt").join(emitted.select("receipt_seq"), "receipt_seq", "left_anti"), allowMissingColumns=True)
-    return emitted.unionByName(settled(rest.select(*columns))).select("status", "tx_id", "pay_seq", "receipt_seq", "final_seq")
+    at_end = settled(rest.select(*columns))
+    if alerts:
+        alerts.add_at_end(at_end)
+    return emitted.unionByName(at_end)
 
 
-def login_fail_pattern_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None,
-                              max_files: int | None = None) -> DataFrame:
-    """Event-time adjacent close failures, ignoring events at or more than 3 s behind the stream.
+def tx_reconcile_emitted(spark: SparkSession, base_dir: str, work_dir: str | None = None,
+                         max_files: int | None = None) -> DataFrame:
+    """Matched payments and receipts and both kinds of leftovers, with the event that settled each leftover."""
+    return tx_reconcile_live(spark, base_dir, work_dir, max_files).drop("pay_ts", "receipt_ts")
+
+
+def login_fail_pattern_live(spark: SparkSession, base_dir: str, work_dir: str | None = None, max_files: int | None = None,
+                            alerts: AlertTable | None = None) -> DataFrame:
+    """Event-time adjacent close failures with the event that settled each, ignoring events 3 s or more behind.
 
     A pair is final, and written, once the stream is 3 s past its second failure.  Older events than the
     ones a later failure can pair with are not carried on.
@@ -259,7 +271,7 @@ def login_fail_pattern_stream(spark: SparkSession, base_dir: str, work_dir: str
     run = StreamRun(spark, "login_fail_pattern_stream", work_dir)
     stream = table_stream(spark, base_dir, LOGIN_LOG, max_files).select("seq", "user_id", "event_type", "ts_sec")
     gate = ArrivalGate(run.path("gate"), ["seq"], "ts_sec")
-    schema = "user_id bigint, first_seq bigint, first_fail timestamp, last_seq bigint, last_fail timestamp, msg string"
+    schema = "user_id bigint, first_seq bigint, first_fail timestamp, last_seq bigint, last_fail timestamp, msg string, final_seq bigint"
     ensure_folder(spark, run.path("alerts"), schema)
     recent = OpenRows(spark, run.path("recent"), "seq bigint, user_id bigint, ts_sec bigint, is_fail boolean")
 
@@ -272,9 +284,22 @@ def login_fail_pattern_stream(spark: SparkSession, base_dir: str, work_dir: str
             "seq", "user_id", "ts_sec", F.coalesce(F.col("event_type") == logins.FAIL, F.lit(False)).alias("is_fail"))
         events = stage(recent.before(batch_id).unionByName(accepted), run.job, "events")
         pairs = logins.adjacent_failures(events)
-        write_batch(pairs.filter(final_at(gate.time_after) & ~final_at(gate.time_before)), run.path("alerts"), batch_id)
+        found = settled_by(pairs.filter(final_at(gate.time_after) & ~final_at(gate.time_before)),
+                           F.unix_seconds("last_fail") + LOGIN_DISORDER, events, F.col("ts_sec"), F.col("seq"))
+        write_batch(found, run.path("alerts"), batch_id)
+        if alerts:
+            alerts.add(read_batches(spark, f"{run.path('alerts')}/batch={batch_id}", schema), batch_id)
         recent.keep(events.filter(F.col("ts_sec") + LOGIN_DISORDER + logins.WITHIN > F.lit(gate.time_after)), batch_id)
 
     run.run(stream, process)
-    pending = logins.adjacent_failures(recent.latest()).filter(~final_at(gate.last_time(spark)))
+    pending = logins.adjacent_failures(recent.latest()).filter(~final_at(gate.last_time(spark))).withColumn(
+        "final_seq", F.lit(None).cast("bigint"))
+    if alerts:
+        alerts.add_at_end(pending)
     return read_batches(spark, run.path("alerts"), schema).unionByName(pending)
+
+
+def login_fail_pattern_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None,
+                              max_files: int | None = None) -> DataFrame:
+    """Event-time adjacent close failures of the login stream."""
+    return login_fail_pattern_live(spark, base_dir, work_dir, max_files).drop("final_seq")

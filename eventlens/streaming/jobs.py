@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.hashing import bitmap_offset
 from eventlens.functions.text import MSG_LOGIN_PAIR
+from eventlens.operators.arrival import settled_by
 from eventlens.operators.windows import range_counts, window_bounds
 from eventlens.plans import logins, orders, pages
 from eventlens.plans.behavior import PAGE_VIEW
@@ -26,6 +27,7 @@ from eventlens.sources.sinks import stage, write_table
 from eventlens.sources.tables import (
     ACCESS_LOG, BEHAVIOR_FEED, BEHAVIOR_LOG, LOGIN_LOG, ORDER_LOG, RECEIPT_LOG)
 from eventlens.sources.topic import decode_messages, rejected_messages, valid_records
+from eventlens.streaming.alert_table import AlertTable
 from eventlens.streaming.gate import ArrivalGate
 from eventlens.streaming.io import StreamRun, ensure_folder, read_batches, table_stream, write_batch
 from eventlens.streaming.keyed import consecutive_failure_pairs
@@ -227,76 +229,51 @@ LOGIN_DISORDER = 3
 
 # ---------------------------------------------------------------- orders
 
-def _accepted_orders(spark, base_dir, job, work_dir, max_files) -> DataFrame:
-    return accepted_stream(spark, base_dir, ORDER_LOG,
-                            ["seq", "order_id", "event_type", "tx_id", "ts_sec"], job, work_dir,
-                            max_files, lambda ts, m: ts < m)
+def order_timeouts_live(spark: SparkSession, base_dir: str, work_dir: str | None = None, max_files: int | None = None,
+                        alerts: AlertTable | None = None) -> DataFrame:
+    """Paid or timed out per create, with the event that settled each timeout; timeouts are a separate output.
 
-
-def order_timeouts_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None,
-                          max_files: int | None = None) -> DataFrame:
-    """Paid or timed out per create on the in-order stream; timeouts are a separate output.
-
-    A paid result is emitted in the micro-batch its payment arrives; a
-    timeout in the micro-batch whose watermark passes the deadline (a
-    payment before the deadline that arrives later would be behind the
-    stream and is ignored, so the outcome is final by then).  Deadlines the
-    watermark never passes are emitted when the input ends.
+    A payment settles its creates when it arrives; the first event of any order that
+    reaches a deadline settles a timeout.  Payments behind the stream are ignored, so only
+    creates whose deadline is still ahead are carried from batch to batch.
     """
-    r = StreamRun(spark, "order_timeouts_stream", work_dir)
-    columns = ["seq", "order_id", "event_type", "tx_id", "ts_sec"]
-    stream = table_stream(spark, base_dir, ORDER_LOG, max_files).select(*columns)
-    gate = ArrivalGate(r.path("gate"), ["seq"], "ts_sec")
-    acc_schema = "seq bigint, order_id bigint, event_type string, tx_id string, ts_sec bigint"
-    out_schema = ("create_seq bigint, order_id bigint, create_time timestamp, deadline timestamp, "
-                  "pay_time timestamp, status string, msg string")
-    ensure_folder(spark, r.path("accepted"), acc_schema)
-    ensure_folder(spark, r.path("paid"), out_schema)
-    ensure_folder(spark, r.path("timeouts"), out_schema)
-
-    def results(accepted: DataFrame, orders_of: DataFrame) -> DataFrame:
-        ev = accepted.filter(F.col("event_type").isin(orders.CREATE, orders.PAY)) \
-            .join(orders_of, "order_id", "left_semi")
-        return orders.payment_timeouts(ev)
+    run = StreamRun(spark, "order_timeouts", work_dir)
+    stream = table_stream(spark, base_dir, ORDER_LOG, max_files).select("seq", "order_id", "event_type", "ts_sec")
+    gate = ArrivalGate(run.path("gate"), ["seq"], "ts_sec")
+    schema = ("create_seq bigint, order_id bigint, create_time timestamp, deadline timestamp, "
+              "pay_time timestamp, status string, msg string, final_seq bigint")
+    for name in (orders.PAID, orders.TIMEOUT):
+        ensure_folder(spark, run.path(name), schema)
+    waiting = OpenRows(spark, run.path("waiting"), "seq bigint, order_id bigint, event_type string, ts_sec bigint")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         gated = gate.apply(batch, batch_id)
-        new = gated.filter(F.col("m").isNull() | (F.col("ts_sec") >= F.col("m"))).select(*columns) \
-            .persist()
-        write_batch(new, r.path("accepted"), batch_id)
-        accepted = read_batches(spark, r.path("accepted"), acc_schema, before=batch_id + 1)
-        new_pays = new.filter(F.col("event_type") == orders.PAY)
-        paid = (results(accepted, new_pays.select("order_id").distinct())
-                .filter(F.col("status") == orders.PAID)
-                .join(new_pays.select(F.timestamp_seconds("ts_sec").alias("pay_time"), "order_id"),
-                      ["order_id", "pay_time"], "left_semi")
-                .join(read_batches(spark, r.path("paid"), out_schema, before=batch_id).select("create_seq"),
-                      "create_seq", "left_anti"))
-        cols = [c.split()[0] for c in out_schema.split(", ")]
-        write_batch(paid.select(*cols), r.path("paid"), batch_id)
-        if gate.time_after is not None:
-            due = F.unix_seconds("deadline") <= F.lit(gate.time_after)
-            if gate.time_before is not None:
-                due = due & (F.unix_seconds("deadline") > F.lit(gate.time_before))
-            recent = F.col("event_type") == orders.CREATE
-            if gate.time_before is not None:
-                recent = recent & (F.col("ts_sec") > F.lit(gate.time_before - orders.TIMEOUT_SECONDS))
-            candidates = accepted.filter(recent).select("order_id").distinct()
-            timeouts = results(accepted, candidates).filter(
-                (F.col("status") == orders.TIMEOUT) & due)
-            write_batch(timeouts.select(*cols), r.path("timeouts"), batch_id)
-        new.unpersist()
+        accepted = gated.filter(F.col("m").isNull() | (F.col("ts_sec") >= F.col("m"))).drop("m").persist()
+        relevant = accepted.filter(F.col("event_type").isin(orders.CREATE, orders.PAY))
+        found = stage(orders.payment_timeouts(waiting.before(batch_id).unionByName(relevant)), run.job, "found")
+        is_paid = F.col("status") == orders.PAID
+        is_due = F.coalesce(F.unix_seconds("deadline") <= F.lit(gate.time_after), F.lit(False))
+        write_batch(found.filter(is_paid).withColumn("final_seq", F.lit(None).cast("bigint")), run.path(orders.PAID), batch_id)
+        timeouts = settled_by(found.filter(~is_paid & is_due), F.unix_seconds("deadline"), accepted, F.col("ts_sec"), F.col("seq"))
+        write_batch(timeouts, run.path(orders.TIMEOUT), batch_id)
+        if alerts:
+            alerts.add(read_batches(spark, f"{run.path(orders.TIMEOUT)}/batch={batch_id}", schema), batch_id)
+        waiting.keep(found.filter(~is_paid & ~is_due).select(
+            F.col("create_seq").alias("seq"), "order_id", F.lit(orders.CREATE).alias("event_type"),
+            F.unix_seconds("create_time").alias("ts_sec")), batch_id)
+        accepted.unpersist()
+
+    run.run(stream, process)
+    at_end = orders.payment_timeouts(waiting.latest()).withColumn("final_seq", F.lit(None).cast("bigint"))
+    if alerts:
+        alerts.add_at_end(at_end)
+    return read_batches(spark, run.path(orders.PAID), schema).unionByName(read_batches(spark, run.path(orders.TIMEOUT), schema)).unionByName(at_end)
 
-    r.run(stream, process)
-    emitted = read_batches(spark, r.path("paid"), out_schema).unionByName(
-        read_batches(spark, r.path("timeouts"), out_schema))
-    last = gate.last_time(spark)
-    accepted = read_batches(spark, r.path("accepted"), acc_schema)
-    pending = results(accepted, accepted.select("order_id").distinct()).filter(
-        F.col("status") == orders.TIMEOUT)
-    if last is not None:
-        pending = pending.filter(F.unix_seconds("deadline") > F.lit(last))
-    return emitted.unionByName(pending.select(*emitted.columns))
+
+def order_timeouts_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None,
+                          max_files: int | None = None) -> DataFrame:
+    """Paid or timed out per create on the in-order stream."""
+    return order_timeouts_live(spark, base_dir, work_dir, max_files).drop("final_seq")
 
 
 def tx_reconcile_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None,

@@ -20,11 +20,12 @@ from eventlens.operators.windows import null_safe_join, range_counts, window_bou
 from eventlens.plans.marketing import CLICK_CAP, DAY_MS, FIVE_SECONDS, FIVE_SECONDS_MS, HOUR, UNINSTALL
 from eventlens.sources.sinks import stage
 from eventlens.sources.tables import AD_CLICK_LOG, MARKET_EVENTS
+from eventlens.streaming.alert_table import AlertTable
 from eventlens.streaming.gate import ArrivalGate
 from eventlens.streaming.io import StreamRun, ensure_folder, read_batches, table_stream, write_batch
 from eventlens.streaming.open_rows import OpenRows
 
-WARNING = "user_id bigint, ad_id bigint, day_start timestamp, warned_at timestamp, msg string"
+WARNING = "user_id bigint, ad_id bigint, day_start timestamp, warned_at timestamp, msg string, final_seq bigint"
 COUNTER_DAYS = 2
 
 
@@ -84,35 +85,68 @@ def channel_counts_live(spark: SparkSession, base_dir: str, work_dir: str | None
     return counts.select(start.alias("window_start"), end.alias("window_end"), "channel", "behavior", "count", "final_seq")
 
 
-def ad_clicks_live(spark: SparkSession, base_dir: str, work_dir: str | None = None, max_files: int | None = None,
-                   cap: int = CLICK_CAP, size: int = HOUR, slide: int = FIVE_SECONDS) -> tuple[DataFrame, DataFrame]:
-    """Ad clicks per province in sliding hours, with the event that closed each window, and blacklist warnings.
+class ClickCap:
+    """Numbers the clicks of each user, ad and day across micro-batches and keeps the warnings.
 
-    Only the first ``cap`` clicks of a user on an ad count each day; the next one raises the warning, in the
-    micro-batch that reads it.  A day's counters are dropped once the stream is ``COUNTER_DAYS`` days further.
+    Only the first ``cap`` clicks pass; the next one raises the warning, in the micro-batch that reads it.
+    A day's counters are dropped once the stream is ``COUNTER_DAYS`` days further.
     """
-    run = StreamRun(spark, "ad_clicks_live", work_dir)
-    clicks = table_stream(spark, base_dir, AD_CLICK_LOG, max_files).select("seq", "user_id", "ad_id", "province", "ts_sec")
-    keys = ["user_id", "ad_id", "day"]
-    ensure_folder(spark, run.path("warnings"), WARNING)
-    counters = OpenRows(spark, run.path("counters"), "user_id bigint, ad_id bigint, day bigint, clicks bigint")
 
-    def within_cap(rows: DataFrame, batch_id: int, latest: int | None) -> DataFrame:
+    def __init__(self, run: StreamRun, cap: int):
+        self.run, self.cap = run, cap
+        ensure_folder(run.spark, run.path("warnings"), WARNING)
+        self.counters = OpenRows(run.spark, run.path("counters"), "user_id bigint, ad_id bigint, day bigint, clicks bigint")
+
+    def passing(self, rows: DataFrame, batch_id: int, latest: int | None) -> DataFrame:
+        """The clicks of a micro-batch that pass; ``latest`` is the latest time of the stream so far."""
+        keys = ["user_id", "ad_id", "day"]
         rows = rows.withColumn("day", day_index(F.col("ts_sec")).cast("bigint"))
-        before = counters.before(batch_id)
+        before = self.counters.before(batch_id)
         # At most cap + 1 clicks of a user on an ad are ranked, however many a bot makes.
-        ranked = null_safe_join(number_within_cap(rows, keys, ["seq"], cap), before, keys, "left")
-        ranked = stage(ranked.withColumn("click_no", F.col("click_no") + F.coalesce("clicks", F.lit(0))), run.job, "ranked")
-        write_batch(ranked.filter(F.col("click_no") == cap + 1).select(
+        ranked = null_safe_join(number_within_cap(rows, keys, ["seq"], self.cap), before, keys, "left")
+        ranked = stage(ranked.withColumn("click_no", F.col("click_no") + F.coalesce("clicks", F.lit(0))), self.run.job, "ranked")
+        write_batch(ranked.filter(F.col("click_no") == self.cap + 1).select(
             "user_id", "ad_id", F.timestamp_seconds(day_start_seconds(F.col("day"))).alias("day_start"),
-            F.timestamp_seconds("ts_sec").alias("warned_at"), F.lit(MSG_AD_BLACKLIST).alias("msg")), run.path("warnings"), batch_id)
+            F.timestamp_seconds("ts_sec").alias("warned_at"), F.lit(MSG_AD_BLACKLIST).alias("msg"), F.col("seq").alias("final_seq")),
+            self.run.path("warnings"), batch_id)
         added = before.unionByName(rows.groupBy(*keys).agg(F.count("*").alias("clicks"))).groupBy(*keys).agg(F.sum("clicks").alias("clicks"))
-        counters.keep(added.filter(F.col("day") > day_index(F.lit(latest)) - COUNTER_DAYS), batch_id)
-        return ranked.filter(F.col("click_no") <= cap)
+        self.counters.keep(added.filter(F.col("day") > day_index(F.lit(latest)) - COUNTER_DAYS), batch_id)
+        return ranked.filter(F.col("click_no") <= self.cap)
+
+    def warnings(self, batch_id: int | None = None) -> DataFrame:
+        """Warnings of one micro-batch, or of all."""
+        folder = self.run.path("warnings")
+        return read_batches(self.run.spark, folder if batch_id is None else f"{folder}/batch={batch_id}", WARNING)
+
+
+def _clicks(spark: SparkSession, base_dir: str, max_files: int | None) -> DataFrame:
+    return table_stream(spark, base_dir, AD_CLICK_LOG, max_files).select("seq", "user_id", "ad_id", "province", "ts_sec")
+
 
-    counts = counts_at_close(clicks, run, ["province"], "ts_sec", size, slide, 1, within_cap)
+def ad_clicks_live(spark: SparkSession, base_dir: str, work_dir: str | None = None, max_files: int | None = None,
+                   cap: int = CLICK_CAP, size: int = HOUR, slide: int = FIVE_SECONDS) -> tuple[DataFrame, DataFrame]:
+    """Ad clicks per province in sliding hours, with the event that closed each window, and blacklist warnings."""
+    run = StreamRun(spark, "ad_clicks_live", work_dir)
+    clicks = ClickCap(run, cap)
+    counts = counts_at_close(_clicks(spark, base_dir, max_files), run, ["province"], "ts_sec", size, slide, 1, clicks.passing)
     _, end = window_bounds(F.col("idx"), size, slide)
-    return counts.select(end.alias("window_end"), "province", "count", "final_seq"), read_batches(spark, run.path("warnings"), WARNING)
+    return counts.select(end.alias("window_end"), "province", "count", "final_seq"), clicks.warnings()
+
+
+def ad_blacklist_live(spark: SparkSession, base_dir: str, work_dir: str | None = None, max_files: int | None = None,
+                      cap: int = CLICK_CAP, alerts: AlertTable | None = None) -> DataFrame:
+    """Blacklist warnings alone, each with the click that raised it."""
+    run = StreamRun(spark, "ad_blacklist_live", work_dir)
+    clicks, gate = ClickCap(run, cap), ArrivalGate(run.path("gate"), ["seq"], "ts_sec")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        gate.apply(batch, batch_id)
+        clicks.passing(batch, batch_id, gate.time_after)
+        if alerts:
+            alerts.add(clicks.warnings(batch_id), batch_id)
+
+    run.run(_clicks(spark, base_dir, max_files), process)
+    return clicks.warnings()
 
 
 def marketing_counts_live(spark: SparkSession, base_dir: str, work_dir: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -137,4 +171,4 @@ def ad_clicks_stream(spark: SparkSession, base_dir: str, work_dir: str | None =
 
 def ad_blacklist_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """Blacklist warnings of the click stream, one per user, ad and day over the cap."""
-    return ad_clicks_live(spark, base_dir, work_dir, max_files)[1]
+    return ad_blacklist_live(spark, base_dir, work_dir, max_files).drop("final_seq")
