@@ -7,8 +7,9 @@ context, after an escape for every longer one that has not seen it.  The languag
 with the shortest code wins.
 
 Texts are compared in lower case, with everything but letters read as one space.
-A language's tree keeps the byte sequences that make up at least ``MIN_SHARE`` of
-its bytes, which bounds it however much text there is.  A text that is null or has
+Sequences of every length are counted over all text.  A language's tree then keeps those that
+make up at least ``MIN_SHARE`` of its bytes, which bounds it however much text there is; a byte that
+follows in a rarer one costs an escape.  A text that is null or has
 no letter is ``und``, as is every text if no language was learned.
 """
 
@@ -19,7 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.llm.words import HashMemo, Texts, mix, text_slices
@@ -66,17 +67,31 @@ class Tree(NamedTuple):
     escapes: list[np.ndarray]
 
 
-def freeze(codes: np.ndarray, counts: np.ndarray) -> Tree:
-    """The context tree of counted byte sequences."""
+def count_contexts(counts: DataFrame) -> DataFrame:
+    """From counts (lang, code, n) of the longest sequences: those of every length, and of what they follow.
+
+    Adds ``level`` (bytes before the last one), and for the bytes before it how often they were
+    followed (``total``) and by how many different bytes (``followers``).
+    """
+    lengths = F.array(*(F.struct(F.lit(level).alias("level"), F.col("code").bitwiseAND(F.lit((1 << 8 * (level + 1)) - 1)).alias("code"))
+                        for level in range(ORDER + 1)))
+    sequences = counts.select("lang", "n", F.inline(lengths)).groupBy("lang", "level", "code").agg(F.sum("n").alias("n"))
+    context = Window.partitionBy("lang", "level", F.shiftright("code", 8))
+    return sequences.select("*", F.sum("n").over(context).alias("total"), F.count("*").over(context).alias("followers"))
+
+
+def freeze(level: np.ndarray, codes: np.ndarray, often: np.ndarray, total: np.ndarray, followers: np.ndarray) -> Tree:
+    """The context tree of one language's counted byte sequences."""
     tree = Tree([], [], [], [])
     for order in range(ORDER + 1):
-        sequence, often = add_up(codes & np.uint64((1 << 8 * (order + 1)) - 1), counts)
-        context, at, back, followers = np.unique(sequence >> np.uint64(8), return_index=True, return_inverse=True, return_counts=True)
-        total = np.add.reduceat(often, at) + followers if len(at) else often
-        tree.sequences.append(sequence)
-        tree.costs.append(np.log2(total[back] / often))
+        of_order = np.flatnonzero(level == order)
+        of_order = of_order[np.argsort(codes[of_order])]
+        seen = total[of_order] + followers[of_order]
+        context, at = np.unique(codes[of_order] >> np.uint64(8), return_index=True)
+        tree.sequences.append(codes[of_order])
+        tree.costs.append(np.log2(seen / often[of_order]))
         tree.contexts.append(context)
-        tree.escapes.append(np.log2(total / followers))
+        tree.escapes.append(np.log2(seen[at] / followers[of_order][at]))
     return tree
 
 
@@ -136,11 +151,13 @@ def learn(docs: DataFrame, min_share: float = MIN_SHARE) -> Model:
     known = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("lang", F.lower("text").alias("text"))
     counts = known.mapInArrow(_count, "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n"))
     sizes = known.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("size"))
-    rows = counts.join(sizes, "lang").where(F.col("n") >= F.col("size") * min_share).select("lang", "code", "n").toArrow()
+    kept = count_contexts(counts).join(sizes, "lang").where(F.col("n") >= F.col("size") * min_share)
+    rows = kept.select("lang", "level", "code", "n", "total", "followers").toArrow()
     languages = sorted(set(rows["lang"].to_pylist()))
     of_row = np.array(rows["lang"].to_pylist(), dtype=object)
-    codes, often = rows["code"].to_numpy().astype(np.int64).view(np.uint64), rows["n"].to_numpy().astype(np.float64)
-    return Model(languages, [freeze(codes[of_row == name], often[of_row == name]) for name in languages])
+    columns = [rows["level"].to_numpy(), rows["code"].to_numpy().astype(np.int64).view(np.uint64),
+               *(rows[name].to_numpy().astype(np.float64) for name in ("n", "total", "followers"))]
+    return Model(languages, [freeze(*(column[of_row == name] for column in columns)) for name in languages])
 
 
 def identify(text: Column, model: Model) -> Column:

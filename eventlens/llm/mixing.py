@@ -4,12 +4,13 @@ Documents fall into cells by source, language and topic.  A document is kept wit
 its cell's probability.  Iterative proportional fitting scales the probabilities
 until every margin has its target shares; none exceeds 1, so where a cell is kept
 whole, others make up for it.  Of all such probabilities, those are taken that keep
-the most tokens.  A value that is rare but has a high target limits the whole; if
-less than ``LEAST_SHARE`` of the tokens would stay, all probabilities are raised
-until that much does, and rare values fall short of their targets.
+the most tokens.
 
 Targets flatten the margins: a value's target is its share to the power given for
-the margin (1 keeps the shares, 0 makes them equal).  Null is a value like any
+the margin (1 keeps the shares, 0 makes them equal).  The flatter the targets, the more a
+rare value limits the whole, so the caller says how much of the tokens must stay.  The powers
+are moved towards 1, all by the same ``strength``, just as far as that asks for, and the targets
+that follow are met.  Null is a value like any
 other.  Texts without words weigh nothing; a cell of only such texts is not kept.
 """
 
@@ -28,7 +29,7 @@ from eventlens.session import run_folder
 
 POWERS = {"source": 0.5, "lang": 0.7, "topic": 0.5}
 TOPICS, TOPIC_SAMPLE, MIN_TOPIC_WORDS, WORD_SLOTS = 8, 2_000, 50, 256
-LEAST_SHARE = 0.5
+LEAST_KEPT, STRENGTH_STEPS = 0.5, 7
 MAX_SWEEPS, TOLERANCE = 500, 1e-3
 _LARGEST_FACTOR = 1e100
 
@@ -116,20 +117,33 @@ def fit_chances(margins: Sequence[np.ndarray], tokens: np.ndarray, powers: Seque
     return best
 
 
-def keep_at_least(chance: np.ndarray, tokens: np.ndarray, share: float) -> np.ndarray:
-    """Raise probabilities by one factor, up to 1 each, until this share of the tokens is kept."""
-    low, high = 0.0, 700.0
-    if not len(tokens) or chance @ tokens >= share * tokens.sum():
-        return chance
-    for _ in range(60):
-        middle = (low + high) / 2
-        low, high = (middle, high) if np.minimum(chance * np.exp(middle), 1) @ tokens < share * tokens.sum() else (low, middle)
-    return np.minimum(chance * np.exp(high), 1)
+def soften(powers: Sequence[float], strength: float) -> list[float]:
+    """Powers between 1 (strength 0) and the given ones (strength 1)."""
+    return [1 - strength * (1 - power) for power in powers]
+
+
+def fit_strength(margins: Sequence[np.ndarray], tokens: np.ndarray, powers: Sequence[float], least_kept: float) -> tuple[np.ndarray, float]:
+    """Probabilities for the flattest targets that keep this share of the tokens, and their strength."""
+    chance, strength = fit_chances(margins, tokens, powers), 1.0
+    if chance @ tokens >= least_kept * tokens.sum():
+        return chance, strength
+    chance, strength, high = np.ones(len(tokens)), 0.0, 1.0
+    for _ in range(STRENGTH_STEPS):
+        middle = (strength + high) / 2
+        found = fit_chances(margins, tokens, soften(powers, middle))
+        if found @ tokens >= least_kept * tokens.sum():
+            chance, strength = found, middle
+        else:
+            high = middle
+    return chance, strength
 
 
-def mix_documents(docs: DataFrame, powers: Mapping[str, float] = POWERS, seed: int = 7) -> DataFrame:
+def mix_documents(docs: DataFrame, powers: Mapping[str, float] = POWERS, seed: int = 7, least_kept: float = LEAST_KEPT) -> DataFrame:
     """One row per document (doc_id, text, source, lang): its topic, tokens, probability and ``kept``.
 
+    ``strength`` tells how far the targets follow ``powers``: 1 fully, 0 not at all.  With
+    ``least_kept`` 0 they always do, however few tokens stay.
+
     The draw depends only on doc_id and ``seed``, so a repeated run keeps the same documents.
     The driver receives one row of numbers per cell.
     """
@@ -138,10 +152,10 @@ def mix_documents(docs: DataFrame, powers: Mapping[str, float] = POWERS, seed: i
     rows = store(found.select("doc_id", "source", "lang", "found.topic", "found.tokens"), folder, "documents")
     keys = {f"{margin}_key": F.xxhash64(F.isnull(margin), margin) for margin in powers}
     cells = rows.withColumns(keys).groupBy(*keys).agg(F.sum("tokens").alias("tokens")).where("tokens > 0").toArrow()
-    chances = fit_chances([cells[key].to_numpy() for key in keys], cells["tokens"].to_numpy(), list(powers.values()))
-    chances = keep_at_least(chances, cells["tokens"].to_numpy(), LEAST_SHARE)
+    chances, strength = fit_strength([cells[key].to_numpy() for key in keys], cells["tokens"].to_numpy(), list(powers.values()), least_kept)
     fitted = spark.createDataFrame(cells.select(list(keys)).append_column("chance", pa.array(chances)))
     drawn = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
     return (rows.withColumns(keys).join(fitted, list(keys), "left")
-            .select("doc_id", "source", "lang", "topic", "tokens", F.coalesce("chance", F.lit(0.0)).alias("probability"))
+            .select("doc_id", "source", "lang", "topic", "tokens", F.coalesce("chance", F.lit(0.0)).alias("probability"),
+                    F.lit(strength).alias("strength"))
             .withColumn("kept", drawn < F.col("probability")))
