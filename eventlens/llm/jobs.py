@@ -127,7 +127,7 @@ def languages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def text_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Language-model scores of all documents; a seventh of them is not learned from."""
-    docs, held_out = documents(spark, base_dir), _remainder(7) == 2
+    docs, held_out = documents(spark, base_dir), F.coalesce(_remainder(7) == 2, F.lit(False))
     scores = contextmix.score_texts(docs.select("doc_id", "text", (~held_out).alias("learn")))
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
