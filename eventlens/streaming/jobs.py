@@ -29,7 +29,7 @@ from eventlens.sources.tables import (
 from eventlens.sources.topic import decode_messages, rejected_messages, valid_records
 from eventlens.streaming.alert_table import AlertTable
 from eventlens.streaming.gate import ArrivalGate
-from eventlens.streaming.io import StreamRun, ensure_folder, read_batches, table_stream, write_batch
+from eventlens.streaming.io import StreamRun, ensure_folder, read_batches, read_upserts, table_stream, write_batch
 from eventlens.streaming.keyed import consecutive_failure_pairs
 from eventlens.streaming.open_rows import OpenRows
 
@@ -171,7 +171,7 @@ def unique_visitors_bitmap_upsert(spark: SparkSession, base_dir: str, work_dir:
         open_pairs.keep(pairs.filter(~is_closed), batch_id)
 
     r.run(stream, process)
-    latest = spark.read.schema("count bigint, hour_idx bigint").parquet(table)
+    latest = read_upserts(spark, table, "count bigint, hour_idx bigint", "hour_idx")
     return latest.select(F.timestamp_seconds(F.col("hour_idx") * F.lit(HOUR)).alias("window_end"),
                          "count")
 
@@ -338,4 +338,4 @@ def page_window_counts_upsert(spark: SparkSession, base_dir: str, work_dir: str
          .option("partitionOverwriteMode", "dynamic").partitionBy("wblock").parquet(table))
 
     r.run(table_stream(spark, base_dir, ACCESS_LOG, max_files), process)
-    return spark.read.schema("window_start timestamp, window_end timestamp, url string, count bigint, wblock bigint").parquet(table).drop("wblock")
+    return read_upserts(spark, table, "window_start timestamp, window_end timestamp, url string, count bigint, wblock bigint", "wblock").drop("wblock")
