@@ -65,7 +65,8 @@ def counts_at_close(events: DataFrame, run: StreamRun, keys: list[str], time_col
         closing = stage(between(ranges, low, high), run.job, "closing")
         ends = settled_by(closing.select("idx").distinct(), F.floor(F.col("idx") * slide / per_second), rows,
                           F.floor(F.col(time_col) / per_second), F.col("seq"))
-        write_batch(closing.join(ends, "idx").select(*keys, "idx", "count", "final_seq"), run.path("counts"), batch_id)
+        # Closing windows grow with the time a batch spans: too many to copy to every task.
+        write_batch(closing.join(ends.hint("merge"), "idx").select(*keys, "idx", "count", "final_seq"), run.path("counts"), batch_id)
         still_open = ranges.filter(F.col("hi") > high).withColumn("lo", F.greatest("lo", F.lit(high + 1)))
         changes.keep(still_open.groupBy(*keys, "lo", "hi").agg(F.sum("w").alias("w")), batch_id)
 
