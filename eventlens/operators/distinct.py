@@ -26,17 +26,13 @@ def bitmap_distinct(df: DataFrame, group: Sequence[str], offset: str,
                     out: str = "count") -> DataFrame:
     """Number of distinct bitmap offsets per group, counted with bitmaps.
 
-    Offsets are split into the fixed-size buckets of Spark's bitmap
-    functions; each (group, bucket) is an aggregation key, so one group is
-    spread over many tasks, each bucket's bitmap stays small and partial
-    bitmaps are merged map-side.  Spark's bit positions are 1-based.
+    The bitmap is kept in words of 64 bits; each (group, word) is an aggregation key, so
+    one group is spread over many tasks, words are merged map-side, and only words with a
+    bit set take memory.  Null offsets set no bit.
     """
-    pos = F.col(offset) + F.lit(1)
-    per_bucket = (
-        df.groupBy(*group, F.bitmap_bucket_number(pos).alias("_bucket"))
-        .agg(F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(pos))).alias("_n"))
-    )
-    return per_bucket.groupBy(*group).agg(F.sum("_n").cast("bigint").alias(out))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col(offset).bitwiseAND(F.lit(63)).cast("int"))
+    words = df.groupBy(*group, F.shiftright(offset, 6).alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return words.groupBy(*group).agg(F.sum(F.coalesce(F.bit_count("_bits"), F.lit(0))).cast("bigint").alias(out))
 
 
 def approx_distinct(df: DataFrame, group: Sequence[str], value: str,

@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from eventlens.operators.distinct import bitmap_distinct
 from eventlens.plans import traffic
 
 
@@ -30,3 +31,14 @@ def test_bitmap_visitors_never_exceed_exact_ones(spark, data_root, scale):
     assert forced.join(traffic.unique_visitors(spark, base).withColumnRenamed("count", "exact"),
                        "window_end").filter(F.col("count") > F.col("exact")).count() == 0
     assert forced.agg(F.max("count")).first()[0] <= 16
+
+
+def test_bitmap_keeps_small_fixed_buffers(spark, capsys):
+    offsets = [0, 0, 63, 64, (1 << 29) - 1, None]
+    rows = spark.createDataFrame([(1, offset) for offset in offsets] + [(2, None)], "hour long, offset long")
+    counts = bitmap_distinct(rows, ["hour"], "offset")
+    # Aggregates with byte-array buffers hold or sort kilobytes per key.
+    counts.explain()
+    plan = capsys.readouterr().out
+    assert "ObjectHashAggregate" not in plan and "SortAggregate" not in plan
+    assert sorted(counts.collect()) == [(1, 4), (2, 0)]
