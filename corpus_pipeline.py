@@ -60,9 +60,9 @@ def tokenize(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Byte-level token ids per document, and whether they decode to its text."""
     jobs.bound_batches(spark)
     tokenizer = bpe.tokenizer_from_ranks(os.path.join(jobs.tokenizer_folder(), jobs.BYTE_RANKS))
-    encoded = docs.select("doc_id", "source", "lang", "text", bpe.encode(F.col("text"), tokenizer).alias("ids"))
-    same = bpe.decode(F.col("ids"), tokenizer) == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select("doc_id", "source", "lang", F.size("ids").alias("n_tokens"), "ids", same.alias("round_trips"))
+    found = docs.select("doc_id", "source", "lang", "text", bpe.round_trip(F.col("text"), tokenizer).alias("found"))
+    same = F.col("found.decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    return found.select("doc_id", "source", "lang", F.size("found.ids").alias("n_tokens"), "found.ids", same.alias("round_trips"))
 
 
 STAGES = [

@@ -20,3 +20,12 @@ def test_mixing_draws_rows_without_doc_id_one_by_one(spark):
     named = kept.where("doc_id IS NOT NULL").count()
     assert 0 < named < 1000
     assert abs(kept.where("doc_id IS NULL").count() - named) < 100
+
+
+def test_tokens_take_one_python_worker_per_task(spark, capsys):
+    docs = spark.createDataFrame([(1, "Hello  wörld, again", "en", "s", 1), (2, None, "en", "s", 0)], SCHEMA)
+    tokens = corpus_pipeline.tokenize(spark, docs, "")
+    tokens.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert [(row.round_trips, row.n_tokens == len(row.ids), row.n_tokens > 0) for row in tokens.orderBy("doc_id").collect()] == [
+        (True, True, True), (True, True, False)]
