@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.operators.windows import null_safe_join
+from eventlens.operators.windows import DEFAULT_BLOCK, null_safe_join
 
 SUM = "sum"
 MAX = "max"
@@ -76,3 +76,17 @@ def with_previous(df: DataFrame, keys: Sequence[str], block: Column, order: Sequ
     """Add ``out``: a struct of ``fields`` of the key's previous row in ``order`` (null for the first)."""
     row = F.struct(*[F.col(c) for c in fields])
     return prefix_scan(df, keys, block, order, row, LAST, out, inclusive=False)
+
+
+def range_counts_at(places: DataFrame, ranges: DataFrame, keys: Sequence[str], lo: str, hi: str, weight: str,
+                    out: str = "count", block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Add ``out`` to ``places`` (``keys``, idx, ...): the summed ``weight`` of the key's ranges ``[lo, hi]`` that hold idx.
+
+    Unlike ``range_counts``, no range is expanded: its two ends and the places are scanned together.
+    """
+    ends = F.array(F.struct(F.col(lo).alias("idx"), F.col(weight).alias("_d")), F.struct((F.col(hi) + 1).alias("idx"), (-F.col(weight)).alias("_d")))
+    changes = (ranges.filter(F.col(lo) <= F.col(hi)).select(*keys, F.explode(ends).alias("_end")).groupBy(*keys, "_end.idx")
+               .agg(F.sum("_end._d").alias("_d")).withColumn("_side", F.lit(0)))
+    both = places.withColumn("_side", F.lit(1)).unionByName(changes, allowMissingColumns=True)
+    found = prefix_scan(both, keys, F.floor(F.col("idx") / F.lit(block)), ["idx", "_side"], F.coalesce("_d", F.lit(0)), SUM, out)
+    return found.filter("_side = 1").drop("_side", "_d")

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.text import REPORT_URL_LABEL, topn_report
-from eventlens.operators.ranking import top_n
+from eventlens.operators.ranking import running_top_n, top_n
+from eventlens.operators.scan import range_counts_at
 from eventlens.operators.watermark import prior_max
 from eventlens.operators.windows import range_counts, window_bounds
 from eventlens.sources.access_log import parsed_requests
@@ -142,57 +143,36 @@ def hot_pages_revisions(spark: SparkSession, base_dir: str, size: int = SIZE, sl
     Revision 0 is the ranking when the window closes (lines that arrived
     before the watermark passed its end); each later line accepted within
     the lateness gives the next revision.  A late line raises one URL's
-    count by one, so the new top n lies within the previous top n plus that
-    URL: the revisions are a fold over the window's late lines in arrival
-    order, starting from the ranking at close, with the URL's count taken
-    from its count at close plus its earlier late lines.
+    count by one, from its count at close plus its earlier late lines.  So
+    the ranking at close and the late lines in arrival order are changes of
+    a running top n.
 
     Columns: window_end, revision, rank, url, count.
     """
-    k = size // slide
     c = classify_get_lines(access_lines(spark, base_dir), size, slide, DISORDER, lateness)
     first = F.floor(F.col("time_sec") / F.lit(slide)) + F.lit(1)
     on_time_lo = F.when(F.col("wm").isNull(), first).otherwise(
         F.greatest(first, first_counted_index(F.col("wm"), 0, slide)))
     c = c.withColumn("lo0", on_time_lo)
-    on_time = range_counts(c.groupBy("url", "lo0", "hi").agg(F.count(F.lit(1)).alias("w")),
-                           ["url"], "lo0", "hi", weight="w", max_span=k)
+    on_time = c.groupBy("url", "lo0", "hi").agg(F.count(F.lit(1)).alias("w"))
+    at_close = top_n(range_counts(on_time, ["url"], "lo0", "hi", weight="w", max_span=size // slide),
+                     ["idx"], [F.col("count").desc(), F.col("url")], n)
     # Windows where a line counts only as a late revision: accepted, but after the close.
     late_hi = F.least(F.col("lo0") - 1, F.col("hi"))
     late = (c.filter(F.col("lo") <= late_hi)
             .select("seq", "url", F.explode(F.sequence(F.col("lo"), late_hi)).alias("idx")))
     per_url = Window.partitionBy("idx", "url").orderBy("seq")
-    late = (late.join(on_time.withColumnRenamed("count", "base"), ["url", "idx"], "left")
-            .withColumn("count", F.coalesce(F.col("base"), F.lit(0)) + F.row_number().over(per_url)))
-    start_rank = (top_n(on_time, ["idx"], [F.col("count").desc(), F.col("url")], n)
-                  .groupBy("idx").agg(F.collect_list(F.struct("url", "count")).alias("top")))
-    late_lines = late.groupBy("idx").agg(
-        F.array_sort(F.collect_list(F.struct("seq", "url", "count"))).alias("lines"))
-    windows = start_rank.join(late_lines, "idx", "full_outer").select(
-        "idx", F.coalesce("top", F.array().cast("array<struct<url:string,count:bigint>>")).alias("top"),
-        F.coalesce("lines", F.array().cast("array<struct<seq:bigint,url:string,count:bigint>>"))
-        .alias("lines"))
-
-    def ranked(entries):
-        # Highest count first, then url ascending; keep n.
-        keyed = F.transform(entries, lambda e: F.struct((-e["count"]).alias("neg"), e["url"].alias("url"),
-                                                       e["count"].alias("count")))
-        return F.transform(F.slice(F.array_sort(keyed), 1, n),
-                           lambda e: F.struct(e["url"].alias("url"), e["count"].alias("count")))
-
-    def step(acc, line):
-        current = F.element_at(acc, -1)
-        others = F.filter(current, lambda e: e["url"] != line["url"])
-        updated = F.array_append(others, F.struct(line["url"].alias("url"), line["count"].alias("count")))
-        return F.array_append(acc, ranked(updated))
-
-    has_close = F.size("top") > 0
-    # collect_list gives no order: rank the ranking at close explicitly.
-    history = F.aggregate("lines", F.array(ranked(F.col("top"))), step)
-    revisions = windows.select("idx", F.posexplode(history).alias("pos", "ranking"), has_close.alias("closed"))
-    revisions = revisions.filter(F.col("closed") | (F.col("pos") > 0))
-    rows = revisions.select("idx", F.col("pos").cast("int").alias("revision"),
-                            F.posexplode("ranking").alias("r", "e"))
+    late = (range_counts_at(late, on_time, ["url"], "lo0", "hi", "w", out="base")
+            .select("idx", "seq", "url", (F.col("base") + F.row_number().over(per_url)).alias("count")))
+    changes = at_close.select("idx", "rank", "url", "count").unionByName(late, allowMissingColumns=True)
+    arrival = [F.col("rank").asc_nulls_last(), F.col("seq"), F.col("url"), F.col("count")]
+    tops = running_top_n(changes, ["idx"], arrival, "url", "count", n)
+    nth = F.count_if(F.col("rank").isNull()).over(Window.partitionBy("idx").orderBy(*arrival).rowsBetween(Window.unboundedPreceding, 0))
+    tops = tops.withColumn("revision", nth.cast("int"))
+    # A row of the ranking at close stands for itself, a late line for the whole ranking after it.
     _, end = window_bounds(F.col("idx"), size, slide)
-    return rows.select(end.alias("window_end"), "revision", (F.col("r") + 1).cast("int").alias("rank"),
+    closed = F.array(F.struct("rank", "url", "count"))
+    revised = F.transform("top", lambda e, i: F.struct((i + 1).alias("rank"), e["url"].alias("url"), e["count"].alias("count")))
+    rows = tops.select("idx", "revision", F.explode(F.when(F.col("rank").isNull(), revised).otherwise(closed)).alias("e"))
+    return rows.select(end.alias("window_end"), "revision", F.col("e.rank").alias("rank"),
                        F.col("e.url").alias("url"), F.col("e.count").cast("bigint").alias("count"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.text import REPORT_URL_LABEL, topn_report
 from eventlens.operators.arrival import settled_by
 from eventlens.operators.ranking import top_n
+from eventlens.operators.scan import range_counts_at
 from eventlens.operators.windows import range_counts, window_bounds
 from eventlens.plans import pages
 from eventlens.sources.access_log import split_access_lines
@@ -110,10 +111,9 @@ def page_rankings(spark: SparkSession, base_dir: str, work_dir: str | None = Non
         # Late lines per window, with their page's count so far.
         late = gets.filter("lo < on_time AND lo <= hi").select(
             "seq", "url", F.explode(F.sequence("lo", F.least(F.col("on_time") - 1, F.col("hi")))).alias("idx"))
-        expired = None if low is None else (gate.time_before - pages.DISORDER - lateness) // slide
-        before = counts_between(ranges.join(late.select("url").distinct(), "url", "left_semi"), expired, high).withColumnRenamed("count", "so_far")
         nth = F.row_number().over(Window.partitionBy("idx", "url").orderBy("seq"))
-        late = late.join(before, ["idx", "url"], "left").select("idx", "seq", "url", (F.coalesce("so_far", F.lit(0)) + nth).cast("bigint").alias("count"))
+        late = (range_counts_at(late, ranges, ["url"], "lo", "hi", "w", out="so_far")
+                .select("idx", "seq", "url", (F.col("so_far") + nth).cast("bigint").alias("count")))
         tops = closed.before(batch_id).unionByName(closing)
         revised = stage(revise(tops, late, n), run.job, "revised")
         emitted = closing.unionByName(revised)

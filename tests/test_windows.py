@@ -4,6 +4,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from eventlens.operators.ranking import running_top_n
+from eventlens.operators.scan import range_counts_at
 from eventlens.operators.windows import range_counts, sliding_counts
 
 EVENTS = st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.integers(0, 400)),
@@ -43,3 +45,27 @@ def test_range_counts_match_brute_force(spark, ranges, block):
         for i in range(lo, hi + 1):
             expected[(key, i)] = expected.get((key, i), 0) + w
     assert got == sorted(((k, i, c) for (k, i), c in expected.items()), key=repr)
+
+
+@settings(max_examples=10, deadline=None)
+@given(ranges=st.lists(st.tuples(st.sampled_from(["x", None]), st.integers(0, 50), st.integers(0, 50)), max_size=30),
+       block=st.sampled_from([4, 64]))
+def test_range_counts_at_places(spark, ranges, block):
+    places = [(key, idx, name) for key in ("x", "y", None) for idx in range(0, 55, 3) for name in "ab"]
+    df = spark.createDataFrame([(*one, 2) for one in ranges], "key string, lo long, hi long, w long")
+    found = range_counts_at(spark.createDataFrame(places, "key string, idx long, name string"), df, ["key"], "lo", "hi", "w", block=block)
+    expected = [(key, idx, name, 2 * sum(k == key and lo <= idx <= hi for k, lo, hi in ranges)) for key, idx, name in places]
+    assert _rows(found.select("key", "idx", "name", "count")) == sorted(expected, key=repr)
+
+
+@settings(max_examples=10, deadline=None)
+@given(raised=st.lists(st.tuples(st.integers(0, 1), st.sampled_from("abcdef"), st.integers(1, 3)), min_size=1, max_size=60))
+def test_running_top_n_matches_a_sort_after_every_change(spark, raised):
+    counts, rows, expected = ({}, {}), [], []
+    for seq, (group, key, more) in enumerate(raised):
+        counts[group][key] = counts[group].get(key, 0) + more
+        rows.append((group, seq, key, counts[group][key]))
+        expected.append(sorted(counts[group].items(), key=lambda one: (-one[1], one[0]))[:3])
+    df = spark.createDataFrame(rows, "g long, seq long, key string, count long")
+    found = running_top_n(df, ["g"], [F.col("seq")], "key", "count", 3).orderBy("seq").collect()
+    assert [[tuple(one) for one in row.top] for row in found] == expected
